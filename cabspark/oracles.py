@@ -1,7 +1,348 @@
-"""Reference SQL, in DuckDB's dialect, stating what several jobs return.
+"""Reference SQL, in DuckDB's dialect, stating what the jobs return.
 
-Each query runs over the data folder's tables registered as views under
-their own names. The tests compare each job with its statement.
+Each statement runs over a data folder's tables registered as views under
+their own names (``yellow_trips_a`` ... ``zone_file``, ``query_history``,
+``bucket_objects``, ``fleet_ranges``). They are written independently of the
+Spark code, layout by layout, so the tests can compare each job with its
+statement. Parameters are the jobs' defaults: year 2019, cell 0.01, project
+``trip-compare-v2`` (``trip-load-v2`` for ``tagged_statements``), prefix
+``trip-data/yellow/``, k = 10.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+_FILE_MONTH = "TRY_CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2})', 1) || '-01' AS DATE)"
+
+# The canonical trips relation, one SELECT per layout.
+TRIPS_CTE = f"""
+trips AS (
+  SELECT {_FILE_MONTH} AS start_date,
+         CAST(CAST(trip_pickup_datetime AS TIMESTAMP) AS DATE) AS pickup_datetime,
+         CAST(CAST(trip_dropoff_datetime AS TIMESTAMP) AS DATE) AS dropoff_datetime,
+         CAST(passenger_count AS BIGINT) AS passenger_count, CAST(trip_distance AS DOUBLE) AS trip_distance,
+         start_lon AS start_lon, start_lat AS start_lat, end_lon AS end_lon, end_lat AS end_lat,
+         CAST(NULL AS BIGINT) AS pulocationid, CAST(NULL AS BIGINT) AS dolocationid,
+         file_name, CAST(trip_pickup_datetime AS TIMESTAMP) AS pickup_ts, 'a' AS layout
+  FROM yellow_trips_a
+  UNION ALL
+  SELECT {_FILE_MONTH}, CAST(CAST(pickup_datetime AS TIMESTAMP) AS DATE), CAST(CAST(dropoff_datetime AS TIMESTAMP) AS DATE),
+         CAST(passenger_count AS BIGINT), trip_distance,
+         pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
+         NULL, NULL, file_name, CAST(pickup_datetime AS TIMESTAMP), 'b'
+  FROM yellow_trips_b
+  UNION ALL
+  SELECT {_FILE_MONTH}, CAST(tpep_pickup_datetime AS DATE), CAST(tpep_dropoff_datetime AS DATE),
+         CAST(passenger_count AS BIGINT), trip_distance, NULL, NULL, NULL, NULL,
+         CAST(pulocationid AS BIGINT), CAST(dolocationid AS BIGINT), file_name, CAST(tpep_pickup_datetime AS TIMESTAMP), 'c'
+  FROM yellow_trips_c
+  UNION ALL
+  SELECT {_FILE_MONTH}, CAST(tpep_pickup_datetime AS DATE), CAST(tpep_dropoff_datetime AS DATE),
+         CAST(round(passenger_count) AS BIGINT), trip_distance, NULL, NULL, NULL, NULL,
+         CAST(pulocationid AS BIGINT), CAST(dolocationid AS BIGINT), file_name, CAST(tpep_pickup_datetime AS TIMESTAMP), 'd'
+  FROM yellow_trips_d
+)"""
+
+
+def _unquote(field: str) -> str:
+    return (
+        f"CASE WHEN {field} = '' THEN NULL "
+        f"WHEN length({field}) >= 2 AND starts_with({field}, '\"') AND ends_with({field}, '\"') "
+        f"THEN replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"') ELSE {field} END"
+    )
+
+
+ZONES_CTE = f"""
+zone_fields AS (
+  SELECT line_no, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS f
+  FROM zone_file WHERE line_no > 1
+),
+zone_rows AS (
+  SELECT line_no,
+         CAST({_unquote('f[1]')} AS DOUBLE) AS x,
+         CAST({_unquote('f[2]')} AS DOUBLE) AS y,
+         {_unquote('f[3]')} AS zone,
+         CAST({_unquote('f[4]')} AS BIGINT) AS locationid,
+         {_unquote('f[5]')} AS borough
+  FROM zone_fields
+),
+zones AS (SELECT x, y, zone, locationid, borough FROM zone_rows)"""
+
+ENRICHED_CTE = """
+enriched AS (
+  SELECT t.pickup_datetime, t.dropoff_datetime, t.passenger_count, t.trip_distance,
+         coalesce(t.start_lon, pz.x) AS start_lon, coalesce(t.start_lat, pz.y) AS start_lat,
+         coalesce(t.end_lon, dz.x) AS end_lon, coalesce(t.end_lat, dz.y) AS end_lat,
+         t.start_date, t.pickup_ts
+  FROM trips t
+  LEFT JOIN zones pz ON t.pulocationid = pz.locationid
+  LEFT JOIN zones dz ON t.dolocationid = dz.locationid
+)"""
+
+_WITH_TRIPS = f"WITH {TRIPS_CTE}\n"
+_WITH_ENRICHED = f"WITH {TRIPS_CTE},{ZONES_CTE},{ENRICHED_CTE}\n"
+_WITH_ZONES = f"WITH {TRIPS_CTE},{ZONES_CTE}\n"
+
+_ZONE_TRIPS = "(SELECT * FROM trips WHERE layout IN ('c', 'd'))"
+_ZONE_TRIPS_CTE = "zt AS (SELECT * FROM trips WHERE layout IN ('c', 'd'))"
+
+# A parsed tag: object check, string members, exact decimal epoch.
+LOG_CTE = """
+log AS (
+  SELECT DISTINCT ON (query_id) *,
+         CASE WHEN json_valid(query_tag) AND json_type(query_tag) = 'OBJECT' THEN query_tag END AS obj
+  FROM query_history
+),
+parsed AS (
+  SELECT query_id, query_text, query_tag, execution_status, start_time, end_time, total_elapsed_time,
+         warehouse_name, query_load_percent,
+         CASE WHEN json_type(obj, '$.project') = 'VARCHAR' THEN json_extract_string(obj, '$.project') END AS project,
+         CASE WHEN json_type(obj, '$.type') = 'VARCHAR' THEN json_extract_string(obj, '$.type') END AS type,
+         CASE WHEN json_type(obj, '$.dag_timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(obj, '$.dag_timestamp') AS DECIMAL(16,6)) END AS dag_epoch
+  FROM log
+),
+runs AS (
+  SELECT *, make_timestamp(CAST(CAST(dag_epoch AS DECIMAL(24,6)) * 1000000 AS BIGINT)) AS dag_timestamp FROM parsed
+)"""
+
+_WITH_LOG = f"WITH {LOG_CTE}\n"
+
+
+def _durations(project: str) -> str:
+    return f"""
+  SELECT count(*) AS n_queries, type AS query_type,
+         epoch_us(max(end_time)) // 1000000 - epoch_us(min(start_time)) // 1000000 AS real_duration_sec,
+         dag_timestamp, min(start_time) AS first_start, max(end_time) AS last_end
+  FROM runs WHERE project = '{project}' AND execution_status = 'SUCCESS'
+  GROUP BY dag_timestamp, type"""
+
+
+MANIFEST_CTE = """
+manifest AS (
+  SELECT fleet, CAST(m AS DATE) AS month,
+         base_url || fleet || '_tripdata_' || strftime(m, '%Y-%m') || '.parquet' AS url,
+         key_prefix || fleet || '_tripdata_' || strftime(m, '%Y-%m') || '.parquet' AS key
+  FROM fleet_ranges, LATERAL unnest(generate_series(CAST(first_month AS TIMESTAMP), CAST(last_month AS TIMESTAMP), INTERVAL 1 MONTH)) AS g(m)
+)"""
+_WITH_MANIFEST = f"WITH {MANIFEST_CTE}\n"
+
+_TRIP_COLS = (
+    "start_date, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "
+    "start_lon, start_lat, end_lon, end_lat, pulocationid, dolocationid"
+)
+_ENRICHED_COLS = (
+    "pickup_datetime, dropoff_datetime, passenger_count, trip_distance, start_lon, start_lat, end_lon, end_lat"
+)
+_YEAR_2019 = "pickup_datetime >= DATE '2019-01-01' AND pickup_datetime < DATE '2020-01-01'"
+
+
+def _number_text(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} = floor({c}) AND abs({c}) < 1e15 "
+        f"THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) ELSE CAST({c} AS VARCHAR) END"
+    )
+
+
+def _json(c: str) -> str:
+    return f"CAST(to_json({c}) AS VARCHAR)"
+
+
+_TS_TEXT = "strftime({}, '%Y-%m-%d %H:%M:%S')"
+
+# The 27-column wide view, one SELECT per layout.
+WIDE_CTE = f"""
+wide AS (
+  SELECT {_FILE_MONTH} AS start_date, '' AS vendor_id, vendor_name AS vendor_name,
+         coalesce(trip_pickup_datetime, '') AS tpep_pickup_datetime, coalesce(trip_dropoff_datetime, '') AS tpep_dropoff_datetime,
+         CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance AS trip_distance,
+         coalesce({_number_text('store_and_forward')}, '') AS store_and_fwd_flag,
+         coalesce(start_lon, 0) AS start_lon, coalesce(start_lat, 0) AS start_lat,
+         coalesce(end_lon, 0) AS end_lon, coalesce(end_lat, 0) AS end_lat,
+         CAST(NULL AS BIGINT) AS pulocationid, CAST(NULL AS BIGINT) AS dolocationid,
+         coalesce(fare_amt, 0) AS fare_amount, CAST(NULL AS DOUBLE) AS extra, mta_tax AS mta_tax,
+         coalesce(tip_amt, 0) AS tip_amount, coalesce(tolls_amt, 0) AS tolls_amount,
+         CAST(NULL AS DOUBLE) AS improvement_surcharge, coalesce(total_amt, 0) AS total_amount,
+         CAST(NULL AS DOUBLE) AS congestion_surcharge, CAST(NULL AS VARCHAR) AS airport_fee,
+         {_json('payment_type')} AS payment_type, surcharge AS surcharge, {_json('rate_code')} AS rate_code,
+         CAST(NULL AS VARCHAR) AS ratecodeid, file_name
+  FROM yellow_trips_a
+  UNION ALL
+  SELECT {_FILE_MONTH}, coalesce(vendor_id, ''), NULL, coalesce(pickup_datetime, ''), coalesce(dropoff_datetime, ''),
+         CAST(passenger_count AS BIGINT), trip_distance, coalesce(store_and_fwd_flag, ''),
+         coalesce(pickup_longitude, 0), coalesce(pickup_latitude, 0), coalesce(dropoff_longitude, 0), coalesce(dropoff_latitude, 0),
+         NULL, NULL, coalesce(fare_amount, 0), NULL, mta_tax, coalesce(tip_amount, 0), coalesce(tolls_amount, 0),
+         NULL, coalesce(total_amount, 0), NULL, NULL, {_json('payment_type')}, surcharge, {_json('rate_code')}, NULL, file_name
+  FROM yellow_trips_b
+  UNION ALL
+  SELECT {_FILE_MONTH}, coalesce(CAST(vendorid AS VARCHAR), ''), NULL,
+         coalesce({_TS_TEXT.format('tpep_pickup_datetime')}, ''), coalesce({_TS_TEXT.format('tpep_dropoff_datetime')}, ''),
+         CAST(passenger_count AS BIGINT), trip_distance, coalesce(store_and_fwd_flag, ''), 0, 0, 0, 0,
+         CAST(pulocationid AS BIGINT), CAST(dolocationid AS BIGINT), coalesce(fare_amount, 0), extra, mta_tax,
+         coalesce(tip_amount, 0), coalesce(tolls_amount, 0), improvement_surcharge, coalesce(total_amount, 0),
+         congestion_surcharge, {_json('airport_fee')}, {_json('payment_type')}, NULL, NULL, {_json('ratecodeid')}, file_name
+  FROM yellow_trips_c
+  UNION ALL
+  SELECT {_FILE_MONTH}, coalesce(CAST(vendorid AS VARCHAR), ''), NULL,
+         coalesce({_TS_TEXT.format('tpep_pickup_datetime')}, ''), coalesce({_TS_TEXT.format('tpep_dropoff_datetime')}, ''),
+         CAST(round(passenger_count) AS BIGINT), trip_distance, coalesce(store_and_fwd_flag, ''), 0, 0, 0, 0,
+         CAST(pulocationid AS BIGINT), CAST(dolocationid AS BIGINT), coalesce(fare_amount, 0), extra, mta_tax,
+         coalesce(tip_amount, 0), coalesce(tolls_amount, 0), improvement_surcharge, coalesce(total_amount, 0),
+         congestion_surcharge, {_json('airport_fee')}, {_json('payment_type')}, NULL, NULL, {_json('ratecodeid')}, file_name
+  FROM yellow_trips_d
+)"""
+_WIDE_COLS = (
+    "start_date, vendor_id, vendor_name, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, "
+    "trip_distance, store_and_fwd_flag, start_lon, start_lat, end_lon, end_lat, pulocationid, dolocationid, "
+    "fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, "
+    "congestion_surcharge, airport_fee, payment_type, surcharge, rate_code, ratecodeid"
+)
+_WITH_WIDE = f"WITH {WIDE_CTE}\n"
+
+_ALL_FILES = (
+    "(SELECT file_name FROM yellow_trips_a UNION ALL SELECT file_name FROM yellow_trips_b "
+    "UNION ALL SELECT file_name FROM yellow_trips_c UNION ALL SELECT file_name FROM yellow_trips_d)"
+)
+
+
+def _row_copies(table: str) -> str:
+    return (
+        f"SELECT file_name, count(*) AS n, 0 AS d FROM {table} GROUP BY file_name UNION ALL "
+        f"SELECT file_name, 0, count(*) FROM (SELECT DISTINCT * FROM {table}) GROUP BY file_name"
+    )
+
+
+ORACLES: dict[str, str] = {
+    "load_trips_direct": _WITH_TRIPS + f"SELECT {_TRIP_COLS} FROM trips",
+    "load_trips_staged": _WITH_TRIPS + f"SELECT {_TRIP_COLS} FROM trips",
+    "reload_trip_months": _WITH_TRIPS + f"SELECT {_TRIP_COLS} FROM trips",
+    "passengers_by_month": _WITH_TRIPS
+    + "SELECT start_date, CAST(sum(passenger_count) AS BIGINT) AS passengers FROM trips GROUP BY start_date ORDER BY start_date",
+    "passengers_by_year": _WITH_TRIPS
+    + "SELECT CAST(year(start_date) AS BIGINT) AS year, CAST(sum(passenger_count) AS BIGINT) AS passengers "
+    "FROM trips GROUP BY 1 ORDER BY 1",
+    "passengers_by_pickup_month": _WITH_TRIPS
+    + "SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS trips, "
+    "CAST(sum(passenger_count) AS BIGINT) AS passengers FROM trips GROUP BY 1",
+    "misfiled_trips": _WITH_TRIPS
+    + "SELECT start_date, count(*) AS trips, count_if(pickup_datetime < start_date) AS before_month, "
+    "count_if(pickup_datetime >= start_date + INTERVAL 1 MONTH) AS after_month, "
+    "count_if(pickup_datetime IS NULL) AS no_pickup FROM trips GROUP BY start_date",
+    "zone_pair_counts": _WITH_TRIPS
+    + f"SELECT pulocationid, dolocationid, count(*) AS trips, CAST(sum(passenger_count) AS BIGINT) AS passengers "
+    f"FROM {_ZONE_TRIPS} WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY 1, 2",
+    "pickups_by_zone_month": _WITH_TRIPS
+    + f"SELECT start_date, pulocationid, count(*) AS trips, CAST(sum(passenger_count) AS BIGINT) AS passengers "
+    f"FROM {_ZONE_TRIPS} GROUP BY 1, 2",
+    "load_zones": f"WITH {ZONES_CTE.strip()}\nSELECT x, y, zone, locationid, borough FROM zones",
+    "duplicate_zone_ids": f"WITH {ZONES_CTE.strip()}\n"
+    "SELECT locationid, count(*) AS n_rows, count(DISTINCT (x, y)) AS n_points FROM zones "
+    "WHERE locationid IS NOT NULL GROUP BY locationid HAVING count(*) >= 2",
+    "load_and_enrich": _WITH_ENRICHED + f"SELECT {_ENRICHED_COLS} FROM enriched",
+    "enrich_trips_matched": _WITH_ZONES
+    + "SELECT t.pickup_datetime, t.dropoff_datetime, t.passenger_count, t.trip_distance, "
+    "coalesce(t.start_lat, pz.y) AS start_lat, coalesce(t.start_lon, pz.x) AS start_lon, "
+    "coalesce(t.end_lat, dz.y) AS end_lat, coalesce(t.end_lon, dz.x) AS end_lon "
+    "FROM trips t JOIN zones pz ON t.pulocationid = pz.locationid JOIN zones dz ON t.dolocationid = dz.locationid",
+    "enrichment_coverage": _WITH_ENRICHED
+    + "SELECT start_date, count(*) AS enriched_rows, "
+    "count_if(start_lon IS NOT NULL AND start_lat IS NOT NULL) AS with_pickup_point, "
+    "count_if(start_lon IS NOT NULL AND start_lat IS NOT NULL AND end_lon IS NOT NULL AND end_lat IS NOT NULL) AS with_both_points "
+    "FROM enriched GROUP BY start_date",
+    "year_trip_points": _WITH_ENRICHED + f"SELECT start_lon AS longitude, start_lat AS latitude FROM enriched WHERE {_YEAR_2019}",
+    "point_centroid": _WITH_ENRICHED
+    + f"SELECT avg(start_lat) AS latitude, avg(start_lon) AS longitude FROM enriched WHERE {_YEAR_2019}",
+    "heatmap_grid": _WITH_ENRICHED
+    + "SELECT CAST(floor(start_lon / 0.01) AS BIGINT) AS cell_x, CAST(floor(start_lat / 0.01) AS BIGINT) AS cell_y, "
+    f"count(*) AS intensity FROM enriched WHERE {_YEAR_2019} AND start_lon IS NOT NULL AND start_lat IS NOT NULL GROUP BY 1, 2",
+    "heatmap_by_year": _WITH_ENRICHED
+    + "SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(floor(start_lon / 0.01) AS BIGINT) AS cell_x, "
+    "CAST(floor(start_lat / 0.01) AS BIGINT) AS cell_y, count(*) AS intensity FROM enriched "
+    "WHERE pickup_datetime IS NOT NULL AND start_lon IS NOT NULL AND start_lat IS NOT NULL GROUP BY 1, 2, 3",
+    "heatmap_by_hour": _WITH_ENRICHED
+    + "SELECT CAST(hour(pickup_ts) AS INTEGER) AS hour, CAST(floor(start_lon / 0.01) AS BIGINT) AS cell_x, "
+    "CAST(floor(start_lat / 0.01) AS BIGINT) AS cell_y, count(*) AS intensity FROM enriched "
+    "WHERE year(pickup_ts) = 2019 AND start_lon IS NOT NULL AND start_lat IS NOT NULL GROUP BY 1, 2, 3",
+    "heatmap_by_weekday": _WITH_ENRICHED
+    + "SELECT CAST(isodow(pickup_ts) AS INTEGER) AS weekday, CAST(floor(start_lon / 0.01) AS BIGINT) AS cell_x, "
+    "CAST(floor(start_lat / 0.01) AS BIGINT) AS cell_y, count(*) AS intensity FROM enriched "
+    "WHERE year(pickup_ts) = 2019 AND start_lon IS NOT NULL AND start_lat IS NOT NULL GROUP BY 1, 2, 3",
+    "borough_flows": f"WITH {TRIPS_CTE},{ZONES_CTE},{_ZONE_TRIPS_CTE}\n"
+    "SELECT pz.borough AS pickup_borough, dz.borough AS dropoff_borough, count(*) AS trips "
+    "FROM zt t JOIN zones pz ON t.pulocationid = pz.locationid JOIN zones dz ON t.dolocationid = dz.locationid GROUP BY 1, 2",
+    "top_pickup_zones": f"WITH {TRIPS_CTE},{ZONES_CTE},{_ZONE_TRIPS_CTE},\n"
+    "counts AS (SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, pulocationid, count(*) AS trips FROM zt "
+    "WHERE pulocationid IS NOT NULL AND pickup_datetime IS NOT NULL GROUP BY 1, 2),\n"
+    "ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY trips DESC, pulocationid) AS INTEGER) AS zone_rank FROM counts),\n"
+    "names AS (SELECT locationid, arg_min(zone, line_no) AS zone FROM zone_rows WHERE locationid IS NOT NULL GROUP BY 1)\n"
+    "SELECT year, zone_rank, pulocationid, zone, trips FROM ranked LEFT JOIN names ON pulocationid = locationid WHERE zone_rank <= 10",
+    "unmatched_zone_ids": f"WITH {TRIPS_CTE},{ZONES_CTE},{_ZONE_TRIPS_CTE}\n"
+    "SELECT side, locationid, count(*) AS trips FROM ("
+    "SELECT 'pickup' AS side, pulocationid AS locationid FROM zt UNION ALL SELECT 'dropoff', dolocationid FROM zt) s "
+    "WHERE locationid IS NULL OR locationid NOT IN (SELECT locationid FROM zones WHERE locationid IS NOT NULL) GROUP BY 1, 2",
+    "parse_query_log": _WITH_LOG
+    + "SELECT query_id, query_text, query_tag, execution_status, start_time, end_time, total_elapsed_time, "
+    "warehouse_name, query_load_percent, project, type, dag_timestamp FROM runs",
+    "tagged_statements": _WITH_LOG
+    + "SELECT query_id, query_text, type, dag_timestamp FROM runs WHERE project = 'trip-load-v2' "
+    "ORDER BY dag_timestamp DESC NULLS FIRST",
+    "tagged_statement_epochs": _WITH_LOG
+    + "SELECT query_id, query_text, dag_epoch, type, dag_timestamp FROM runs WHERE project = 'trip-compare-v2' "
+    "ORDER BY dag_timestamp DESC NULLS FIRST",
+    "compute_usage": _WITH_LOG
+    + "SELECT query_id, query_text, warehouse_name, query_load_percent FROM runs WHERE project = 'trip-compare-v2' "
+    "ORDER BY dag_timestamp DESC NULLS FIRST",
+    "run_durations": _WITH_LOG + _durations("trip-compare-v2") + " ORDER BY dag_timestamp DESC NULLS FIRST",
+    "run_profile": _WITH_LOG
+    + "SELECT count(*) AS n_queries, coalesce(string_agg(query_text, ';' ORDER BY start_time, query_id), '') AS statements, "
+    "CAST(sum(total_elapsed_time) AS BIGINT) AS sum_time, "
+    "epoch_us(max(end_time)) // 1000000 - epoch_us(min(start_time)) // 1000000 AS real_duration, "
+    "min(start_time) AS first_start, max(end_time) AS last_end, dag_timestamp FROM runs "
+    "WHERE project = 'trip-compare-v2' AND type = 'external_stage' AND execution_status = 'SUCCESS' "
+    "GROUP BY dag_timestamp ORDER BY real_duration DESC NULLS FIRST",
+    "duration_pivot": _WITH_LOG
+    + f", d AS ({_durations('trip-compare-v2')})\n"
+    "SELECT dag_timestamp, max(real_duration_sec) FILTER (WHERE query_type = 'external_stage') AS external_stage, "
+    "max(real_duration_sec) FILTER (WHERE query_type = 'internal_stage') AS internal_stage "
+    "FROM d WHERE query_type IS DISTINCT FROM 'other' GROUP BY dag_timestamp",
+    "failed_statements": _WITH_LOG
+    + "SELECT query_id, query_text, type, dag_timestamp, execution_status, start_time FROM runs "
+    "WHERE project = 'trip-compare-v2' AND execution_status <> 'SUCCESS'",
+    "warehouse_load_by_run": _WITH_LOG
+    + "SELECT dag_timestamp, warehouse_name, count(*) AS n_queries, avg(query_load_percent) AS avg_load_percent, "
+    "max(query_load_percent) AS max_load_percent FROM runs "
+    "WHERE project = 'trip-compare-v2' AND query_load_percent IS NOT NULL GROUP BY 1, 2",
+    "file_manifest": _WITH_MANIFEST + "SELECT fleet, month, url, key FROM manifest",
+    "missing_files": _WITH_MANIFEST
+    + "SELECT fleet, month, url, key FROM manifest WHERE key NOT IN (SELECT key FROM bucket_objects)",
+    "orphan_objects": _WITH_MANIFEST
+    + "SELECT key, size_bytes FROM bucket_objects WHERE starts_with(key, 'trip-data/') "
+    "AND key NOT IN (SELECT key FROM manifest)",
+    "transfer_plan": _WITH_MANIFEST
+    + "SELECT fleet, month, url, key, CASE WHEN key IN (SELECT key FROM bucket_objects) THEN 'skip' ELSE 'fetch' END AS action "
+    "FROM manifest",
+    "storage_coverage": _WITH_MANIFEST
+    + "SELECT fleet, count(*) AS expected, count_if(b.size_bytes > 0) AS stored, count_if(b.size_bytes = 0) AS empty, "
+    "count_if(b.key IS NULL) AS missing FROM manifest m LEFT JOIN bucket_objects b USING (key) GROUP BY fleet",
+    "list_stored_objects": "SELECT key, size_bytes, last_modified FROM bucket_objects "
+    "WHERE starts_with(key, 'trip-data/yellow/') AND NOT ends_with(key, '/')",
+    "duplicate_trip_rows": "SELECT file_name, sum(n) AS row_count, sum(d) AS distinct_rows, sum(n) - sum(d) AS repeated_rows "
+    "FROM (" + " UNION ALL ".join(_row_copies(t) for t in ("yellow_trips_a", "yellow_trips_b", "yellow_trips_c", "yellow_trips_d"))
+    + ") GROUP BY file_name",
+    "load_audit": f"SELECT file_name, {_FILE_MONTH} AS start_date, count(*) AS source_rows, count(*) AS loaded_rows, "
+    f"true AS complete FROM {_ALL_FILES} GROUP BY file_name",
+    "stage_files": f"SELECT file_name, count(*) AS row_count FROM {_ALL_FILES} GROUP BY file_name",
+    "validate_trips": _WITH_TRIPS
+    + f"SELECT * FROM (SELECT {_TRIP_COLS}, CASE WHEN start_date IS NULL THEN 'no_file_month' "
+    "WHEN pickup_datetime IS NULL THEN 'no_pickup' WHEN dropoff_datetime < pickup_datetime THEN 'dropoff_before_pickup' "
+    "WHEN start_lon IS NULL AND start_lat IS NULL AND end_lon IS NULL AND end_lat IS NULL AND pulocationid IS NULL "
+    "AND dolocationid IS NULL THEN 'no_location' END AS reason FROM trips) WHERE reason IS NOT NULL",
+    "wide_trip_view": _WITH_WIDE + f"SELECT {_WIDE_COLS} FROM wide",
+    "trip_extract": _WITH_WIDE
+    + "SELECT start_date, vendor_id, vendor_name, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, "
+    "trip_distance, start_lon, start_lat, end_lon, end_lat, pulocationid, dolocationid, extra, tip_amount, airport_fee FROM wide",
+    "fare_totals_by_month": _WITH_WIDE
+    + "SELECT start_date, count(*) AS trips, sum(fare_amount) AS fare, sum(tip_amount) AS tip, "
+    "sum(tolls_amount) AS tolls, sum(total_amount) AS total FROM wide GROUP BY start_date",
+    "payment_type_mix": _WITH_WIDE
+    + "SELECT CAST(year(start_date) AS BIGINT) AS year, payment_type, count(*) AS trips FROM wide GROUP BY 1, 2",
+}
