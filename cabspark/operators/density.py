@@ -1,18 +1,28 @@
 """Two-dimensional kernel density surface with shading levels.
 
-The estimate is a Gaussian kernel density whose kernel covariance is
+The estimate is a Gaussian kernel density whose kernel covariance ``H`` is
 ``n^(-1/3)`` times the sample covariance (Scott's rule in two dimensions),
 evaluated at the centres of a ``grid x grid`` lattice spanning the points'
 range plus three kernel standard deviations on each side.
 
-Evaluating every point against every cell is ``n x grid^2`` work, so the
-surface is computed the binned way (Wand, 1994): points are linearly binned
-onto a lattice a few times finer than the output grid (one partial
-aggregation, bounded by the lattice size whatever ``n`` is), and each
-occupied bin spreads its weight over the output cells within a truncated
-kernel radius. The finer lattice keeps the binning error below a thousandth
-of the peak density; the truncation drops less than ``exp(-r^2/2)`` of any
-bin's mass. Everything after the first moments pass is bounded by the grid.
+Evaluating every point against every cell is ``n x grid^2`` work. Instead the
+Gaussian is split into its marginal along x and its conditional along y
+(``phi_H(dx, dy) = phi(dx; Hxx) * phi(dy - b dx; Hyy - Hxy^2 / Hxx)`` with
+``b = Hxy / Hxx``), which turns the sum into two one-dimensional passes:
+
+1. each distinct point spreads over the grid columns within the kernel
+   reach, exactly, carrying the conditional centre of its y spread; those
+   centres are linearly binned on a lattice a few percent of the conditional
+   deviation wide and summed per column (partial aggregation keeps this
+   bounded by the grid, whatever ``n`` is);
+2. each binned centre spreads over the grid rows within reach.
+
+The binning error stays below a thousandth of the peak density and the
+truncation at ``truncate`` deviations drops less than ``exp(-truncate^2/2)``
+of any point's mass. This stays exact where stray points such as (0, 0)
+stretch the kernel into a needle narrower than a cell, where binning both
+coordinates at once would not. Everything after the first pass is bounded
+by the grid.
 """
 
 from __future__ import annotations
@@ -48,7 +58,7 @@ def density_surface(
     levels: int = 100,
     bbox: tuple[float, float, float, float] | None = None,
     truncate: float = 4.5,
-    bin_resolution: float = 12.0,
+    bin_fraction: float = 0.06,
 ) -> DataFrame:
     """``cell_x, cell_y, density, level`` for every cell of the grid.
 
@@ -74,56 +84,54 @@ def density_surface(
 
     factor = n ** (-1.0 / 3.0)
     hxx, hyy, hxy = factor * vx, factor * vy, factor * cxy
-    det_h = hxx * hyy - hxy * hxy
-    ixx, iyy, ixy = hyy / det_h, hxx / det_h, -hxy / det_h
-    norm = 1.0 / (2.0 * math.pi * math.sqrt(det_h) * n)
-    sx, sy = math.sqrt(hxx), math.sqrt(hyy)
+    slope = hxy / hxx
+    cond = hyy - hxy * hxy / hxx
+    sx, sy, sc = math.sqrt(hxx), math.sqrt(hyy), math.sqrt(cond)
 
     gx0, gx1 = m["min_x"] - 3 * sx, m["max_x"] + 3 * sx
     gy0, gy1 = m["min_y"] - 3 * sy, m["max_y"] + 3 * sy
     dx, dy = (gx1 - gx0) / (grid - 1), (gy1 - gy0) / (grid - 1)
-    # Bin lattice: fine enough that a bin is at most 1/bin_resolution of a kernel deviation.
-    fx = max(1, math.ceil(bin_resolution * dx / sx))
-    fy = max(1, math.ceil(bin_resolution * dy / sy))
-    bx, by = dx / fx, dy / fy
-
-    # Linear binning: each point splits its unit weight over the four lattice nodes around it.
-    u = (F.col("longitude") - F.lit(gx0)) / F.lit(bx)
-    v = (F.col("latitude") - F.lit(gy0)) / F.lit(by)
-    base = pts.select(F.floor(u).alias("jx"), F.floor(v).alias("jy"), (u - F.floor(u)).alias("ax"), (v - F.floor(v)).alias("ay"))
-    corners = F.array(
-        F.struct(F.col("jx").alias("jx"), F.col("jy").alias("jy"), ((1 - F.col("ax")) * (1 - F.col("ay"))).alias("w")),
-        F.struct((F.col("jx") + 1).alias("jx"), F.col("jy").alias("jy"), (F.col("ax") * (1 - F.col("ay"))).alias("w")),
-        F.struct(F.col("jx").alias("jx"), (F.col("jy") + 1).alias("jy"), ((1 - F.col("ax")) * F.col("ay")).alias("w")),
-        F.struct((F.col("jx") + 1).alias("jx"), (F.col("jy") + 1).alias("jy"), (F.col("ax") * F.col("ay")).alias("w")),
+    step = bin_fraction * sc
+
+    # Identical points are merged first: zone centroids repeat across many trips.
+    weighted = pts.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).cast("double").alias("w"))
+
+    # Pass 1: exact marginal weight per grid column, conditional centre binned along y.
+    x = F.col("longitude")
+    lo_x = F.greatest(F.lit(0), F.ceil((x - F.lit(truncate * sx + gx0)) / F.lit(dx)).cast("int"))
+    hi_x = F.least(F.lit(grid - 1), F.floor((x + F.lit(truncate * sx - gx0)) / F.lit(dx)).cast("int"))
+    cols = weighted.select("w", "longitude", "latitude", F.explode(F.sequence(lo_x, hi_x)).alias("cell_x"))
+    ex = F.lit(gx0) + F.col("cell_x") * F.lit(dx) - F.col("longitude")
+    weight = F.col("w") * F.exp(F.lit(-0.5 / hxx) * ex * ex) / F.lit(math.sqrt(2 * math.pi * hxx))
+    centre = (F.col("latitude") + F.lit(slope) * ex - F.lit(gy0)) / F.lit(step)
+    spread = cols.select("cell_x", weight.alias("a"), centre.alias("u")).select(
+        "cell_x", "a", F.floor("u").cast("bigint").alias("k"), (F.col("u") - F.floor("u")).alias("f")
     )
-    bins = (
-        base.select(F.explode(corners).alias("c"))
-        .groupBy(F.col("c.jx").alias("jx"), F.col("c.jy").alias("jy"))
-        .agg(F.sum("c.w").alias("w"))
-        .where(F.col("w") > 0)
+    halves = F.array(
+        F.struct(F.col("k").alias("k"), (F.col("a") * (1 - F.col("f"))).alias("a")),
+        F.struct((F.col("k") + 1).alias("k"), (F.col("a") * F.col("f")).alias("a")),
     )
-
-    # Spread each bin over the output cells inside the truncated kernel ellipse.
-    px = F.lit(gx0) + F.col("jx") * F.lit(bx)
-    py = F.lit(gy0) + F.col("jy") * F.lit(by)
-    reach_x, reach_y = truncate * sx, truncate * sy
-    lo_x = F.greatest(F.lit(0), F.ceil((px - F.lit(reach_x) - F.lit(gx0)) / F.lit(dx)).cast("int"))
-    hi_x = F.least(F.lit(grid - 1), F.floor((px + F.lit(reach_x) - F.lit(gx0)) / F.lit(dx)).cast("int"))
-    lo_y = F.greatest(F.lit(0), F.ceil((py - F.lit(reach_y) - F.lit(gy0)) / F.lit(dy)).cast("int"))
-    hi_y = F.least(F.lit(grid - 1), F.floor((py + F.lit(reach_y) - F.lit(gy0)) / F.lit(dy)).cast("int"))
-    spread = (
-        bins.select("w", px.alias("px"), py.alias("py"), F.explode(F.sequence(lo_x, hi_x)).alias("cell_x"), lo_y.alias("lo_y"), hi_y.alias("hi_y"))
-        .select("w", "px", "py", "cell_x", F.explode(F.sequence("lo_y", "hi_y")).alias("cell_y"))
+    binned = (
+        spread.select("cell_x", F.explode(halves).alias("h"))
+        .groupBy("cell_x", F.col("h.k").alias("k"))
+        .agg(F.sum("h.a").alias("a"))
+        .where(F.col("a") > 0)
     )
-    ex = F.lit(gx0) + F.col("cell_x") * F.lit(dx) - F.col("px")
-    ey = F.lit(gy0) + F.col("cell_y") * F.lit(dy) - F.col("py")
-    q = F.lit(ixx) * ex * ex + F.lit(2 * ixy) * ex * ey + F.lit(iyy) * ey * ey
+
+    # Pass 2: each binned centre spreads over the grid rows within reach.
+    my = F.lit(gy0) + F.col("k") * F.lit(step)
+    lo_y = F.greatest(F.lit(0), F.ceil((my - F.lit(truncate * sc) - F.lit(gy0)) / F.lit(dy)).cast("int"))
+    hi_y = F.least(F.lit(grid - 1), F.floor((my + F.lit(truncate * sc) - F.lit(gy0)) / F.lit(dy)).cast("int"))
+    rows = binned.select("cell_x", "a", my.alias("my"), F.explode(F.sequence(lo_y, hi_y)).alias("cell_y"))
+    ey = F.lit(gy0) + F.col("cell_y") * F.lit(dy) - F.col("my")
     dens = (
-        spread.where(q <= F.lit(truncate * truncate))
-        .groupBy("cell_x", "cell_y")
-        .agg(F.sum(F.col("w") * F.exp(F.lit(-0.5) * q)).alias("s"))
-        .select("cell_x", "cell_y", (F.col("s") * F.lit(norm)).alias("density"))
+        rows.groupBy("cell_x", "cell_y")
+        .agg(F.sum(F.col("a") * F.exp(F.lit(-0.5 / cond) * ey * ey)).alias("s"))
+        .select(
+            F.col("cell_x").cast("bigint").alias("cell_x"),
+            F.col("cell_y").cast("bigint").alias("cell_y"),
+            (F.col("s") / F.lit(math.sqrt(2 * math.pi * cond) * n)).alias("density"),
+        )
     )
 
     cells = spark.range(grid * grid).select(
@@ -135,10 +143,8 @@ def density_surface(
     # The grid is a fixed grid^2 cells, so one ordered window over it is bounded.
     at_or_below = Window.orderBy("density").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     share = F.sum("density").over(at_or_below) / F.sum("density").over(Window.partitionBy())
-    step = (1.0 - thresh) / (levels - 1)
+    level_step = (1.0 - thresh) / (levels - 1)
     level = F.when(F.col("m") < F.lit(thresh), F.lit(0)).otherwise(
-        F.least(F.lit(levels), F.floor((F.col("m") - F.lit(thresh)) / F.lit(step) + F.lit(1e-9)).cast("int") + 1)
-    )
-    return full.withColumn("m", share).select(
-        "cell_x", "cell_y", "density", level.cast("bigint").alias("level")
+        F.least(F.lit(levels), F.floor((F.col("m") - F.lit(thresh)) / F.lit(level_step) + F.lit(1e-9)).cast("int") + 1)
     )
+    return full.withColumn("m", share).select("cell_x", "cell_y", "density", level.cast("bigint").alias("level"))
