@@ -8,7 +8,7 @@ returns the resulting table as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from cabspark.plans import inputs
 from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
 from cabspark.session import warehouse_root
 from cabspark.sources.files import copy_files, exists, fresh_directory, list_files
-from cabspark.sources.trips import read_trip_files, trip_table_paths
+from cabspark.sources.trips import TRIP_TABLES, read_trip_files, trip_table_paths
 from cabspark.sources.zones import ZONE_SCHEMA
 
 TRIPS_SCHEMA = (
@@ -166,25 +166,34 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
     return spark.createDataFrame(rows, "method string, trip_rows bigint, enriched_rows bigint, matches_direct boolean")
 
 
-def reload_trip_months(spark: SparkSession, data_dir: str, months: Iterable[dt.date] | None = None) -> DataFrame:
+def reload_trip_months(
+    spark: SparkSession,
+    data_dir: str,
+    months: Iterable[dt.date] | None = None,
+    tables: Sequence[str] = TRIP_TABLES,
+) -> DataFrame:
     """Rebuild only the chosen file months of the trips table from their source files.
 
     The trips table is first written by the direct load when absent. Rows of
     the chosen months are recomputed from the sources and their partitions
-    replaced at commit; other months are not touched. Default months: the
-    first and the last file month of the data.
+    replaced at commit (readers see the old or the new month); a chosen month
+    without input rows is left empty; other months are not touched. Default
+    months: the first and the last file month of the data.
     """
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
         if not exists(wh.path("trips")):
-            write_trips(wh, inputs.trips(spark, data_dir))
-        fresh = inputs.trips(spark, data_dir)
+            write_trips(wh, inputs.trips(spark, data_dir, tables))
+        fresh = inputs.trips(spark, data_dir, tables)
         if months is None:
             bounds = fresh.agg(F.min("start_date").alias("a"), F.max("start_date").alias("b")).first()
             months = [m for m in (bounds["a"], bounds["b"]) if m is not None]
         chosen = sorted(set(months))
         rows = fresh.where(F.col("start_date").isin(chosen)).select(*TRIP_COLUMNS)
+        # Months of the choice that still have source rows: at most len(chosen) values.
+        present = {r[0] for r in rows.select("start_date").distinct().collect()}
         wh.replace_partitions(rows, "trips", ("start_date",))
+        wh.empty_partitions("trips", TRIPS_SCHEMA, "start_date", [m for m in chosen if m not in present])
         return read_trips(wh)
 
 

@@ -13,6 +13,7 @@ so the run can later be timed like a SQL service's query log.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -50,6 +51,32 @@ class Warehouse:
         )
         return self.path(name)
 
+    def empty_partitions(self, name: str, schema: str, column: str, values: Sequence) -> None:
+        """Leave partitions ``column = value`` of table ``name`` with no rows.
+
+        A static-partition ``INSERT OVERWRITE`` of an empty query, through a
+        catalog table declared over the folder for the duration of the call
+        (dropping it afterwards removes only the declaration, not the data).
+        """
+        if not values:
+            return
+        table = f"cabspark_reload_{uuid.uuid4().hex[:12]}"
+        data_cols = [c for c in schema.split(", ") if c.split()[0] != column]
+        part_type = next(c.split()[1] for c in schema.split(", ") if c.split()[0] == column)
+        self.spark.sql(
+            f"CREATE TABLE {table} ({', '.join(data_cols)}, {column} {part_type}) USING parquet "
+            f"PARTITIONED BY ({column}) LOCATION '{self.path(name)}'"
+        )
+        try:
+            nothing = ", ".join(f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}" for c in data_cols)
+            for value in values:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {part_type.upper()} '{value}') "
+                    f"SELECT {nothing} WHERE false"
+                )
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

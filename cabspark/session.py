@@ -19,10 +19,22 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cabspark") -> SparkSession:
-    """A session tuned for these jobs: UTC, ANSI, adaptive execution with skew handling."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "cabspark",
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session tuned for these jobs: UTC, ANSI, adaptive execution with skew handling.
+
+    ``extra`` adds settings, for example ``spark.eventLog.enabled`` and
+    ``spark.eventLog.dir`` so runs can later be timed from the event log.
+    """
+    builder = SparkSession.builder
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

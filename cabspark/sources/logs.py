@@ -28,25 +28,63 @@ _EVENT_SCHEMA = (
     "Event string, executionId bigint, rootExecutionId bigint, description string, "
     "details string, physicalPlanDescription string, time bigint, errorMessage string"
 )
+_LINE_SCHEMA = "app string, line string"
+
+
+def _event_lines(batches):
+    """Decompress event-log files (plain or zstd, Spark's default codec) into lines."""
+    import pandas as pd
+
+    for pdf in batches:
+        apps, lines = [], []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            name = path.rsplit("/", 1)[-1]
+            data = bytes(content)
+            if name.endswith(".zstd") or name.endswith(".zst"):
+                import zstandard
+
+                data = zstandard.ZstdDecompressor().stream_reader(data).read()
+            elif "." in name.split("_")[-1] and not name.endswith(".inprogress"):
+                raise ValueError(f"unsupported event-log codec: {name}")
+            app = name.split("_", 2)[-1].split(".")[0] if name.startswith("events_") else name.split(".")[0]
+            for line in data.decode("utf-8").splitlines():
+                apps.append(app)
+                lines.append(line)
+        yield pd.DataFrame({"app": apps, "line": lines})
+
+
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """Events of every application logged under ``path``: ``app`` plus the SQL execution fields.
+
+    Handles single-file and rolling logs, plain or zstd-compressed; files are
+    decompressed on executors, one task per file (a rolling log caps file size).
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .where(~F.regexp_extract("path", r"([^/]+)$", 1).rlike(r"^(appstatus_|\.)"))
+        .select("path", "content")
+    )
+    lines = files.mapInPandas(_event_lines, _LINE_SCHEMA)
+    return lines.select("app", F.from_json("line", _EVENT_SCHEMA).alias("e")).select("app", "e.*")
 
 
 def query_log_from_event_log(spark: SparkSession, path: str, application: str | None = None) -> DataFrame:
-    """Statement log rebuilt from Spark event-log files under ``path``.
+    """Statement log rebuilt from Spark event logs under ``path``.
 
     Each root SQL execution is one statement: its job description (the run
     tag set with ``setJobDescription``) becomes ``query_tag``, the start and
     end events give the times, and an error message marks it ``FAIL``. Nested
     executions (a table write logs several) are folded into their root.
     Event logs know no compute pool or load, so those columns are NULL.
+    The log must be written with ``spark.eventLog.enabled`` from session start.
     """
-    events = (
-        spark.read.schema(_EVENT_SCHEMA)
-        .json(path)
-        .withColumn("app", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+?)(\.[a-z0-9]+)?$", 1))
-        .where(F.col("Event").endswith("SparkListenerSQLExecutionStart") | F.col("Event").endswith("SparkListenerSQLExecutionEnd"))
+    events = read_event_log(spark, path).where(
+        F.col("Event").endswith("SparkListenerSQLExecutionStart") | F.col("Event").endswith("SparkListenerSQLExecutionEnd")
     )
     if application is not None:
-        events = events.where(F.col("app").contains(application))
+        events = events.where(F.col("app") == F.lit(application))
     starts = events.where(F.col("Event").endswith("Start")).where(
         F.col("rootExecutionId").isNull() | (F.col("rootExecutionId") == F.col("executionId"))
     )

@@ -11,15 +11,24 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+EVENT_LOG_DIR = tempfile.mkdtemp(prefix="cabspark-test-events-")
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8, app_name="cabspark-tests")
+    events = {"spark.eventLog.enabled": "true", "spark.eventLog.dir": EVENT_LOG_DIR}
+    session = build_session("local[8]", shuffle_partitions=8, app_name="cabspark-tests", extra=events)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cabspark-test-ckpt-"))
     yield session
 
 
+@pytest.fixture(scope="session")
+def event_log_dir() -> str:
+    return EVENT_LOG_DIR
+
+
 @pytest.fixture()
 def scratch():
     """A fresh folder for one test's files."""

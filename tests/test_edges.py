@@ -190,3 +190,29 @@ def test_top_zones_break_ties_by_id_and_name_from_earliest_line(spark):
                                     "line_no long, x double, y double, zone string, locationid long, borough string")
     out = [tuple(r) for r in reports.top_pickup_zones(t, records, k=2).orderBy("zone_rank").collect()]
     assert out == [(2019, 1, 2, "early", 2), (2019, 2, 3, None, 2)]
+
+
+def test_reload_replaces_only_chosen_months(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from cabspark.plans import loading
+    from cabspark.plans.tables import Warehouse
+
+    folder = os.path.join(scratch, "data")
+    os.makedirs(folder)
+
+    def write(rows):
+        pq.write_table(pa.table({"file_name": [r[0] for r in rows], "passenger_count": [r[1] for r in rows]}),
+                       os.path.join(folder, "yellow_trips_c.parquet"))
+
+    write([("yellow_tripdata_2020-01.parquet", 1), ("yellow_tripdata_2020-02.parquet", 2), ("yellow_tripdata_2020-03.parquet", 3)])
+    wh = Warehouse(spark, loading.warehouse(spark, folder).root)
+    loading.write_trips(wh, loading.inputs.trips(spark, folder, tables=("yellow_trips_c",)))
+    # The sources change: February loses its file, March gets a new count, January too (but is not chosen).
+    write([("yellow_tripdata_2020-01.parquet", 9), ("yellow_tripdata_2020-03.parquet", 5)])
+    out = loading.reload_trip_months(spark, folder, [dt.date(2020, 2, 1), dt.date(2020, 3, 1)], tables=("yellow_trips_c",))
+    got = sorted((r.start_date, r.passenger_count) for r in out.collect())
+    assert got == [(dt.date(2020, 1, 1), 1), (dt.date(2020, 3, 1), 5)]
