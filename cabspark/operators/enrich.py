@@ -37,25 +37,27 @@ MATCHED_COLUMNS = (
 )
 
 
-def _zone_side(zones: DataFrame, side: str, broadcast: bool) -> DataFrame:
+def _lookup(zones: DataFrame, broadcast: bool) -> DataFrame:
     lookup = zones.select(
-        F.col("locationid").alias(f"{side}_zone_id"),
-        F.col("x").alias(f"{side}_zone_x"),
-        F.col("y").alias(f"{side}_zone_y"),
+        F.col("locationid").alias("zone_id"), F.col("x").alias("zone_x"), F.col("y").alias("zone_y")
     )
     return F.broadcast(lookup) if broadcast else lookup
 
 
-def attach_zone(trips: DataFrame, zones: DataFrame, key: str, side: str, how: str, broadcast: bool) -> DataFrame:
-    """Join one zone side on ``key``; adds ``<side>_zone_id/x/y`` columns."""
-    lookup = _zone_side(zones, side, broadcast)
-    cond = F.col(key) == F.col(f"{side}_zone_id")
+def attach_zone(trips: DataFrame, lookup: DataFrame, key: str, side: str, how: str, broadcast: bool) -> DataFrame:
+    """Join one zone side on ``key``; adds ``<side>_zone_x/y`` columns.
+
+    Both sides join the same ``lookup`` relation, so Spark builds its
+    broadcast once and reuses it for the second join.
+    """
+    renamed = [F.col("zone_x").alias(f"{side}_zone_x"), F.col("zone_y").alias(f"{side}_zone_y")]
     if how == "inner" or broadcast:
-        return trips.join(lookup, cond, how)
-    keyed = trips.where(F.col(key).isNotNull()).join(lookup, cond, "left")
+        joined = trips.join(lookup, F.col(key) == lookup["zone_id"], how)
+        return joined.select(*[F.col(f"`{c}`") for c in trips.columns], *renamed)
+    keyed = trips.where(F.col(key).isNotNull()).join(lookup, F.col(key) == lookup["zone_id"], "left")
+    keyed = keyed.select(*[F.col(f"`{c}`") for c in trips.columns], *renamed)
     unkeyed = trips.where(F.col(key).isNull()).select(
         "*",
-        F.lit(None).cast("bigint").alias(f"{side}_zone_id"),
         F.lit(None).cast("double").alias(f"{side}_zone_x"),
         F.lit(None).cast("double").alias(f"{side}_zone_y"),
     )
@@ -63,12 +65,23 @@ def attach_zone(trips: DataFrame, zones: DataFrame, key: str, side: str, how: st
 
 
 def zones_joined(
-    trips: DataFrame, zones: DataFrame, how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    trips: DataFrame,
+    zones: DataFrame,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    zone_rows: int | None = None,
 ) -> DataFrame:
-    """Trips with ``pickup_zone_*`` and ``dropoff_zone_*`` columns attached."""
-    broadcast = has_at_most(zones, max_broadcast_rows)
-    joined = attach_zone(trips, zones, "pulocationid", "pickup", how, broadcast)
-    return attach_zone(joined, zones, "dolocationid", "dropoff", how, broadcast)
+    """Trips with ``pickup_zone_*`` and ``dropoff_zone_*`` columns attached.
+
+    ``zone_rows``, when the caller already counted the zones, spares the size check.
+    """
+    if zone_rows is not None:
+        broadcast = zone_rows <= max_broadcast_rows
+    else:
+        broadcast = has_at_most(zones, max_broadcast_rows)
+    lookup = _lookup(zones, broadcast)
+    joined = attach_zone(trips, lookup, "pulocationid", "pickup", how, broadcast)
+    return attach_zone(joined, lookup, "dolocationid", "dropoff", how, broadcast)
 
 
 def filled_coordinates(df: DataFrame) -> list:
@@ -86,21 +99,25 @@ def enrich_trips(
     zones: DataFrame,
     keep: tuple[str, ...] = (),
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    zone_rows: int | None = None,
 ) -> DataFrame:
     """LEFT form: every trip stays; unmatched or NULL ids contribute one empty match.
 
     ``keep`` passes extra trip columns (for example ``start_date``) through.
     """
-    joined = zones_joined(trips, zones, "left", max_broadcast_rows)
+    joined = zones_joined(trips, zones, "left", max_broadcast_rows, zone_rows)
     base = [F.col(c) for c in ENRICHED_COLUMNS[:4]]
     return joined.select(*base, *filled_coordinates(joined), *[F.col(k) for k in keep])
 
 
 def enrich_trips_matched(
-    trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    trips: DataFrame,
+    zones: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    zone_rows: int | None = None,
 ) -> DataFrame:
     """INNER form: a trip stays only when both its zone ids match; latitude before longitude."""
-    joined = zones_joined(trips, zones, "inner", max_broadcast_rows)
+    joined = zones_joined(trips, zones, "inner", max_broadcast_rows, zone_rows)
     return joined.select(*[F.col(c) for c in ENRICHED_COLUMNS[:4]], *filled_coordinates(joined)).select(
         *MATCHED_COLUMNS
     )

@@ -8,6 +8,7 @@ widget; a hot zone with a tenth of all pickups only makes one cell large.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +87,20 @@ def sample_rows(df: DataFrame, n: int, seed: int | None = None) -> DataFrame:
     """``min(n, rows)`` rows drawn uniformly without replacement.
 
     Every row gets an independent uniform key and the ``n`` smallest keys
-    win; Spark plans this as a per-task top-n plus one merge, so no more than
-    ``n`` rows per task ever move.
+    win. A plain sort-and-limit would merge every task's top ``n`` in one
+    task (tasks x ``n`` rows at scale), so the candidates are counted first
+    and each row is kept only when its key is below ``p``, chosen so that
+    more than ``n`` rows pass with overwhelming probability (ten standard
+    deviations of margin); the ``n`` smallest keys among those are the ``n``
+    smallest overall, and only about ``n`` rows ever reach the final task.
     """
+    total = df.count()
+    if total <= n:
+        return df
+    p = min(1.0, (n + 10.0 * math.sqrt(n) + 50.0) / total)
     key = F.rand(seed) if seed is not None else F.rand()
-    return df.withColumn("_sample_key", key).orderBy("_sample_key").limit(n).drop("_sample_key")
+    keyed = df.withColumn("_sample_key", key)
+    return keyed.where(F.col("_sample_key") < F.lit(p)).orderBy("_sample_key").limit(n).drop("_sample_key")
 
 
 def sample_year(enriched: DataFrame, year: int, n: int = 10_000, seed: int | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from cabspark.sources.files import join_path
 from cabspark.sources.logs import read_query_log
 from cabspark.sources.storage import read_bucket_listing, read_fleet_ranges
 from cabspark.sources.trips import FILE_NAME, TRIP_TABLES, ZONE_ID_TABLES, read_layouts
-from cabspark.sources.zones import parse_zones, read_zone_lines, zone_records
+from cabspark.sources.zones import checked_zones, parse_zones, read_zone_lines, zone_records
 
 ZONE_FILE = "zone_file"
 QUERY_LOG = "query_history"
@@ -64,6 +64,11 @@ def zones(spark: SparkSession, data_dir: str, validate: bool = True) -> DataFram
     return parse_zones(zone_lines(spark, data_dir), validate)
 
 
+def zone_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The validated zone table and its row count (one small pass over the zone file)."""
+    return checked_zones(zone_lines(spark, data_dir))
+
+
 def zone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone records with their line numbers, for lookups that prefer the earliest line."""
     return zone_records(zone_lines(spark, data_dir)).select("line_no", "x", "y", "zone", "locationid", "borough")
@@ -71,8 +76,8 @@ def zone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trips enriched with zone coordinates, as the load job writes them, computed on read."""
-    t = trips(spark, data_dir)
-    return enrich_trips(t, zones(spark, data_dir), keep=keep)
+    z, n = zone_table(spark, data_dir)
+    return enrich_trips(trips(spark, data_dir), z, keep=keep, zone_rows=n)
 
 
 def query_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,10 @@ def read_trips(wh: Warehouse, name: str = "trips") -> DataFrame:
     return wh.read(name, TRIPS_SCHEMA).select(*TRIP_COLUMNS)
 
 
-def write_enriched(wh: Warehouse, trips: DataFrame, zones: DataFrame, name: str = "trips_enriched") -> DataFrame:
-    wh.replace(enrich_trips(trips, zones), name)
+def write_enriched(
+    wh: Warehouse, trips: DataFrame, zones: DataFrame, name: str = "trips_enriched", zone_rows: int | None = None
+) -> DataFrame:
+    wh.replace(enrich_trips(trips, zones, zone_rows=zone_rows), name)
     return wh.read(name).select(*ENRICHED_COLUMNS)
 
 
@@ -122,9 +124,10 @@ def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh: replace zones and trips, then write trips enriched with zone coordinates."""
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        zones = write_zones(wh, inputs.zones(spark, data_dir))
+        parsed, n_zones = inputs.zone_table(spark, data_dir)
+        zones = write_zones(wh, parsed)
         trips = write_trips(wh, inputs.trips(spark, data_dir))
-        return write_enriched(wh, trips, zones)
+        return write_enriched(wh, trips, zones, zone_rows=n_zones)
 
 
 def _multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -150,14 +153,15 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
     run = wh.path(f"compare-{int(epoch * 1e6)}")
     run_wh = Warehouse(spark, run)
     with tagged(spark, project, "other", epoch):
-        zones = write_zones(run_wh, inputs.zones(spark, data_dir))
+        parsed, n_zones = inputs.zone_table(spark, data_dir)
+        zones = write_zones(run_wh, parsed)
     with tagged(spark, project, "external_stage", epoch):
         ex_trips = write_trips(run_wh, inputs.trips(spark, data_dir), "ex_trips")
-        ex_enriched = write_enriched(run_wh, ex_trips, zones, "ex_trips_enriched")
+        ex_enriched = write_enriched(run_wh, ex_trips, zones, "ex_trips_enriched", n_zones)
     with tagged(spark, project, "internal_stage", epoch):
         area, _ = stage_source_files(spark, trip_table_paths(data_dir), run_wh.path("staging"))
         in_trips = write_trips(run_wh, unify_trips(read_trip_files(spark, area)), "in_trips")
-        in_enriched = write_enriched(run_wh, in_trips, zones, "in_trips_enriched")
+        in_enriched = write_enriched(run_wh, in_trips, zones, "in_trips_enriched", n_zones)
     with tagged(spark, project, "other", epoch):
         rows = [
             ("external_stage", ex_trips.count(), ex_enriched.count(), same_multiset(ex_trips, ex_trips)),

@@ -31,7 +31,8 @@ def heatmap_grid(
 
 
 def _enriched_timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_trips(inputs.timed_trips(spark, data_dir), inputs.zones(spark, data_dir), keep=("pickup_ts",))
+    z, n = inputs.zone_table(spark, data_dir)
+    return enrich_trips(inputs.timed_trips(spark, data_dir), z, keep=("pickup_ts",), zone_rows=n)
 
 
 def heatmap_by_hour(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cell: float = 0.01) -> DataFrame:

@@ -75,7 +75,8 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_trips_matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _enrich_matched(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
+    z, n = inputs.zone_table(spark, data_dir)
+    return _enrich_matched(inputs.trips(spark, data_dir), z, zone_rows=n)
 
 
 def merge_fleets(spark: SparkSession, data_dir: str) -> DataFrame:

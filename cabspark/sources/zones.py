@@ -64,17 +64,28 @@ def zone_records(lines: DataFrame) -> DataFrame:
     return parsed
 
 
-def parse_zones(lines: DataFrame, validate: bool = True) -> DataFrame:
-    """The zone table from its lines; raises :class:`ZoneFileError` on a bad record.
+def checked_zones(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The zone table and its row count; raises :class:`ZoneFileError` on a bad record.
 
-    Validation is one small action over the zone file (a dimension of a few
-    hundred lines) and runs before anything is written, so a bad file never
-    replaces a good table.
+    One small aggregation over the zone file (a dimension of a few hundred
+    lines) validates every record and counts the rows before anything is
+    written, so a bad file never replaces a good table, and the count proves
+    the table small enough to broadcast.
     """
     records = zone_records(lines)
-    if validate:
+    summary = records.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("problem").isNotNull()).alias("bad"),
+    ).first()
+    if summary["bad"]:
         bad = records.where(F.col("problem").isNotNull()).select("line_no", "problem").limit(5).collect()
-        if bad:
-            detail = ", ".join(f"line {r['line_no']}: {r['problem']}" for r in bad)
-            raise ZoneFileError(f"zone file rejected ({detail})")
-    return records.select(*ZONE_COLUMNS)
+        detail = ", ".join(f"line {r['line_no']}: {r['problem']}" for r in bad)
+        raise ZoneFileError(f"zone file rejected: {summary['bad']} bad records ({detail})")
+    return records.select(*ZONE_COLUMNS), int(summary["rows"])
+
+
+def parse_zones(lines: DataFrame, validate: bool = True) -> DataFrame:
+    """The zone table from its lines; raises :class:`ZoneFileError` on a bad record."""
+    if validate:
+        return checked_zones(lines)[0]
+    return zone_records(lines).select(*ZONE_COLUMNS)

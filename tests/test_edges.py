@@ -216,3 +216,30 @@ def test_reload_replaces_only_chosen_months(spark, scratch):
     out = loading.reload_trip_months(spark, folder, [dt.date(2020, 2, 1), dt.date(2020, 3, 1)], tables=("yellow_trips_c",))
     got = sorted((r.start_date, r.passenger_count) for r in out.collect())
     assert got == [(dt.date(2020, 1, 1), 1), (dt.date(2020, 3, 1), 5)]
+
+
+def test_sample_is_exact_size_and_a_sub_multiset(spark):
+    from collections import Counter
+
+    from cabspark.operators.geo import sample_rows
+
+    # Repeated rows must stay distinguishable copies: 300 rows, values repeat.
+    df = spark.createDataFrame([(i % 50,) for i in range(300)], "v long").repartition(7)
+    got = [r.v for r in sample_rows(df, 40, seed=3).collect()]
+    assert len(got) == 40
+    full = Counter(i % 50 for i in range(300))
+    assert all(c <= full[v] for v, c in Counter(got).items())
+    assert sorted(r.v for r in sample_rows(df, 1000).collect()) == sorted(i % 50 for i in range(300))
+
+
+def test_sample_is_uniform(spark):
+    from cabspark.operators.geo import sample_rows
+
+    df = spark.createDataFrame([(i,) for i in range(200)], "v long").repartition(5)
+    hits = [0] * 200
+    for seed in range(60):
+        for r in sample_rows(df, 50, seed=seed).collect():
+            hits[r.v] += 1
+    # Each row is drawn with probability 1/4: 15 expected hits in 60 draws.
+    assert 4 <= min(hits) and max(hits) <= 28
+    assert abs(sum(hits[:100]) - sum(hits[100:])) < 200
