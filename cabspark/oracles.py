@@ -346,3 +346,113 @@ ORACLES: dict[str, str] = {
     "payment_type_mix": _WITH_WIDE
     + "SELECT CAST(year(start_date) AS BIGINT) AS year, payment_type, count(*) AS trips FROM wide GROUP BY 1, 2",
 }
+
+# The file columns of each trip table, as stored (name, type), for the widened scan.
+_TABLE_COLUMNS = {
+    "yellow_trips_a": [
+        ("vendor_name", "string"), ("Trip_Pickup_DateTime", "string"), ("Trip_Dropoff_DateTime", "string"),
+        ("Passenger_Count", "bigint"), ("Trip_Distance", "double"), ("Start_Lon", "double"), ("Start_Lat", "double"),
+        ("Rate_Code", "double"), ("store_and_forward", "double"), ("End_Lon", "double"), ("End_Lat", "double"),
+        ("Payment_Type", "string"), ("Fare_Amt", "double"), ("surcharge", "double"), ("mta_tax", "double"),
+        ("Tip_Amt", "double"), ("Tolls_Amt", "double"), ("Total_Amt", "double"),
+    ],
+    "yellow_trips_b": [
+        ("vendor_id", "string"), ("pickup_datetime", "string"), ("dropoff_datetime", "string"),
+        ("passenger_count", "bigint"), ("trip_distance", "double"), ("pickup_longitude", "double"),
+        ("pickup_latitude", "double"), ("rate_code", "string"), ("store_and_fwd_flag", "string"),
+        ("dropoff_longitude", "double"), ("dropoff_latitude", "double"), ("payment_type", "string"),
+        ("fare_amount", "double"), ("surcharge", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+        ("tolls_amount", "double"), ("total_amount", "double"),
+    ],
+    "yellow_trips_c": [
+        ("VendorID", "bigint"), ("tpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),
+        ("passenger_count", "bigint"), ("trip_distance", "double"), ("RatecodeID", "bigint"),
+        ("store_and_fwd_flag", "string"), ("PULocationID", "bigint"), ("DOLocationID", "bigint"),
+        ("payment_type", "bigint"), ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+        ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+        ("total_amount", "double"), ("congestion_surcharge", "double"), ("airport_fee", "double"),
+    ],
+    "yellow_trips_d": [
+        ("VendorID", "int"), ("tpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),
+        ("passenger_count", "double"), ("trip_distance", "double"), ("RatecodeID", "double"),
+        ("store_and_fwd_flag", "string"), ("PULocationID", "int"), ("DOLocationID", "int"),
+        ("payment_type", "bigint"), ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+        ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+        ("total_amount", "double"), ("congestion_surcharge", "double"), ("Airport_fee", "double"),
+    ],
+}
+
+# Widened type of every lower-cased column across the four tables, in order of first appearance.
+WIDENED_TYPES = {
+    "vendor_name": "string", "trip_pickup_datetime": "string", "trip_dropoff_datetime": "string",
+    "passenger_count": "double", "trip_distance": "double", "start_lon": "double", "start_lat": "double",
+    "rate_code": "string", "store_and_forward": "double", "end_lon": "double", "end_lat": "double",
+    "payment_type": "string", "fare_amt": "double", "surcharge": "double", "mta_tax": "double",
+    "tip_amt": "double", "tolls_amt": "double", "total_amt": "double", "vendor_id": "string",
+    "pickup_datetime": "string", "dropoff_datetime": "string", "pickup_longitude": "double",
+    "pickup_latitude": "double", "store_and_fwd_flag": "string", "dropoff_longitude": "double",
+    "dropoff_latitude": "double", "fare_amount": "double", "tip_amount": "double", "tolls_amount": "double",
+    "total_amount": "double", "vendorid": "bigint", "tpep_pickup_datetime": "timestamp_ntz",
+    "tpep_dropoff_datetime": "timestamp_ntz", "ratecodeid": "double", "pulocationid": "bigint",
+    "dolocationid": "bigint", "extra": "double", "improvement_surcharge": "double",
+    "congestion_surcharge": "double", "airport_fee": "double",
+}
+_DUCK_TYPES = {"double": "DOUBLE", "bigint": "BIGINT", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
+
+
+def _widened(name: str, stored: str) -> str:
+    target = WIDENED_TYPES[name.lower()]
+    if target == stored:
+        return f"{name} AS {name.lower()}"
+    if target == "string":
+        text = _number_text(name) if stored == "double" else f"CAST({name} AS VARCHAR)"
+        return f"{text} AS {name.lower()}"
+    return f"CAST({name} AS {_DUCK_TYPES[target]}) AS {name.lower()}"
+
+
+def _scan_sql() -> str:
+    parts = [
+        "SELECT file_name, " + ", ".join(_widened(n, t) for n, t in cols) + f" FROM {table}"
+        for table, cols in _TABLE_COLUMNS.items()
+    ]
+    return "SELECT file_name, " + ", ".join(WIDENED_TYPES) + " FROM (" + " UNION ALL BY NAME ".join(parts) + ")"
+
+
+def _infer_sql() -> str:
+    per_file = [
+        f"SELECT file_name, '{n.lower()}' AS column_name, bool_or({n} IS NULL) AS has_null FROM {table} GROUP BY file_name"
+        for table, cols in _TABLE_COLUMNS.items()
+        for n, _ in cols
+    ]
+    types = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in WIDENED_TYPES.items())
+    return (
+        f"WITH f AS ({' UNION ALL '.join(per_file)}),\n"
+        f"total AS (SELECT count(DISTINCT file_name) AS n FROM {_ALL_FILES})\n"
+        f"SELECT column_name, CASE column_name {types} END AS type, "
+        "count(DISTINCT file_name) < (SELECT n FROM total) OR bool_or(has_null) AS nullable, "
+        "count(DISTINCT file_name) AS n_files FROM f GROUP BY column_name"
+    )
+
+
+ORACLES.update(
+    {
+        "scan_drifting_files": _scan_sql(),
+        "infer_schema": _infer_sql(),
+        "schema_template": f"WITH s AS ({_infer_sql()})\n"
+        "SELECT CAST(to_json(list({'column_name': column_name, 'type': type, 'nullable': nullable, 'n_files': n_files} "
+        "ORDER BY column_name)) AS VARCHAR) AS template FROM s",
+        # Incremental jobs end with exactly their batch counterparts' rows.
+        "ingest_new_trip_files": ORACLES["wide_trip_view"],
+        "stream_passengers_by_month": _WITH_TRIPS
+        + "SELECT start_date, CAST(sum(passenger_count) AS BIGINT) AS passengers FROM trips GROUP BY start_date",
+        "stream_heatmap_counts": ORACLES["heatmap_by_year"],
+        "ingest_query_log": ORACLES["parse_query_log"],
+        "stream_run_durations": _WITH_LOG + _durations("trip-compare-v2"),
+        "compare_load_methods": _WITH_ENRICHED
+        + "SELECT m AS method, (SELECT count(*) FROM trips) AS trip_rows, (SELECT count(*) FROM enriched) AS enriched_rows, "
+        "true AS matches_direct FROM (VALUES ('external_stage'), ('internal_stage')) v(m)",
+        # With the default n of 10,000 above the year's candidate count, a sample holds every candidate once.
+        "sample_year": _WITH_ENRICHED + f"SELECT {_ENRICHED_COLS} FROM enriched WHERE {_YEAR_2019}",
+        "sample_heatmap": ORACLES["heatmap_grid"],
+    }
+)
