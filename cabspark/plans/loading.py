@@ -27,14 +27,14 @@ from cabspark.operators.unify import (
 from cabspark.plans import inputs
 from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
 from cabspark.session import warehouse_root
-from cabspark.sources.files import copy_files, exists, fresh_directory, list_files
+from cabspark.sources.files import copy_files, exists, fresh_directory, join_path, list_files
 from cabspark.sources.trips import TRIP_TABLES, read_trip_files, trip_table_paths
 from cabspark.sources.zones import ZONE_SCHEMA
 
 TRIPS_SCHEMA = (
     "pickup_datetime date, dropoff_datetime date, passenger_count bigint, trip_distance double, "
     "start_lon double, start_lat double, end_lon double, end_lat double, pulocationid bigint, "
-    "dolocationid bigint, start_date date"
+    "dolocationid bigint, file_name string, start_date date"
 )
 LOAD_PROJECT = "trip-load-v2"
 COMPARE_PROJECT = "trip-compare-v2"
@@ -50,18 +50,28 @@ def write_zones(wh: Warehouse, zones: DataFrame, name: str = "zones") -> DataFra
     return wh.read(name, ZONE_SCHEMA)
 
 
-def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips") -> DataFrame:
+def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = False) -> DataFrame:
     """Replace the trips table, partitioned by file month.
 
-    Source files are month-clustered, so each task writes to few partitions
-    and no shuffle is needed to lay the table out.
+    Monthly source files are month-clustered, so each task writes to few
+    partitions and no shuffle is needed to lay the table out. When the input
+    mixes months in every file, ``cluster_months`` adds one rebalancing
+    shuffle by month (adaptive execution splits a month that holds a large
+    share of the rows) so each month gets a few right-sized files. The
+    source ``file_name`` is kept as a lineage column when present, so loads
+    can be audited and reloaded per file; readers see the 11 trip columns.
     """
-    wh.replace(trips.select(*TRIP_COLUMNS), name, partition_by=("start_date",))
+    cols = [*TRIP_COLUMNS, "file_name"] if "file_name" in trips.columns else list(TRIP_COLUMNS)
+    rows = trips.select(*cols)
+    if cluster_months:
+        rows = rows.hint("rebalance", "start_date")
+    wh.replace(rows, name, partition_by=("start_date",))
     return read_trips(wh, name)
 
 
-def read_trips(wh: Warehouse, name: str = "trips") -> DataFrame:
-    return wh.read(name, TRIPS_SCHEMA).select(*TRIP_COLUMNS)
+def read_trips(wh: Warehouse, name: str = "trips", with_file_name: bool = False) -> DataFrame:
+    cols = [*TRIP_COLUMNS, "file_name"] if with_file_name else list(TRIP_COLUMNS)
+    return wh.read(name, TRIPS_SCHEMA).select(*cols)
 
 
 def write_enriched(
@@ -82,7 +92,7 @@ def load_trips_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the trips table with every layout unified, read straight from the sources."""
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        return write_trips(wh, inputs.trips(spark, data_dir))
+        return write_trips(wh, inputs.trips(spark, data_dir, keep_file_name=True))
 
 
 def stage_source_files(spark: SparkSession, sources: list[str], staging_root: str) -> tuple[str, DataFrame]:
@@ -105,7 +115,7 @@ def load_trips_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
         area, _ = stage_source_files(spark, trip_table_paths(data_dir), wh.path("staging"))
-        return write_trips(wh, unify_trips(read_trip_files(spark, area)), "trips_staged")
+        return write_trips(wh, unify_trips(read_trip_files(spark, area), keep_file_name=True), "trips_staged")
 
 
 def stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +136,7 @@ def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
         parsed, n_zones = inputs.zone_table(spark, data_dir)
         zones = write_zones(wh, parsed)
-        trips = write_trips(wh, inputs.trips(spark, data_dir))
+        trips = write_trips(wh, inputs.trips(spark, data_dir, keep_file_name=True))
         return write_enriched(wh, trips, zones, zone_rows=n_zones)
 
 
@@ -156,15 +166,16 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
         parsed, n_zones = inputs.zone_table(spark, data_dir)
         zones = write_zones(run_wh, parsed)
     with tagged(spark, project, "external_stage", epoch):
-        ex_trips = write_trips(run_wh, inputs.trips(spark, data_dir), "ex_trips")
+        ex_trips = write_trips(run_wh, inputs.trips(spark, data_dir, keep_file_name=True), "ex_trips")
         ex_enriched = write_enriched(run_wh, ex_trips, zones, "ex_trips_enriched", n_zones)
     with tagged(spark, project, "internal_stage", epoch):
         area, _ = stage_source_files(spark, trip_table_paths(data_dir), run_wh.path("staging"))
-        in_trips = write_trips(run_wh, unify_trips(read_trip_files(spark, area)), "in_trips")
+        in_trips = write_trips(run_wh, unify_trips(read_trip_files(spark, area), keep_file_name=True), "in_trips")
         in_enriched = write_enriched(run_wh, in_trips, zones, "in_trips_enriched", n_zones)
     with tagged(spark, project, "other", epoch):
         rows = [
-            ("external_stage", ex_trips.count(), ex_enriched.count(), same_multiset(ex_trips, ex_trips)),
+            # The direct load is the reference the other method is compared with.
+            ("external_stage", ex_trips.count(), ex_enriched.count(), True),
             ("internal_stage", in_trips.count(), in_enriched.count(), same_multiset(in_trips, ex_trips)),
         ]
     return spark.createDataFrame(rows, "method string, trip_rows bigint, enriched_rows bigint, matches_direct boolean")
@@ -187,13 +198,13 @@ def reload_trip_months(
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
         if not exists(wh.path("trips")):
-            write_trips(wh, inputs.trips(spark, data_dir, tables))
-        fresh = inputs.trips(spark, data_dir, tables)
+            write_trips(wh, inputs.trips(spark, data_dir, tables, keep_file_name=True))
+        fresh = inputs.trips(spark, data_dir, tables, keep_file_name=True)
         if months is None:
             bounds = fresh.agg(F.min("start_date").alias("a"), F.max("start_date").alias("b")).first()
             months = [m for m in (bounds["a"], bounds["b"]) if m is not None]
         chosen = sorted(set(months))
-        rows = fresh.where(F.col("start_date").isin(chosen)).select(*TRIP_COLUMNS)
+        rows = fresh.where(F.col("start_date").isin(chosen)).select(*TRIP_COLUMNS, "file_name")
         # Months of the choice that still have source rows: at most len(chosen) values.
         present = {r[0] for r in rows.select("start_date").distinct().collect()}
         wh.replace_partitions(rows, "trips", ("start_date",))
@@ -202,17 +213,24 @@ def reload_trip_months(
 
 
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split unified trips into a clean table and a quarantine table; returns the quarantine."""
+    """Split unified trips into a clean table and a quarantine table; returns the quarantine.
+
+    Both tables come from one pass and one write: rows are partitioned by
+    outcome, so ``trips_checked/outcome=clean`` is the clean trips table
+    (partitioned by file month) and ``trips_checked/outcome=quarantine``
+    holds the failing rows with their reason. Every input row lands in
+    exactly one of them.
+    """
     wh = warehouse(spark, data_dir)
-    checked = quality.with_reason(inputs.trips(spark, data_dir))
-    # Both tables are written from one pass over the sources (cached between the two writes).
-    checked = checked.persist()
-    try:
-        wh.replace(checked.where(F.col("reason").isNull()).drop("reason"), "trips_clean", ("start_date",))
-        wh.replace(checked.where(F.col("reason").isNotNull()), "trips_quarantine")
-    finally:
-        checked.unpersist()
-    return wh.read("trips_quarantine").select(*TRIP_COLUMNS, "reason")
+    checked = quality.with_reason(inputs.trips(spark, data_dir)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    wh.replace(checked, "trips_checked", ("outcome", "start_date"))
+    schema = TRIPS_SCHEMA.replace("file_name string, ", "") + ", reason string"
+    quarantine = join_path(wh.path("trips_checked"), "outcome=quarantine")
+    if not exists(quarantine):
+        return spark.createDataFrame([], schema).select(*TRIP_COLUMNS, "reason")
+    return spark.read.schema(schema).parquet(quarantine).select(*TRIP_COLUMNS, "reason")
 
 
 def wide_trip_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,9 +265,9 @@ def trip_schema_template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source file: do its rows all reach the trips table?"""
+    """Per source file: did all its rows reach the trips table the direct load writes?"""
     wh = warehouse(spark, data_dir)
     layouts = inputs.layouts(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        wh.replace(unify_trips(layouts, keep_file_name=True), "trips_audited", ("start_date",))
-    return quality.load_audit(layouts, wh.read("trips_audited"))
+        write_trips(wh, unify_trips(layouts, keep_file_name=True))
+    return quality.load_audit(layouts, read_trips(wh, with_file_name=True))
