@@ -146,6 +146,17 @@ def exists(uri: str) -> bool:
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
 
 
+def child_folders(uri: str) -> list[str]:
+    """Names of the folders directly under ``uri`` (empty when it does not exist)."""
+    from pyarrow import fs
+
+    filesystem, inner = filesystem_of(uri)
+    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
+        return []
+    infos = filesystem.get_file_info(fs.FileSelector(inner, recursive=False))
+    return sorted(i.base_name for i in infos if i.type == fs.FileType.Directory)
+
+
 def join_path(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
@@ -153,6 +164,7 @@ def join_path(*parts: str) -> str:
 
 __all__ = [
     "base_name",
+    "child_folders",
     "filesystem_of",
     "copy_files",
     "exists",

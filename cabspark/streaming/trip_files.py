@@ -9,11 +9,14 @@ reader (one scan per footer schema) and writes its output under a folder
 named by the batch id with overwrite, so a batch Spark re-runs after a
 failure replaces its own output instead of adding to it.
 
-Running aggregates (passengers per month, heat-map cells) keep one partial
-aggregate per batch under the checkpoint folder; the published table is the
-merge of all partials, rewritten after each batch. Sums, counts, minima and
-maxima merge exactly, so the final table equals the batch job over the same
-files whatever the arrival order.
+Running aggregates (passengers per month, heat-map cells) keep their state
+in the checkpoint folder as one version per batch: version ``k`` is the
+merge of the latest earlier version with batch ``k``'s partial aggregate, so
+each batch reads state the size of the result, not of the history, and a
+re-run of batch ``k`` rebuilds version ``k`` from the same inputs. The
+published table is rewritten from the newest version. Sums, counts, minima
+and maxima merge exactly, so the final table equals the batch job over the
+same files whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from cabspark.operators.enrich import enrich_trips
 from cabspark.operators.geo import heatmap_by_year
 from cabspark.operators.unify import WIDE_COLUMNS, unify_trips, unify_trips_wide
-from cabspark.sources.files import join_path
+from cabspark.sources.files import child_folders, exists, join_path
 from cabspark.sources.trips import read_trip_files
 
 BATCH_COLUMN = "batch_id"
@@ -86,19 +89,36 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*WIDE_COLUMNS)
 
 
-def _partials(checkpoint: str) -> str:
-    return join_path(checkpoint, "partials")
+def _state(checkpoint: str) -> str:
+    return join_path(checkpoint, "state")
 
 
-def _merge_partials(
+def _latest_state_before(checkpoint: str, batch_id: int) -> str | None:
+    """The newest complete state version older than ``batch_id``, if any."""
+    done = []
+    for name in child_folders(_state(checkpoint)):
+        if name.startswith(f"{BATCH_COLUMN}=") and int(name.split("=", 1)[1]) < batch_id:
+            path = join_path(_state(checkpoint), name)
+            if exists(join_path(path, "_SUCCESS")):
+                done.append(path)
+    return done[-1] if done else None
+
+
+def _fold_into_state(
     spark: SparkSession,
     checkpoint: str,
     out: str,
+    partial: DataFrame,
+    batch_id: int,
     keys: Sequence[str],
     merge: Sequence,
 ) -> None:
-    merged = spark.read.parquet(_partials(checkpoint)).groupBy(*keys).agg(*merge)
-    merged.write.mode("overwrite").parquet(out)
+    """Write state version ``batch_id`` = previous state merged with ``partial``; publish it to ``out``."""
+    previous = _latest_state_before(checkpoint, batch_id)
+    combined = partial if previous is None else spark.read.parquet(previous).unionByName(partial)
+    version = join_path(_state(checkpoint), f"{BATCH_COLUMN}={batch_id:09d}")
+    combined.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(version)
+    spark.read.parquet(version).write.mode("overwrite").parquet(out)
 
 
 def stream_passengers_by_month(
@@ -117,10 +137,9 @@ def stream_passengers_by_month(
         if not paths:
             return
         trips = unify_trips(read_trip_files(spark, paths))
-        partial = trips.groupBy("start_date").agg(F.sum("passenger_count").alias("passengers"))
-        _write_batch(partial, _partials(checkpoint), batch_id)
-        _merge_partials(
-            spark, checkpoint, out, ["start_date"], [F.sum("passengers").cast("bigint").alias("passengers")]
+        partial = trips.groupBy("start_date").agg(F.sum("passenger_count").cast("bigint").alias("passengers"))
+        _fold_into_state(
+            spark, checkpoint, out, partial, batch_id, ["start_date"], [F.sum("passengers").cast("bigint").alias("passengers")]
         )
 
     return _run(arriving_files(spark, source, pattern, max_files), batch, checkpoint, continuous)
@@ -148,11 +167,12 @@ def stream_heatmap_counts(
         if not paths:
             return
         enriched = enrich_trips(unify_trips(read_trip_files(spark, paths)), zones)
-        _write_batch(heatmap_by_year(enriched, cell), _partials(checkpoint), batch_id)
-        _merge_partials(
+        _fold_into_state(
             spark,
             checkpoint,
             out,
+            heatmap_by_year(enriched, cell),
+            batch_id,
             ["year", "cell_x", "cell_y"],
             [F.sum("intensity").cast("bigint").alias("intensity")],
         )

@@ -188,3 +188,19 @@ def test_density_of_given_pickups_matches_direct_evaluation(spark, sf0001):
         lev[r.cell_x, r.cell_y] = r.level
     assert np.max(np.abs(dens - expected)) <= 1e-3 * expected.max()
     assert np.max(np.abs(lev - levels_of(expected))) <= 1
+
+
+def test_rerun_batch_rebuilds_its_state_version(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from cabspark.streaming.trip_files import _fold_into_state
+
+    ckpt, out = os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")
+    merge = [F.sum("n").alias("n")]
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    second = spark.createDataFrame([("a", 10)], "k string, n long")
+    _fold_into_state(spark, ckpt, out, first, 0, ["k"], merge)
+    _fold_into_state(spark, ckpt, out, second, 1, ["k"], merge)
+    # Spark re-runs batch 1 after a failure before its commit: same input, same result.
+    _fold_into_state(spark, ckpt, out, second, 1, ["k"], merge)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 11), ("b", 2)]
