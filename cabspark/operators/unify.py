@@ -306,3 +306,9 @@ def schema_template(columns: DataFrame) -> DataFrame:
     """
     entry = F.struct("column_name", "type", "nullable", "n_files")
     return columns.agg(F.to_json(F.sort_array(F.collect_list(entry))).alias("template"))
+
+
+def view_columns(df: DataFrame) -> DataFrame:
+    """``position, column_name, type`` of a relation, to report a view's layout."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, type string")

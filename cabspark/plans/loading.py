@@ -23,6 +23,7 @@ from cabspark.operators.unify import (
     schema_template,
     unify_trips,
     union_all,
+    view_columns,
 )
 from cabspark.plans import inputs
 from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
@@ -240,6 +241,11 @@ def wide_trip_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(*WIDE_COLUMNS)
 
 
+def wide_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide view's columns and types, in order (its DDL is ``wide.schema.toDDL()``)."""
+    return view_columns(inputs.wide_trips(spark, data_dir))
+
+
 def trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialise the 16-column extract of the wide view as a table."""
     cols = (

@@ -243,3 +243,24 @@ def test_sample_is_uniform(spark):
     # Each row is drawn with probability 1/4: 15 expected hits in 60 draws.
     assert 4 <= min(hits) and max(hits) <= 28
     assert abs(sum(hits[:100]) - sum(hits[100:])) < 200
+
+
+def test_plain_zone_csv_reads_like_the_line_table(spark, scratch):
+    import os
+
+    from cabspark.sources.zones import read_zone_csv_lines
+
+    path = os.path.join(scratch, "zones.csv")
+    # A small zone file made up for the test: quoted comma, doubled quotes, empty coordinates.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('X,Y,zone,LocationID,borough\n-73.9,40.7,"Pier ""Old"", East",1,B1\n,,Café Row,2,B2\n')
+    rows = sorted(parse_zones(read_zone_csv_lines(spark, path)).collect(), key=lambda r: r.locationid)
+    assert [tuple(r) for r in rows] == [(-73.9, 40.7, 'Pier "Old", East', 1, "B1"), (None, None, "Café Row", 2, "B2")]
+
+
+def test_wide_view_reports_its_columns(spark, sf0001):
+    from cabspark.plans import loading
+
+    cols = loading.wide_view_columns(spark, sf0001).orderBy("position").collect()
+    assert len(cols) == 27 and (cols[0].column_name, cols[0].type) == ("start_date", "date")
+    assert (cols[-1].column_name, cols[-1].type) == ("ratecodeid", "string")
