@@ -175,7 +175,7 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
         in_enriched = write_enriched(run_wh, in_trips, zones, "in_trips_enriched", n_zones)
     with tagged(spark, project, "other", epoch):
         rows = [
-            # The direct load is the reference the other method is compared with.
+            # The direct load is the baseline the other method is compared with.
             ("external_stage", ex_trips.count(), ex_enriched.count(), True),
             ("internal_stage", in_trips.count(), in_enriched.count(), same_multiset(in_trips, ex_trips)),
         ]
