@@ -60,9 +60,9 @@ def pickup_heatmap_by(enriched_timed: DataFrame, year: int, part: str, cell: flo
     with its time of day.
     """
     ts = F.col("pickup_ts")
-    rows = enriched_timed.where(
-        (ts >= F.lit(dt.datetime(year, 1, 1))) & (ts < F.lit(dt.datetime(year + 1, 1, 1)))
-    )
+    # Zone-less bounds, so the filter means the same whatever the session time zone.
+    start, end = (F.expr(f"TIMESTAMP_NTZ '{y:04d}-01-01 00:00:00'") for y in (year, year + 1))
+    rows = enriched_timed.where((ts >= start) & (ts < end))
     if part == "hour":
         key = F.hour(ts).cast("int").alias("hour")
     elif part == "weekday":

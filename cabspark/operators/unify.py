@@ -126,7 +126,10 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
         return c
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return number_text(c.cast("double"))
-    if isinstance(dtype, _TIMESTAMPS):
+    if isinstance(dtype, T.TimestampNTZType):
+        # The value's own text cut to the second; date_format would go through the session zone.
+        return F.substring(c.cast("string"), 1, 19)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 

@@ -145,3 +145,21 @@ def test_scan_of_given_tables_matches_declared_columns(spark, folder):
     assert types["store_and_forward"] == "double" and types["ratecodeid"] == "double"
     assert types["tpep_pickup_datetime"] == "timestamp_ntz" and types["vendorid"] == "bigint"
     assert len(scanned.columns) == 41
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    c = layout(
+        spark,
+        [("f_2021-03.parquet", dt.datetime(2021, 3, 14, 2, 35, 32))],
+        "file_name string, tpep_pickup_datetime timestamp_ntz",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    # 02:35 on this day does not exist in New York local time (clocks jump to 03:00).
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = unify_trips_wide([c]).select("tpep_pickup_datetime").first()
+        trip = unify_trips([c]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row[0] == "2021-03-14 02:35:32"
+    assert trip.pickup_datetime == dt.date(2021, 3, 14)
