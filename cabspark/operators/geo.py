@@ -54,7 +54,7 @@ def heatmap_grid(points: DataFrame, cell: float = 0.01, by: tuple[Column, ...] =
 
 
 def pickup_heatmap_by(enriched_timed: DataFrame, year: int, part: str, cell: float = 0.01) -> DataFrame:
-    """Pickup heat map of ``year`` split by ``hour`` (0-23) or ``weekday`` (1 Monday - 7 Sunday).
+    """Pickup heat map of ``year`` split by ``hour`` (0-23), ``weekday`` (1 Monday - 7 Sunday) or ``month`` (1-12).
 
     ``enriched_timed`` holds enriched rows with ``pickup_ts``, the pickup time
     with its time of day.
@@ -67,8 +67,10 @@ def pickup_heatmap_by(enriched_timed: DataFrame, year: int, part: str, cell: flo
         key = F.hour(ts).cast("int").alias("hour")
     elif part == "weekday":
         key = ((F.dayofweek(ts) + 5) % 7 + 1).cast("int").alias("weekday")
+    elif part == "month":
+        key = F.month(ts).cast("int").alias("month")
     else:
-        raise ValueError("part must be 'hour' or 'weekday'")
+        raise ValueError("part must be 'hour', 'weekday' or 'month'")
     points = rows.select(key, F.col("start_lon").alias("longitude"), F.col("start_lat").alias("latitude"))
     return heatmap_grid(points, cell, by=(F.col(part),))
 

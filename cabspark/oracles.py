@@ -454,5 +454,9 @@ ORACLES.update(
         # With the default n of 10,000 above the year's candidate count, a sample holds every candidate once.
         "sample_year": _WITH_ENRICHED + f"SELECT {_ENRICHED_COLS} FROM enriched WHERE {_YEAR_2019}",
         "sample_heatmap": ORACLES["heatmap_grid"],
+        "heatmap_by_month": _WITH_ENRICHED
+        + "SELECT CAST(month(pickup_ts) AS INTEGER) AS month, CAST(floor(start_lon / 0.01) AS BIGINT) AS cell_x, "
+        "CAST(floor(start_lat / 0.01) AS BIGINT) AS cell_y, count(*) AS intensity FROM enriched "
+        "WHERE year(pickup_ts) = 2019 AND start_lon IS NOT NULL AND start_lat IS NOT NULL GROUP BY 1, 2, 3",
     }
 )

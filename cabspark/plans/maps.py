@@ -43,6 +43,11 @@ def heatmap_by_weekday(spark: SparkSession, data_dir: str, year: int = DEFAULT_Y
     return geo.pickup_heatmap_by(_enriched_timed(spark, data_dir), year, "weekday", cell)
 
 
+def heatmap_by_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, cell: float = 0.01) -> DataFrame:
+    """Pickup heat map of one year split by calendar month of pickup, for month-by-month comparison."""
+    return geo.pickup_heatmap_by(_enriched_timed(spark, data_dir), year, "month", cell)
+
+
 def heatmap_by_year(spark: SparkSession, data_dir: str, cell: float = 0.01) -> DataFrame:
     return geo.heatmap_by_year(inputs.enriched(spark, data_dir), cell)
 

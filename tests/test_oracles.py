@@ -38,6 +38,7 @@ JOBS = {
     "heatmap_by_year": maps.heatmap_by_year,
     "heatmap_by_hour": maps.heatmap_by_hour,
     "heatmap_by_weekday": maps.heatmap_by_weekday,
+    "heatmap_by_month": maps.heatmap_by_month,
     "parse_query_log": run_reports.parse_query_log,
     "tagged_statements": run_reports.tagged_statements,
     "tagged_statement_epochs": run_reports.tagged_statement_epochs,
