@@ -71,7 +71,11 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+# Bumped whenever a stored table's layout changes, so no job reuses a table of another layout.
+WAREHOUSE_LAYOUT = "v1"
+
+
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the tables derived from one input folder (stable, so reruns replace them)."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/cabspark-warehouse/{digest}"
+    return f"{work_root(spark)}/cabspark-warehouse/{WAREHOUSE_LAYOUT}/{digest}"
