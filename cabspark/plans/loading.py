@@ -51,16 +51,17 @@ def write_zones(wh: Warehouse, zones: DataFrame, name: str = "zones") -> DataFra
     return wh.read(name, ZONE_SCHEMA)
 
 
-def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = False) -> DataFrame:
+def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = True) -> DataFrame:
     """Replace the trips table, partitioned by file month.
 
-    Monthly source files are month-clustered, so each task writes to few
-    partitions and no shuffle is needed to lay the table out. When the input
-    mixes months in every file, ``cluster_months`` adds one rebalancing
-    shuffle by month (adaptive execution splits a month that holds a large
-    share of the rows) so each month gets a few right-sized files. The
-    source ``file_name`` is kept as a lineage column when present, so loads
-    can be audited and reloaded per file; readers see the 11 trip columns.
+    By default the rows pass through one rebalancing shuffle by month
+    (adaptive execution sizes the output files and splits a month that holds
+    a large share of the rows), so each month gets a few right-sized files
+    even when every source file mixes months; without it each task would
+    write a small file into every month it touches. Sources already laid out
+    one month per file can skip the shuffle with ``cluster_months=False``.
+    The source ``file_name`` is kept as a lineage column when present, so
+    loads can be audited and reloaded per file; readers see the 11 trip columns.
     """
     cols = [*TRIP_COLUMNS, "file_name"] if "file_name" in trips.columns else list(TRIP_COLUMNS)
     rows = trips.select(*cols)
@@ -226,7 +227,7 @@ def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = quality.with_reason(inputs.trips(spark, data_dir)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    wh.replace(checked, "trips_checked", ("outcome", "start_date"))
+    wh.replace(checked.hint("rebalance", "outcome", "start_date"), "trips_checked", ("outcome", "start_date"))
     schema = TRIPS_SCHEMA.replace("file_name string, ", "") + ", reason string"
     quarantine = join_path(wh.path("trips_checked"), "outcome=quarantine")
     if not exists(quarantine):
