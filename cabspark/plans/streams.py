@@ -47,13 +47,13 @@ def stream_passengers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heatmap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, data_dir, "heatmap")
     out = join_path(run, "heatmap_counts")
-    zones = inputs.zones(spark, data_dir)
-    trip_files.stream_heatmap_counts(spark, data_dir, zones, out, join_path(run, "checkpoint"), pattern=_trip_pattern())
+    zones, n_zones = inputs.zone_table(spark, data_dir)
+    trip_files.stream_heatmap_counts(
+        spark, data_dir, zones, out, join_path(run, "checkpoint"), pattern=_trip_pattern(), zone_rows=n_zones
+    )
     return trip_files.read_table(spark, out, ("year", "cell_x", "cell_y", "intensity"))
 
 
-
-
 def ingest_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, data_dir, "ingest-log")
     table = join_path(run, "query_log")

@@ -155,18 +155,20 @@ def stream_heatmap_counts(
     pattern: str = "*.parquet",
     max_files: int | None = 64,
     continuous: bool = False,
+    zone_rows: int | None = None,
 ):
     """Keep per-year pickup cell counts current in ``out`` as trip files arrive.
 
     Rows count for their own pickup year however late their file arrives.
-    ``zones`` is the zone table the rows are enriched against.
+    ``zones`` is the zone table the rows are enriched against; ``zone_rows``,
+    its known row count, spares a size check in every micro-batch.
     """
 
     def batch(batch_df: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch_df)
         if not paths:
             return
-        enriched = enrich_trips(unify_trips(read_trip_files(spark, paths)), zones)
+        enriched = enrich_trips(unify_trips(read_trip_files(spark, paths)), zones, zone_rows=zone_rows)
         _fold_into_state(
             spark,
             checkpoint,
