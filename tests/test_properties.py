@@ -91,3 +91,45 @@ def test_zone_pairs_sum_to_trips_with_both_ids(spark, sf001):
     trips = inputs.trips(spark, sf001, ("yellow_trips_c", "yellow_trips_d"))
     both = trips.where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL").count()
     assert reports.zone_pair_counts(trips).agg({"trips": "sum"}).first()[0] == both
+
+
+def test_preview_is_a_sub_multiset_of_the_enriched_rows(spark, sf0001):
+    from collections import Counter
+
+    full = Counter(tuple(r) for r in inputs.enriched(spark, sf0001).collect())
+    for n in (100, 10_000):
+        got = Counter(tuple(r) for r in maps.preview_trips(spark, sf0001, n=n).collect())
+        assert sum(got.values()) == min(n, sum(full.values()))
+        assert all(c <= full[row] for row, c in got.items())
+
+
+def test_fleets_merge_with_their_own_column_names(spark):
+    from cabspark.operators.fleets import merge_fleets, passengers_by_fleet_month
+
+    yellow = spark.createDataFrame(
+        [("yellow_tripdata_2020-01.parquet", dt.datetime(2020, 1, 2, 3, 0), 2, 1.5)],
+        "file_name string, tpep_pickup_datetime timestamp_ntz, passenger_count bigint, trip_distance double",
+    )
+    # Column names of other fleets, made up rows.
+    green = spark.createDataFrame(
+        [("green_tripdata_2020-01.parquet", dt.datetime(2020, 1, 5, 6, 0), 1.0, 3.0)],
+        "file_name string, lpep_pickup_datetime timestamp_ntz, passenger_count double, trip_distance double",
+    )
+    hv = spark.createDataFrame(
+        [("fhvhv_tripdata_2020-01.parquet", dt.datetime(2020, 1, 7, 8, 0), 4.2, 10, 20)],
+        "file_name string, pickup_datetime timestamp_ntz, trip_miles double, PULocationID int, DOLocationID int",
+    )
+    merged = merge_fleets({"yellow": [yellow], "green": [green], "fhvhv": [hv]})
+    rows = {r.fleet: r for r in merged.collect()}
+    assert rows["green"].pickup_datetime == dt.date(2020, 1, 5) and rows["green"].trip_distance == 3.0
+    assert rows["fhvhv"].trip_distance == 4.2 and rows["fhvhv"].pulocationid == 10
+    assert rows["fhvhv"].passenger_count is None
+    per_fleet = {r.fleet: (r.trips, r.passengers) for r in passengers_by_fleet_month(merged).collect()}
+    assert per_fleet == {"yellow": (1, 2), "green": (1, 1), "fhvhv": (1, None)}
+
+
+def test_yellow_fleet_totals_equal_the_monthly_report(spark, sf001):
+    by_fleet = trip_reports.passengers_by_fleet_month(spark, sf001).collect()
+    assert {r.fleet for r in by_fleet} == {"yellow"}
+    monthly = {r.start_date: r.passengers for r in trip_reports.passengers_by_month(spark, sf001).collect()}
+    assert {r.start_date: r.passengers for r in by_fleet} == monthly
