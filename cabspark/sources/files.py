@@ -115,9 +115,14 @@ def copy_files(spark: SparkSession, listing: DataFrame, dest: str) -> DataFrame:
     """Copy each listed file byte for byte under its own name into ``dest``.
 
     Each copy goes to a temporary name first and is renamed when complete, so
-    a file appears whole or not at all. Returns one status row per file; call
+    a file appears whole or not at all. Files from different folders that
+    share a name are refused rather than copied over each other. Returns one status row per file; call
     an action once on it (it is the copy).
     """
+    names = listing.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
+    clashes = names.groupBy("name").count().where(F.col("count") > 1).limit(5).collect()
+    if clashes:
+        raise ValueError(f"files share a name and would overwrite each other: {[r['name'] for r in clashes]}")
     dest_fs, dest_root = filesystem_of(dest)
     dest_fs.create_dir(dest_root, recursive=True)
     n = max(1, spark.sparkContext.defaultParallelism)
