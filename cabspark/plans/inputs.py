@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.operators.enrich import enrich_trips
-from cabspark.operators.unify import pickup_time, project_layout, TRIP_RULES, union_all, unify_trips, unify_trips_wide
+from cabspark.operators.unify import TRIP_RULES, pickup_time, project_layout, unify_trips, unify_trips_wide, union_all
 from cabspark.sources.files import join_path
 from cabspark.sources.logs import read_query_log
 from cabspark.sources.storage import read_bucket_listing, read_fleet_ranges
