@@ -107,5 +107,6 @@ __all__ = [
     "wide_trips",
     "zone_lines",
     "zone_rows",
+    "zone_table",
     "zones",
 ]
