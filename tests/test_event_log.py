@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from cabspark.operators.runlog import run_durations
 from cabspark.plans.tables import tagged
-from cabspark.sources.logs import query_log_from_event_log
+from cabspark.plans.run_reports import event_log_query_log
+from cabspark.sources.logs import QUERY_LOG_COLUMNS, query_log_from_event_log
 
 
 def test_tagged_jobs_become_statements(spark, event_log_dir, scratch):
@@ -20,3 +21,19 @@ def test_tagged_jobs_become_statements(spark, event_log_dir, scratch):
     durations = {r.query_type: r for r in run_durations(log, "event-test").collect()}
     assert set(durations) == {"external_stage", "internal_stage"}
     assert durations["external_stage"].n_queries >= 1
+
+
+def test_service_and_engine_statements_share_one_log(spark, event_log_dir, odd):
+    with tagged(spark, "event-merge-test", "external_stage", 1704067200.5):
+        spark.range(100).write.mode("overwrite").format("noop").save()
+    log = event_log_query_log(spark, odd)
+    assert log.columns == ["source", *QUERY_LOG_COLUMNS]
+    service = log.where(F.col("source") == "service")
+    history = spark.read.parquet(f"{odd}/query_history.parquet")
+    assert service.count() == history.select("query_id").distinct().count()
+    assert service.select("query_id").distinct().count() == service.count()
+    engine = log.where(F.col("source") == "engine")
+    assert engine.where(F.col("query_tag").contains('"project": "event-merge-test"')).count() >= 1
+    timed = {r.query_type for r in run_durations(log, "event-merge-test").collect()}
+    assert timed == {"external_stage"}
+
