@@ -162,6 +162,12 @@ def child_folders(uri: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == fs.FileType.Directory)
 
 
+def remove_folder(uri: str) -> None:
+    """Delete a folder and its contents; callers pass only folders they made in the same run."""
+    filesystem, inner = filesystem_of(uri)
+    filesystem.delete_dir(inner)
+
+
 def join_path(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
@@ -175,6 +181,7 @@ __all__ = [
     "exists",
     "fresh_directory",
     "join_path",
+    "remove_folder",
     "list_files",
     "local_path",
     "parquet_footers",

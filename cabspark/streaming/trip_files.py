@@ -14,7 +14,10 @@ in the checkpoint folder as one version per batch: version ``k`` is the
 merge of the latest earlier version with batch ``k``'s partial aggregate, so
 each batch reads state the size of the result, not of the history, and a
 re-run of batch ``k`` rebuilds version ``k`` from the same inputs. The
-published table is rewritten from the newest version. Sums, counts, minima
+published table is rewritten from the newest version. Once batch ``k`` has
+written its version, no re-run can need versions older than the one it
+merged, so a run deletes those of them it wrote itself: each run leaves at
+most two versions behind. Sums, counts, minima
 and maxima merge exactly, so the final table equals the batch job over the
 same files whatever the arrival order.
 """
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from cabspark.operators.enrich import enrich_trips
 from cabspark.operators.geo import heatmap_by_year
 from cabspark.operators.unify import WIDE_COLUMNS, unify_trips, unify_trips_wide
-from cabspark.sources.files import child_folders, exists, join_path
+from cabspark.sources.files import child_folders, exists, join_path, remove_folder
 from cabspark.sources.trips import read_trip_files
 
 BATCH_COLUMN = "batch_id"
@@ -112,13 +115,23 @@ def _fold_into_state(
     batch_id: int,
     keys: Sequence[str],
     merge: Sequence,
+    written: dict[int, str],
 ) -> None:
-    """Write state version ``batch_id`` = previous state merged with ``partial``; publish it to ``out``."""
+    """Write state version ``batch_id`` = previous state merged with ``partial``; publish it to ``out``.
+
+    ``written`` maps the batch ids of the versions this run wrote to their
+    folders; versions in it older than the one merged here are deleted.
+    """
     previous = _latest_state_before(checkpoint, batch_id)
     combined = partial if previous is None else spark.read.parquet(previous).unionByName(partial)
     version = join_path(_state(checkpoint), f"{BATCH_COLUMN}={batch_id:09d}")
     combined.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(version)
     spark.read.parquet(version).write.mode("overwrite").parquet(out)
+    written[batch_id] = version
+    if previous is not None:
+        merged_id = int(previous.rsplit("=", 1)[1])
+        for old_id in [b for b in written if b < merged_id]:
+            remove_folder(written.pop(old_id))
 
 
 def stream_passengers_by_month(
@@ -131,6 +144,7 @@ def stream_passengers_by_month(
     continuous: bool = False,
 ):
     """Keep passengers per file month current in ``out`` as trip files arrive."""
+    written: dict[int, str] = {}
 
     def batch(batch_df: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch_df)
@@ -139,7 +153,14 @@ def stream_passengers_by_month(
         trips = unify_trips(read_trip_files(spark, paths))
         partial = trips.groupBy("start_date").agg(F.sum("passenger_count").cast("bigint").alias("passengers"))
         _fold_into_state(
-            spark, checkpoint, out, partial, batch_id, ["start_date"], [F.sum("passengers").cast("bigint").alias("passengers")]
+            spark,
+            checkpoint,
+            out,
+            partial,
+            batch_id,
+            ["start_date"],
+            [F.sum("passengers").cast("bigint").alias("passengers")],
+            written,
         )
 
     return _run(arriving_files(spark, source, pattern, max_files), batch, checkpoint, continuous)
@@ -163,6 +184,7 @@ def stream_heatmap_counts(
     ``zones`` is the zone table the rows are enriched against; ``zone_rows``,
     its known row count, spares a size check in every micro-batch.
     """
+    written: dict[int, str] = {}
 
     def batch(batch_df: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch_df)
@@ -177,6 +199,7 @@ def stream_heatmap_counts(
             batch_id,
             ["year", "cell_x", "cell_y"],
             [F.sum("intensity").cast("bigint").alias("intensity")],
+            written,
         )
 
     return _run(arriving_files(spark, source, pattern, max_files), batch, checkpoint, continuous)
