@@ -31,33 +31,46 @@ _EVENT_SCHEMA = (
 _LINE_SCHEMA = "app string, line string"
 
 
-def _event_lines(batches):
-    """Decompress event-log files (plain or zstd, Spark's default codec) into lines."""
-    import pandas as pd
-
-    for pdf in batches:
-        apps, lines = [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            data = bytes(content)
-            if name.endswith(".zstd") or name.endswith(".zst"):
-                import zstandard
-
-                data = zstandard.ZstdDecompressor().stream_reader(data).read()
-            elif "." in name.split("_")[-1] and not name.endswith(".inprogress"):
-                raise ValueError(f"unsupported event-log codec: {name}")
-            app = name.split("_", 2)[-1].split(".")[0] if name.startswith("events_") else name.split(".")[0]
-            for line in data.decode("utf-8").splitlines():
-                apps.append(app)
-                lines.append(line)
-        yield pd.DataFrame({"app": apps, "line": lines})
-
-
-def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+def _event_lines(marker: str | None):
+    """Decompress event-log files (plain or zstd, Spark's default codec) into lines.
+
+    Files are decompressed as streams, line by line; with ``marker`` only the
+    lines containing it are kept, so the bulk of a log (task and stage events)
+    never leaves the Python task.
+    """
+
+    def lines_of(batches):
+        import io
+
+        import pandas as pd
+
+        for pdf in batches:
+            apps, lines = [], []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                name = path.rsplit("/", 1)[-1]
+                raw = io.BytesIO(bytes(content))
+                if name.endswith(".zstd") or name.endswith(".zst"):
+                    import zstandard
+
+                    raw = zstandard.ZstdDecompressor().stream_reader(raw)
+                elif "." in name.split("_")[-1] and not name.endswith(".inprogress"):
+                    raise ValueError(f"unsupported event-log codec: {name}")
+                app = name.split("_", 2)[-1].split(".")[0] if name.startswith("events_") else name.split(".")[0]
+                for line in io.TextIOWrapper(raw, encoding="utf-8"):
+                    if marker is None or marker in line:
+                        apps.append(app)
+                        lines.append(line.rstrip("\n"))
+            yield pd.DataFrame({"app": apps, "line": lines}, columns=["app", "line"])
+
+    return lines_of
+
+
+def read_event_log(spark: SparkSession, path: str, marker: str | None = None) -> DataFrame:
     """Events of every application logged under ``path``: ``app`` plus the SQL execution fields.
 
     Handles single-file and rolling logs, plain or zstd-compressed; files are
-    decompressed on executors, one task per file (a rolling log caps file size).
+    decompressed on executors, one task per file (a rolling log caps file
+    size). ``marker`` keeps only lines containing it before any JSON parsing.
     """
     files = (
         spark.read.format("binaryFile")
@@ -66,7 +79,7 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
         .where(~F.regexp_extract("path", r"([^/]+)$", 1).rlike(r"^(appstatus_|\.)"))
         .select("path", "content")
     )
-    lines = files.mapInPandas(_event_lines, _LINE_SCHEMA)
+    lines = files.mapInPandas(_event_lines(marker), _LINE_SCHEMA)
     return lines.select("app", F.from_json("line", _EVENT_SCHEMA).alias("e")).select("app", "e.*")
 
 
@@ -80,7 +93,7 @@ def query_log_from_event_log(spark: SparkSession, path: str, application: str |
     Event logs know no compute pool or load, so those columns are NULL.
     The log must be written with ``spark.eventLog.enabled`` from session start.
     """
-    events = read_event_log(spark, path).where(
+    events = read_event_log(spark, path, marker="SparkListenerSQLExecution").where(
         F.col("Event").endswith("SparkListenerSQLExecutionStart") | F.col("Event").endswith("SparkListenerSQLExecutionEnd")
     )
     if application is not None:

@@ -37,3 +37,39 @@ def test_service_and_engine_statements_share_one_log(spark, event_log_dir, odd):
     timed = {r.query_type for r in run_durations(log, "event-merge-test").collect()}
     assert timed == {"external_stage"}
 
+
+
+def test_plain_and_zstd_logs_rebuild_the_same_statements(spark, scratch):
+    import json
+    import os
+
+    import zstandard
+
+    # Made-up event lines in Spark's event-log format, for this test only.
+    events = [
+        {"Event": "SparkListenerApplicationStart", "App Name": "x"},
+        {"Event": "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart", "executionId": 0,
+         "rootExecutionId": 0, "description": '{"project": "p", "type": "loading", "dag_timestamp": 1.5}',
+         "details": "save", "physicalPlanDescription": "plan", "time": 1000},
+        {"Event": "SparkListenerTaskEnd", "Stage ID": 1},
+        {"Event": "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart", "executionId": 1,
+         "rootExecutionId": 0, "description": "nested", "time": 1100},
+        {"Event": "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd", "executionId": 0, "time": 4000},
+        {"Event": "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart", "executionId": 2,
+         "rootExecutionId": 2, "description": "failing", "time": 5000},
+        {"Event": "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd", "executionId": 2, "time": 5500,
+         "errorMessage": "boom"},
+    ]
+    text = "\n".join(json.dumps(e) for e in events) + "\n"
+    plain, packed = os.path.join(scratch, "plain"), os.path.join(scratch, "packed")
+    os.makedirs(plain)
+    os.makedirs(os.path.join(packed, "eventlog_v2_app-1"))
+    with open(os.path.join(plain, "app-1"), "w") as f:
+        f.write(text)
+    with open(os.path.join(packed, "eventlog_v2_app-1", "events_1_app-1.zstd"), "wb") as f:
+        f.write(zstandard.ZstdCompressor().compress(text.encode()))
+    results = []
+    for folder in (plain, packed):
+        rows = query_log_from_event_log(spark, folder).orderBy("query_id").collect()
+        results.append([(r.query_id, r.execution_status, r.total_elapsed_time, r.query_text) for r in rows])
+    assert results[0] == results[1] == [("app-1-0", "SUCCESS", 3000, "save"), ("app-1-2", "FAIL", 500, None)]
