@@ -73,3 +73,10 @@ def test_plain_and_zstd_logs_rebuild_the_same_statements(spark, scratch):
         rows = query_log_from_event_log(spark, folder).orderBy("query_id").collect()
         results.append([(r.query_id, r.execution_status, r.total_elapsed_time, r.query_text) for r in rows])
     assert results[0] == results[1] == [("app-1-0", "SUCCESS", 3000, "save"), ("app-1-2", "FAIL", 500, None)]
+
+
+def test_an_empty_event_log_folder_leaves_the_service_log(spark, odd, scratch):
+    log = event_log_query_log(spark, odd, event_log_dir=scratch)
+    history = spark.read.parquet(f"{odd}/query_history.parquet")
+    assert log.count() == history.select("query_id").distinct().count()
+    assert {r.source for r in log.select("source").distinct().collect()} == {"service"}
