@@ -3,12 +3,14 @@
 A line is the set of its lower-cased words. Words are put in order of rarity; two sets
 with a Jaccard similarity of at least ``least`` then share a word among the first few of
 each (prefix filter), at places that leave enough words after them (positional filter),
-and have sizes close to each other (length filter). Pairs that pass are verified on all
-their words. A line goes if an earlier one is similar; order is document id, then line.
+and have sizes close to each other (length filter). A 64-bit summary of each set drops
+most pairs that share little else. Pairs that pass are verified on all their words. A line
+goes if an earlier one is similar; order is document id, then line.
 
-Rarity is counted for all words in COUNTERS shared counters. Any fixed order gives the
-same pairs, so shared counters cost no exactness. Lines with equal sets are one entry,
-however often they repeat, so copies add no pairs.
+Rarity is counted for all words in COUNTERS shared counters; of words as rare as each
+other, longer ones come first. Any fixed order gives the same pairs, so shared counters
+cost no exactness. Lines with equal sets are one entry, however often they repeat, so
+copies add no pairs.
 
 Rows: null texts have no lines; lines without words stay and match nothing. Null ids sort
 first. Rows that share an id and text are told apart by nothing: their lines stay or go
@@ -18,6 +20,7 @@ together.
 from __future__ import annotations
 
 import math
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +28,22 @@ from pyspark.sql import functions as F
 from cabspark.llm.tables import saved
 
 COUNTERS = 1 << 16
+HASH_BITS = 50
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` and the hashed set of words of every line."""
+    """``doc_id``, ``line_no`` and the set of words of every line, as numbers.
+
+    A number holds a word's hash and, above it, how short the word is.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.split(F.trim(F.lower("line")), r"\s+")
-    hashed = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
-    return lines.select("doc_id", "line_no", F.when(F.trim("line") == "", F.array().cast("array<long>")).otherwise(hashed).alias("words"))
+
+    def number(w: Column) -> Column:
+        short = F.lit(63) - F.least(F.octet_length(w), F.lit(63))
+        return F.shiftleft(short.cast("long"), HASH_BITS).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
+
+    words = F.array_distinct(F.transform(F.split(F.trim(F.lower("line")), r"\s+"), number))
+    return lines.select("doc_id", "line_no", F.when(F.trim("line") == "", F.array().cast("array<long>")).otherwise(words).alias("words"))
 
 
 def counter_of(word: Column) -> Column:
@@ -42,32 +53,44 @@ def counter_of(word: Column) -> Column:
 def rarity(lines: DataFrame) -> bytes:
     """A class from 1 (rare) to 120 for each counter, by the logarithm of its count."""
     counts = lines.select(F.explode("words").alias("w")).groupBy(counter_of(F.col("w")).alias("c")).count()
-    classes = bytearray([1] * COUNTERS)
-    for c, n in counts.toLocalIterator():
-        classes[c] = min(120, 1 + int(4 * math.log2(n)))
-    return bytes(classes)
+    counts = dict(counts.toLocalIterator())
+    usual = max(1, median(counts.get(c, 0) for c in range(COUNTERS)))  # rare words that share a counter
+    return bytes(min(120, 1 + int(8 * math.log2(max(1, counts.get(c, 0) / usual)))) for c in range(COUNTERS))
 
 
 def by_rarity(words: Column, classes: bytes) -> Column:
-    """The set in order of rarity; a word's number starts with its class."""
+    """The set in order of rarity; a word's number now starts with its class."""
 
-    def number(w: Column) -> Column:
+    def ranked(w: Column) -> Column:
         rank = F.ascii(F.substring(F.lit(classes), counter_of(w) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rank.cast("long"), 56).bitwiseOR(w.bitwiseAND(F.lit((1 << 56) - 1)))
+        return F.shiftleft(rank.cast("long"), HASH_BITS + 6).bitwiseOR(w)
 
-    return F.array_sort(F.transform(words, number))
+    return F.array_sort(F.transform(words, ranked))
+
+
+def summary(words: Column) -> Column:
+    """64 bits, each set if a word falls on it."""
+    one = F.lit(1).cast("long")
+    bit = lambda w: F.call_function("shiftleft", one, F.shiftright(w, 16).bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(bit(w)))
 
 
 def similar_sets(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs of entries that pass the prefix, positional and length filters, earlier one first."""
-    words = sets.select("set_id", "n", "first", F.posexplode("prefix").alias("at", "word"))
+    """Pairs of entries that pass the prefix, positional and length filters, each once."""
+    words = sets.select("set_id", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     a, b = words.alias("a"), words.alias("b")
     needed = F.ceil(F.lit(least / (1 + least)) * (F.col("a.n") + F.col("b.n")) - 1e-9)
     after = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     close = (F.col("a.n") >= F.col("b.n") * least - 1e-9) & (F.col("b.n") >= F.col("a.n") * least - 1e-9)
+
+    def missing(x: str, y: str) -> Column:  # words of x that y can't have, at least
+        return F.bit_count(F.col(f"{x}.bits").bitwiseAND(F.bitwise_not(F.col(f"{y}.bits"))))
+
+    alike = (missing("a", "b") <= F.col("a.n") - needed) & (missing("b", "a") <= F.col("b.n") - needed)
     # A pair may share several words: ``after`` holds at the first of them, so none is lost.
-    met = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") < F.col("b.first")) & close & (after >= needed))
-    return met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    met = (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") < F.col("b.set_id"))
+    found = a.join(b, met & close & (after >= needed) & alike)
+    return found.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
 def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -82,11 +105,12 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
         "line_no",
         n.alias("n"),
         F.when(n > 0, F.xxhash64("words")).alias("set_id"),
+        summary(F.col("words")).alias("bits"),
         F.slice("words", F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int")).alias("prefix"),
     )
     rows = saved(rows, "lines")
     place = F.struct("doc_id", "line_no")
-    sets = rows.where("n > 0").groupBy("set_id").agg(F.min(F.struct(place.alias("first"), "n", "prefix")).alias("s"))
+    sets = rows.where("n > 0").groupBy("set_id").agg(F.min(F.struct(place.alias("first"), "n", "bits", "prefix")).alias("s"))
     sets = saved(sets.select("set_id", "s.*"), "line-sets")
 
     pairs = saved(similar_sets(sets, least), "similar-lines")
@@ -100,10 +124,13 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     a, b = (full.select(F.col("set_id").alias(s), F.col("words").alias(f"{s}_words")) for s in "ab")
     shared = F.size(F.array_intersect("a_words", "b_words"))
     jaccard = shared / (F.size("a_words") + F.size("b_words") - shared)
-    linked = saved(pairs.join(a, "a").join(b, "b").where(jaccard >= least - 1e-9).select("a", "b"), "line-links")
+    first_a, first_b = (sets.select(F.col("set_id").alias(s), F.col("first").alias(f"{s}_first")) for s in "ab")
+    linked = pairs.join(a, "a").join(b, "b").where(jaccard >= least - 1e-9).select("a", "b").join(first_a, "a").join(first_b, "b")
+    in_order = F.when(F.col("a_first") < F.col("b_first"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    linked = saved(linked.select(in_order.alias("pair")), "line-links")
 
     # Position 1 of an exploded pair is its later entry.
-    ends = linked.select(F.posexplode(F.array("a", "b")).alias("later", "set_id"))
+    ends = linked.select(F.posexplode("pair").alias("later", "set_id"))
     degree = ends.groupBy("set_id").agg(F.count("*").alias("links"), F.max("later").alias("later"))
     known = sets.select("set_id", "first").join(degree, "set_id", "left")
     stays = F.col("set_id").isNull() | (place.eqNullSafe(F.col("first")) & (F.coalesce("later", F.lit(0)) == 0))
