@@ -108,7 +108,7 @@ def plan_mixture(
     upto = F.sum("n").over(Window.partitionBy("path").orderBy("range"))
     cut = sums.select("path", "range", (upto - F.col("n")).alias("before"), upto.alias("upto"), "rest")
     cut = saved(cut.where("before <= rest and upto > rest").groupBy("path").agg(F.min(F.struct("range", "before")).alias("c")), "cuts")
-    last = drawn.join(cut, "path").where("range = c.range")
+    last = drawn.join(cut.select("path", "c.range", "c"), ["path", "range"])
     upto = F.sum("n").over(Window.partitionBy("path").orderBy("order", "doc_id")) + F.col("c.before")
     ends = last.withColumn("upto", upto).where("upto - n < rest").groupBy("path").agg(F.max(F.struct("order", "doc_id")).alias("end"))
     return saved(plan.join(cut, "path", "left").join(ends, "path", "left"), "mixture")
