@@ -173,7 +173,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
                 yield pd.DataFrame(done, columns=["doc_id", "item_id", "score", "start", "end"])
 
         # Common passages come in by the thousand from few tasks: deal them out before aligning.
-        spread = found.select("doc_id", "item_id", "start", "words").repartition(F.xxhash64("doc_id", "start"))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = found.select("doc_id", "item_id", "start", "words").repartition(tasks, "doc_id", "start")
         scored = spread.mapInPandas(score, ALIGNED)
         out = scored if out is None else out.unionAll(scored)
     best = F.max(F.struct("score", (-F.col("start")).alias("early"), "end")).alias("best")

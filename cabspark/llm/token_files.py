@@ -271,7 +271,9 @@ def read_tokens(files: DataFrame) -> DataFrame:
                     }
                 )
 
-    return files.select("file").repartition(F.col("file")).mapInArrow(read, TOKENS)
+    # The list is small but the files aren't: a fixed number of tasks keeps it from being read by one.
+    tasks = min(files.count(), int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return files.select("file").repartition(max(1, tasks)).mapInArrow(read, TOKENS)
 
 
 def token_index(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
