@@ -1,6 +1,6 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney n-gram model of trusted text.
 
-The model reads characters: the ALPHABET - 1 commonest ones of the trusted text and one
+The model reads characters: the ALPHABET - 1 commonest ones of the corpus and one
 symbol for all others, in runs of ORDER. That bounds its size whatever the corpus holds,
 while its counts take in every trusted document. Counts are summed and joined as tables,
 sharded by hash: each run meets its history's totals, then the estimate of its shorter
@@ -119,8 +119,9 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> Dat
     docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     trusted = saved(trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True)), "trusted")
     set_aside = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(5)) == 0
-    texts = docs.join(trusted, "doc_id").where(~set_aside).where("text != ''")
-    symbols = learn_symbols(texts)
+    # Trusted ids grow with the corpus, so they are never broadcast: the plan is the same at every size.
+    texts = docs.where(~set_aside).where("text != ''").join(trusted.hint("merge"), "doc_id")
+    symbols = learn_symbols(docs)
     counts = saved(summed(texts, ALPHABET**ORDER, lambda t: runs(t, symbols)), "runs")
     if counts.isEmpty():
         kept = F.coalesce(F.length("text") > 0, F.lit(False)).alias("kept")

@@ -166,4 +166,5 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Dat
     """The document with the smallest id of every group, with all its columns."""
     dropped = near_duplicates(docs, shingle, radius).where("doc_id != component_id")
     dropped = saved(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "near-duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    # Dropped ids grow with the corpus, so they are never broadcast: the plan is the same at every size.
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
