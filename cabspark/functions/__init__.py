@@ -1,30 +1 @@
 """Column expressions: file months, alias merging, run tags and CSV fields."""
-
-from cabspark.functions.columns import (
-    epoch_second_floor,
-    file_month,
-    glued_text,
-    json_text,
-    number_text,
-    round_to_long,
-    seconds_between,
-    summed_or_zero,
-    trip_date,
-    url_object_key,
-)
-from cabspark.functions.runtag import parse_run_tag, run_tag
-
-__all__ = [
-    "epoch_second_floor",
-    "file_month",
-    "glued_text",
-    "json_text",
-    "number_text",
-    "parse_run_tag",
-    "round_to_long",
-    "run_tag",
-    "seconds_between",
-    "summed_or_zero",
-    "trip_date",
-    "url_object_key",
-]

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +97,7 @@ def list_stored_objects(objects: DataFrame, prefix: str) -> DataFrame:
 FETCH_SCHEMA = "fleet string, month date, url string, key string, status string, detail string"
 
 
-def _fetcher(dest: str, timeout: float, run_id: str):
+def _fetcher(dest: str, timeout: float, run_id: str, overwrite: bool):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import urllib.request
 
@@ -109,33 +110,41 @@ def _fetcher(dest: str, timeout: float, run_id: str):
                     detail.append(None)
                     continue
                 target = f"{dest_root.rstrip('/')}/{key}"
-                partial = f"{target}.{run_id}.partial"
+                partial = f"{target}.{run_id}-{TaskContext.get().taskAttemptId()}.partial"
                 try:
+                    if not overwrite and (dest_fs.get_file_info(target).size or 0) > 0:
+                        status.append("skipped")
+                        detail.append(None)
+                        continue
                     dest_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
                     with urllib.request.urlopen(url, timeout=timeout) as response, dest_fs.open_output_stream(partial) as out:
+                        announced, got = response.headers.get("Content-Length"), 0
                         while chunk := response.read(8 << 20):
-                            out.write(chunk)
+                            got += out.write(chunk)
+                    if announced is not None and got != int(announced):
+                        raise OSError(f"got {got} of {announced} bytes")
                     dest_fs.move(partial, target)
                     status.append("uploaded")
                     detail.append(None)
                 except Exception as exc:  # any error becomes a failed row, never an abort
                     status.append("failed")
-                    detail.append(f"{type(exc).__name__}: {exc}"[:300])
+                    detail.append(f"{type(exc).__name__}: {exc}")
             yield pdf.assign(status=status, detail=detail).drop(columns=["action"])
 
     return fetch
 
 
-def fetch_files(plan: DataFrame, dest: str, partitions: int = 32, timeout: float = 60.0) -> DataFrame:
+def fetch_files(plan: DataFrame, dest: str, partitions: int = 32, timeout: float = 60.0, overwrite: bool = False) -> DataFrame:
     """Download the plan's ``fetch`` rows into ``dest/<key>``; one status row per manifest file.
 
     Downloads run on executors, spread over ``partitions`` tasks, streaming
-    in chunks to a temporary name that is renamed when complete. The result
+    in chunks to a temporary name that is renamed when complete. Files already in
+    ``dest`` are skipped unless ``overwrite``; one shorter than announced fails. The result
     is lazy: materialise it once (for example by writing it), since every
     evaluation fetches again.
     """
     rows = plan.select("fleet", "month", "url", "key", "action").repartition(partitions)
-    return rows.mapInPandas(_fetcher(dest, timeout, uuid.uuid4().hex[:8]), FETCH_SCHEMA)
+    return rows.mapInPandas(_fetcher(dest, timeout, uuid.uuid4().hex[:8], overwrite), FETCH_SCHEMA)
 
 
 def transfer_summary(results: DataFrame) -> DataFrame:

@@ -51,15 +51,12 @@ def write_zones(wh: Warehouse, zones: DataFrame, name: str = "zones") -> DataFra
     return wh.read(name, ZONE_SCHEMA)
 
 
-def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = True) -> DataFrame:
+def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = False) -> DataFrame:
     """Replace the trips table, partitioned by file month.
 
-    By default the rows pass through one rebalancing shuffle by month
-    (adaptive execution sizes the output files and splits a month that holds
-    a large share of the rows), so each month gets a few right-sized files
-    even when every source file mixes months; without it each task would
-    write a small file into every month it touches. Sources already laid out
-    one month per file can skip the shuffle with ``cluster_months=False``.
+    Sources hold whole months one after the other, so each task writes few
+    files as it is. For sources that mix months, ``cluster_months`` passes the
+    rows through one rebalancing shuffle by month first.
     The source ``file_name`` is kept as a lineage column when present, so
     loads can be audited and reloaded per file; readers see the 11 trip columns.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabspark.operators import acquire
 from cabspark.plans import inputs
 from cabspark.plans.loading import warehouse
-from cabspark.sources.files import fresh_directory
+from cabspark.sources.files import exists, join_path
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +41,23 @@ def list_stored_objects(spark: SparkSession, data_dir: str, prefix: str = "trip-
 def fetch_trip_files(
     spark: SparkSession, data_dir: str, overwrite: bool = False, dest: str | None = None, timeout: float = 20.0
 ) -> DataFrame:
-    """Fetch every planned file into ``dest`` (default: a fresh folder in the warehouse).
+    """Fetch every planned file into ``dest`` (default: one folder in the warehouse,
+    so a later run skips what is there).
 
     The per-URL statuses are written once as a table, so retried tasks or
     later reads never fetch again; the table is returned.
     """
     wh = warehouse(spark, data_dir)
-    target = dest or fresh_directory(wh.path("fetched"), "fetch")
+    target = dest or wh.path("fetched")
     plan = acquire.transfer_plan(_manifest(spark, data_dir), inputs.bucket_objects(spark, data_dir), overwrite)
-    results = acquire.fetch_files(plan, target, timeout=timeout)
+    results = acquire.fetch_files(plan, target, timeout=timeout, overwrite=overwrite)
     wh.replace(results, "transfer_results")
     return wh.read("transfer_results")
 
 
 def transfer_summary(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
-    """Outcome counts of a fetch run over all fleets."""
-    return acquire.transfer_summary(fetch_trip_files(spark, data_dir, overwrite))
+    """Outcome counts of the last fetch run over all fleets; fetches if there was none or to ``overwrite``."""
+    wh = warehouse(spark, data_dir)
+    if overwrite or not exists(join_path(wh.path("transfer_results"), "_SUCCESS")):
+        fetch_trip_files(spark, data_dir, overwrite)
+    return acquire.transfer_summary(wh.read("transfer_results"))

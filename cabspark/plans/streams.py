@@ -18,29 +18,32 @@ from cabspark.sources.files import fresh_directory, join_path
 from cabspark.sources.trips import TRIP_TABLES
 from cabspark.streaming import query_log, trip_files
 
-TRIP_FILE_PATTERN = "yellow_trips_*.parquet"
-LOG_FILE_PATTERN = "query_history.parquet"
 
 
 def _run_folder(spark: SparkSession, data_dir: str, label: str) -> str:
     return fresh_directory(warehouse(spark, data_dir).path("streams"), label)
 
 
-def _trip_pattern() -> str:
-    return "{" + ",".join(f"{t}.parquet" for t in TRIP_TABLES) + "}"
+def _trips(data_dir: str) -> str:
+    """All trip tables; each may be one file or a folder of them."""
+    return join_path(data_dir, "{" + ",".join(f"{t}.parquet" for t in TRIP_TABLES) + "}")
+
+
+def _log(data_dir: str) -> str:
+    return join_path(data_dir, "query_history.parquet")
 
 
 def ingest_new_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, data_dir, "ingest-trips")
     table = join_path(run, "trips_wide")
-    trip_files.ingest_new_trip_files(spark, data_dir, table, join_path(run, "checkpoint"), pattern=_trip_pattern())
+    trip_files.ingest_new_trip_files(spark, _trips(data_dir), table, join_path(run, "checkpoint"))
     return trip_files.read_ingested(spark, table)
 
 
 def stream_passengers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, data_dir, "passengers")
     out = join_path(run, "passengers_by_month")
-    trip_files.stream_passengers_by_month(spark, data_dir, out, join_path(run, "checkpoint"), pattern=_trip_pattern())
+    trip_files.stream_passengers_by_month(spark, _trips(data_dir), out, join_path(run, "checkpoint"))
     return trip_files.read_table(spark, out, ("start_date", "passengers"))
 
 
@@ -49,7 +52,7 @@ def stream_heatmap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = join_path(run, "heatmap_counts")
     zones, n_zones = inputs.zone_table(spark, data_dir)
     trip_files.stream_heatmap_counts(
-        spark, data_dir, zones, out, join_path(run, "checkpoint"), pattern=_trip_pattern(), zone_rows=n_zones
+        spark, _trips(data_dir), zones, out, join_path(run, "checkpoint"), zone_rows=n_zones
     )
     return trip_files.read_table(spark, out, ("year", "cell_x", "cell_y", "intensity"))
 
@@ -57,7 +60,7 @@ def stream_heatmap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, data_dir, "ingest-log")
     table = join_path(run, "query_log")
-    query_log.ingest_query_log(spark, data_dir, table, join_path(run, "checkpoint"), pattern=LOG_FILE_PATTERN)
+    query_log.ingest_query_log(spark, _log(data_dir), table, join_path(run, "checkpoint"))
     return spark.read.parquet(table).select(*PARSED_COLUMNS)
 
 
@@ -65,6 +68,6 @@ def stream_run_durations(spark: SparkSession, data_dir: str, project: str = COMP
     run = _run_folder(spark, data_dir, "run-durations")
     out = join_path(run, "run_durations")
     query_log.stream_run_durations(
-        spark, data_dir, project, out, join_path(run, "checkpoint"), pattern=LOG_FILE_PATTERN
+        spark, _log(data_dir), project, out, join_path(run, "checkpoint")
     )
     return spark.read.parquet(out).select(*query_log.RUN_COLUMNS)

@@ -21,7 +21,7 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "cabspark",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
@@ -31,6 +31,8 @@ def build_session(
     ``spark.eventLog.dir`` so runs can later be timed from the event log.
     """
     builder = SparkSession.builder
+    if shuffle_partitions is not None:  # else Spark's own number
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return (
@@ -40,7 +42,10 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -63,6 +68,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if sc.applicationId in _LOCAL_ROOTS:
         return _LOCAL_ROOTS[sc.applicationId]
+    if (chosen := sc.getCheckpointDir()) is not None:  # set with setCheckpointDir
+        return chosen.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="cabspark-")

@@ -8,7 +8,7 @@ expression; a real CSV file is read the same way through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.functions.csvline import fields_cover_line, split_fields, unquote
@@ -33,6 +33,11 @@ def read_zone_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select((F.col("i") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def _number(text: Column) -> Column:
+    """A plain decimal number; anything else, ``NaN`` and ``1d`` included, is NULL."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def zone_records(lines: DataFrame) -> DataFrame:
     """Parse every record line (all but line 1) and flag malformed ones.
 
@@ -49,15 +54,15 @@ def zone_records(lines: DataFrame) -> DataFrame:
     parts = [unquote(F.try_element_at(F.col("f"), F.lit(i + 1))) for i in range(5)]
     parsed = raw.select(
         "line_no",
-        parts[0].try_cast("double").alias("x"),
-        parts[1].try_cast("double").alias("y"),
+        _number(parts[0]).alias("x"),
+        _number(parts[1]).alias("y"),
         parts[2].alias("zone"),
         parts[3].try_cast("bigint").alias("locationid"),
         parts[4].alias("borough"),
         F.when(~fields_cover_line(F.col("line"), F.col("f")), F.lit("malformed quoting"))
         .when(F.size("f") != 5, F.concat(F.lit("expected 5 fields, got "), F.size("f").cast("string")))
-        .when(parts[0].isNotNull() & parts[0].try_cast("double").isNull(), F.lit("x is not numeric"))
-        .when(parts[1].isNotNull() & parts[1].try_cast("double").isNull(), F.lit("y is not numeric"))
+        .when(parts[0].isNotNull() & _number(parts[0]).isNull(), F.lit("x is not numeric"))
+        .when(parts[1].isNotNull() & _number(parts[1]).isNull(), F.lit("y is not numeric"))
         .when(parts[3].isNotNull() & parts[3].try_cast("bigint").isNull(), F.lit("locationid is not an integer"))
         .alias("problem"),
     )

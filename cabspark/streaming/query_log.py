@@ -15,6 +15,7 @@ from cabspark.functions.columns import seconds_between
 from cabspark.operators.runlog import PARSED_COLUMNS, with_tag
 from cabspark.sources.files import join_path
 from cabspark.sources.logs import QUERY_LOG_SCHEMA
+from cabspark.streaming.trip_files import ANY_AGE
 
 RUN_COLUMNS = ("n_queries", "query_type", "real_duration_sec", "dag_timestamp", "first_start", "last_end")
 
@@ -24,6 +25,7 @@ def arriving_log_rows(
 ) -> DataFrame:
     """Streaming DataFrame of log rows from Parquet files arriving in folder ``source``."""
     reader = spark.readStream.schema(QUERY_LOG_SCHEMA).option("pathGlobFilter", pattern)
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(source)

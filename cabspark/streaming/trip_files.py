@@ -35,6 +35,9 @@ from cabspark.operators.unify import WIDE_COLUMNS, unify_trips, unify_trips_wide
 from cabspark.sources.files import child_folders, exists, join_path, remove_folder
 from cabspark.sources.trips import read_trip_files
 
+# The file source forgets, and skips, files much older than the newest one it has seen. Files
+# may arrive with any time stamp, so nothing is ever old enough.
+ANY_AGE = "36500d"
 BATCH_COLUMN = "batch_id"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -42,6 +45,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 def arriving_files(spark: SparkSession, source: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Streaming DataFrame of newly arrived file paths under ``source`` (a folder or glob)."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.load(source).select("path")
