@@ -78,19 +78,23 @@ def train(
     names: dict[str, int] = {}
     feats: list[np.ndarray] = []
     owner: list[int] = []
+    held: list[np.ndarray] = []  # each document's different features
     for d, text in enumerate(texts):
+        first = len(feats)
         for m in SENTENCE.finditer(text):
             words = set(WORD.findall(m[0].lower()))
             ids = [names.setdefault(f, len(names)) for w in words for f in features(w)]
             feats.append(np.asarray(ids, np.int32))
             owner.append(d)
+        held.append(np.unique(np.concatenate([np.empty(0, np.int32), *feats[first:]])))
+    known = np.bincount(np.concatenate(held), minlength=len(names)) >= min_docs
+    held.clear()
     sentence_doc = np.asarray(owner, np.int32)
     feat = np.concatenate([*feats, np.empty(0, np.int32)])
     sent = np.repeat(np.arange(len(feats), dtype=np.int32), [len(f) for f in feats])
     del feats
-    pairs = np.unique(feat.astype(np.int64) * len(texts) + sentence_doc[sent])
-    known = np.bincount(pairs // len(texts), minlength=len(names)) >= min_docs
-    del pairs
+    kept = [f for f, k in zip(names, known, strict=True) if k]
+    names.clear()
     keep = known[feat]
     feat, sent = (np.cumsum(known) - 1).astype(np.int32)[feat[keep]], sent[keep]
     y = np.asarray(labels, bool)
@@ -109,7 +113,6 @@ def train(
         w -= step * g
         w = np.sign(w) * np.maximum(np.abs(w) - step * l1, 0)
         bias -= rate / math.sqrt(bias_seen) * gb
-    kept = [f for f, k in zip(names, known, strict=True) if k]
     return SentenceModel(float(bias), {kept[i]: float(w[i]) for i in np.flatnonzero(w)})
 
 
