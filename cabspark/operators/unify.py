@@ -315,3 +315,29 @@ def view_columns(df: DataFrame) -> DataFrame:
     """``position, column_name, type`` of a relation, to report a view's layout."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, type string")
+
+
+def define_table(layouts: Sequence[DataFrame], name: str) -> tuple[DataFrame, str]:
+    """Register all files of all layouts as table ``name`` and return it with its DDL text.
+
+    Columns are those of :func:`infer_schema`. The files stay where they are.
+    """
+    table = scan_drifting(layouts).drop(FILE_NAME)
+    table.createOrReplaceTempView(name)
+    columns = ",\n".join(f"  `{f.name}` {f.dataType.simpleString().upper()}" for f in table.schema.fields)
+    return table, f"CREATE TABLE {name} (\n{columns}\n)"
+
+
+def filled_columns(table: DataFrame) -> DataFrame:
+    """``column_name, type, non_null_rows`` of a table, counted for all columns in one pass."""
+    fields = table.schema.fields
+    counts = table.agg(*(F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)))
+    rows = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("type"),
+            F.col(f"c{i}").alias("non_null_rows"),
+        )
+        for i, f in enumerate(fields)
+    ]
+    return counts.select(F.inline(F.array(*rows)))

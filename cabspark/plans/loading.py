@@ -8,6 +8,7 @@ returns the resulting table as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from cabspark.operators.enrich import ENRICHED_COLUMNS, enrich_trips
 from cabspark.operators.unify import (
     TRIP_COLUMNS,
     WIDE_COLUMNS,
+    define_table,
+    filled_columns,
     infer_schema,
     scan_drifting,
     schema_template,
@@ -28,7 +31,7 @@ from cabspark.operators.unify import (
 from cabspark.plans import inputs
 from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
 from cabspark.session import warehouse_root
-from cabspark.sources.files import copy_files, exists, fresh_directory, join_path, list_files
+from cabspark.sources.files import copy_files, exists, fresh_directory, join_path, list_files, remove_folder
 from cabspark.sources.trips import TRIP_TABLES, read_trip_files, trip_table_paths
 from cabspark.sources.zones import ZONE_SCHEMA
 
@@ -114,7 +117,9 @@ def load_trips_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
         area, _ = stage_source_files(spark, trip_table_paths(data_dir), wh.path("staging"))
-        return write_trips(wh, unify_trips(read_trip_files(spark, area), keep_file_name=True), "trips_staged")
+        trips = write_trips(wh, unify_trips(read_trip_files(spark, area), keep_file_name=True), "trips_staged")
+    remove_folder(area)  # this run's copies have served
+    return trips
 
 
 def stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,10 +273,22 @@ def trip_schema_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_template(infer_schema(inputs.layouts(spark, data_dir)))
 
 
+def inferred_trip_table(spark: SparkSession, data_dir: str, name: str = "trip_files") -> DataFrame:
+    """Define one table over all trip files in place, under their inferred schema.
+
+    The table is a view that reads the files present now; nothing is copied. Its
+    definition is logged. Returns each column's type and how many rows have a value.
+    """
+    table, definition = define_table(inputs.layouts(spark, data_dir), name)
+    logging.getLogger(__name__).info("%s", definition)
+    return filled_columns(table)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source file: did all its rows reach the trips table the direct load writes?"""
+    """Per source file: did all its rows reach the trips table? Loads the table only if there is none."""
     wh = warehouse(spark, data_dir)
     layouts = inputs.layouts(spark, data_dir)
-    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        write_trips(wh, unify_trips(layouts, keep_file_name=True))
+    if not exists(join_path(wh.path("trips"), "_SUCCESS")):
+        with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
+            write_trips(wh, unify_trips(layouts, keep_file_name=True))
     return quality.load_audit(layouts, read_trips(wh, with_file_name=True))

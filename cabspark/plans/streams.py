@@ -30,7 +30,8 @@ def _trips(data_dir: str) -> str:
 
 
 def _log(data_dir: str) -> str:
-    return join_path(data_dir, "query_history.parquet")
+    """The log table. As a pattern, since the file source takes a plain path for a folder."""
+    return join_path(data_dir, "{query_history}.parquet")
 
 
 def ingest_new_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Files that arrive late, change, or come as folders; repeated and cut-off downloads."""
+"""Files that arrive late, change, or come as folders; repeated and cut-off downloads; incomplete loads."""
 
 import datetime as dt
 import os
@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabspark.operators import acquire
-from cabspark.plans import streams, trip_reports
+from cabspark.plans import loading, streams, trip_reports
 from cabspark.sources.logs import QUERY_LOG_SCHEMA
 from cabspark.sources.zones import ZoneFileError, parse_zones
 from cabspark.streaming import query_log, trip_files
@@ -93,3 +93,23 @@ def test_zone_coordinates_must_be_numbers(spark, x):
     lines = spark.createDataFrame([(1, "X,Y,zone,LocationID,borough"), (2, f"{x},40.7,Name,1,Queens")], "line_no long, line string")
     with pytest.raises(ZoneFileError):
         parse_zones(lines)
+
+
+def test_audit_finds_a_file_missing_from_the_table(spark, scratch, sf0001):
+    for table in ("yellow_trips_a", "yellow_trips_b", "yellow_trips_c", "yellow_trips_d"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    assert all(r.complete for r in loading.load_audit(spark, scratch).collect())
+    lost = "yellow_tripdata_2019-05.parquet"
+    wh = loading.warehouse(spark, scratch)
+    rest = loading.read_trips(wh, with_file_name=True).where(f"file_name != '{lost}'")
+    loading.write_trips(wh, spark.createDataFrame(rest.toPandas(), rest.schema))
+    assert [r.file_name for r in loading.load_audit(spark, scratch).collect() if not r.complete] == [lost]
+
+
+def test_inferred_table_reads_files_in_place(spark, sf0001):
+    got = {r.column_name: r for r in loading.inferred_trip_table(spark, sf0001, "all_trips").collect()}
+    inferred = {r.column_name: r.type for r in loading.infer_trip_schema(spark, sf0001).collect()}
+    assert {n: r.type for n, r in got.items()} == inferred
+    table = spark.table("all_trips")
+    assert table.count() == loading.scan_drifting_files(spark, sf0001).count()
+    assert got["passenger_count"].non_null_rows == table.where("passenger_count is not null").count()
