@@ -154,3 +154,17 @@ def warehouse_load_by_run(log: DataFrame, project: str) -> DataFrame:
         F.avg("query_load_percent").alias("avg_load_percent"),
         F.max("query_load_percent").alias("max_load_percent"),
     )
+
+
+def run_cluster_usage(statements: DataFrame, usage: DataFrame, project: str) -> DataFrame:
+    """Per run and statement type: statements of any status, their tasks, and what the tasks used.
+
+    ``usage`` has one row per ``query_id`` that ran tasks; the other statements used nothing.
+    """
+    used = ("tasks", "run_ms", "input_bytes", "output_bytes", "shuffle_bytes")
+    mine = with_tag(statements).where(F.col("project") == F.lit(project)).select("query_id", "dag_timestamp", "type")
+    return (
+        mine.join(usage, "query_id", "left")
+        .groupBy("dag_timestamp", "type")
+        .agg(F.count(F.lit(1)).alias("statements"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in used))
+    )

@@ -11,6 +11,8 @@ statement. Parameters are the jobs' defaults: year 2019, cell 0.01, project
 
 from __future__ import annotations
 
+import re
+
 _FILE_MONTH = "TRY_CAST(regexp_extract(file_name, '([0-9]{4}-[0-9]{2})', 1) || '-01' AS DATE)"
 
 # The canonical trips relation, one SELECT per layout.
@@ -460,3 +462,100 @@ ORACLES.update(
         "WHERE year(pickup_ts) = 2019 AND start_lon IS NOT NULL AND start_lat IS NOT NULL GROUP BY 1, 2, 3",
     }
 )
+
+# Statements of the engine's event log, in the query history's columns.
+_ENGINE_CTE = """
+events AS (SELECT app_id, CAST(line AS JSON) AS e FROM engine_event_log WHERE json_valid(line)),
+starts AS (
+  SELECT app_id, CAST(e->>'executionId' AS BIGINT) AS id, CAST(e->>'rootExecutionId' AS BIGINT) AS root, e
+  FROM events WHERE e->>'Event' LIKE '%SparkListenerSQLExecutionStart'
+),
+ends AS (
+  SELECT app_id, CAST(e->>'executionId' AS BIGINT) AS id, CAST(e->>'time' AS BIGINT) AS ended, e->>'errorMessage' AS error
+  FROM events WHERE e->>'Event' LIKE '%SparkListenerSQLExecutionEnd'
+),
+engine_history AS (
+  SELECT s.app_id || ':' || s.id AS query_id, s.e->>'physicalPlanDescription' AS query_text, s.e->>'description' AS query_tag,
+         CASE WHEN n.id IS NOT NULL AND coalesce(n.error, '') = '' THEN 'SUCCESS' ELSE 'FAIL' END AS execution_status,
+         epoch_ms(CAST(s.e->>'time' AS BIGINT)) AS start_time, epoch_ms(n.ended) AS end_time,
+         n.ended - CAST(s.e->>'time' AS BIGINT) AS total_elapsed_time,
+         CAST(NULL AS VARCHAR) AS warehouse_name, CAST(NULL AS BIGINT) AS query_load_percent
+  FROM starts s LEFT JOIN ends n USING (app_id, id) WHERE s.root IS NULL OR s.root = s.id
+)"""
+_ENGINE_RUNS_CTE = re.sub(r"\b(log|parsed|runs)\b", r"engine_\1", LOG_CTE.replace("query_history", "engine_history"))
+_LOG_COLS = (
+    "query_id, query_text, query_tag, execution_status, start_time, end_time, total_elapsed_time, "
+    "warehouse_name, query_load_percent, project, type, dag_timestamp"
+)
+
+_CLUSTER_USAGE = """,
+jobs AS (
+  SELECT app_id, CAST(e->>'Job ID' AS BIGINT) AS job, CAST(e->'Properties'->>'spark.sql.execution.id' AS BIGINT) AS id,
+         unnest(CAST(e->'Stage IDs' AS BIGINT[])) AS stage
+  FROM events WHERE e->>'Event' = 'SparkListenerJobStart'
+),
+owners AS (SELECT app_id, stage, arg_min(coalesce(id, -1), job) AS id FROM jobs GROUP BY ALL),
+work AS (
+  SELECT o.app_id || ':' || coalesce(s.root, s.id) AS query_id, t.e->'Task Metrics' AS m
+  FROM events t JOIN owners o ON t.app_id = o.app_id AND CAST(t.e->>'Stage ID' AS BIGINT) = o.stage
+  JOIN starts s ON s.app_id = o.app_id AND s.id = o.id WHERE t.e->>'Event' = 'SparkListenerTaskEnd'
+)
+SELECT r.dag_timestamp, r.type, count(DISTINCT r.query_id) AS statements, count(w.query_id) AS tasks,
+       CAST(coalesce(sum(CAST(m->>'Executor Run Time' AS BIGINT)), 0) AS BIGINT) AS run_ms,
+       CAST(coalesce(sum(CAST(m->'Input Metrics'->>'Bytes Read' AS BIGINT)), 0) AS BIGINT) AS input_bytes,
+       CAST(coalesce(sum(CAST(m->'Output Metrics'->>'Bytes Written' AS BIGINT)), 0) AS BIGINT) AS output_bytes,
+       CAST(coalesce(sum(CAST(m->'Shuffle Write Metrics'->>'Shuffle Bytes Written' AS BIGINT)), 0) AS BIGINT) AS shuffle_bytes
+FROM engine_runs r LEFT JOIN work w USING (query_id) WHERE r.project = 'trip-compare-v2' GROUP BY ALL"""
+
+
+def _other_fleet(fleet: str, pickup: str, dropoff: str, passengers: str, distance: str) -> str:
+    return (
+        f"SELECT '{fleet}' AS fleet, {_FILE_MONTH} AS start_date, CAST({pickup} AS DATE) AS pickup_datetime, "
+        f"CAST({dropoff} AS DATE) AS dropoff_datetime, CAST(round({passengers}) AS BIGINT) AS passenger_count, "
+        f"CAST({distance} AS DOUBLE) AS trip_distance, CAST(NULL AS DOUBLE) AS start_lon, CAST(NULL AS DOUBLE) AS start_lat, "
+        f"CAST(NULL AS DOUBLE) AS end_lon, CAST(NULL AS DOUBLE) AS end_lat, pulocationid, dolocationid FROM {fleet}_trips"
+    )
+
+
+_FLEETS_CTE = f"""
+merged AS (
+  SELECT 'yellow' AS fleet, {_TRIP_COLS} FROM trips
+  UNION ALL {_other_fleet('green', 'lpep_pickup_datetime', 'lpep_dropoff_datetime', 'passenger_count', 'trip_distance')}
+  UNION ALL {_other_fleet('fhv', 'pickup_datetime', 'dropoff_datetime', 'NULL', 'NULL')}
+  UNION ALL {_other_fleet('fhvhv', 'pickup_datetime', 'dropoff_datetime', 'NULL', 'trip_miles')}
+)"""
+
+
+def _nearest(lon: str, lat: str) -> str:
+    """The closest zone within 5 km of each distinct point, found by measuring to all zones."""
+    return f"""
+  SELECT lon, lat, arg_min(locationid, (km, locationid)) AS id FROM (
+    SELECT p.lon, p.lat, z.locationid, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(z.y - p.lat) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(z.y)) * pow(sin(radians(z.x - p.lon) / 2), 2)))) AS km
+    FROM (SELECT DISTINCT {lon} AS lon, {lat} AS lat FROM trips) p, zones z
+    WHERE z.x IS NOT NULL AND z.y IS NOT NULL AND z.locationid IS NOT NULL
+  ) WHERE km <= 5 GROUP BY lon, lat"""
+
+
+ORACLES.update(
+    {
+        "event_log_query_log": f"WITH {LOG_CTE},{_ENGINE_CTE},{_ENGINE_RUNS_CTE}\n"
+        f"SELECT 'service' AS source, {_LOG_COLS} FROM runs UNION ALL SELECT 'engine', {_LOG_COLS} FROM engine_runs",
+        "run_cluster_usage": f"WITH {_ENGINE_CTE},{_ENGINE_RUNS_CTE}{_CLUSTER_USAGE}",
+        "merge_fleets": f"WITH {TRIPS_CTE},{_FLEETS_CTE}\nSELECT fleet, {_TRIP_COLS} FROM merged",
+        "passengers_by_fleet_month": f"WITH {TRIPS_CTE},{_FLEETS_CTE}\nSELECT fleet, start_date, count(*) AS trips, "
+        "CAST(sum(passenger_count) AS BIGINT) AS passengers FROM merged GROUP BY ALL",
+        "load_all_fleets": f"WITH {TRIPS_CTE},{ZONES_CTE},{_FLEETS_CTE}\n"
+        "SELECT t.fleet, t.start_date, t.pickup_datetime, t.dropoff_datetime, t.passenger_count, t.trip_distance, "
+        "coalesce(t.start_lon, pz.x) AS start_lon, coalesce(t.start_lat, pz.y) AS start_lat, "
+        "coalesce(t.end_lon, dz.x) AS end_lon, coalesce(t.end_lat, dz.y) AS end_lat FROM merged t "
+        "LEFT JOIN zones pz ON t.pulocationid = pz.locationid LEFT JOIN zones dz ON t.dolocationid = dz.locationid",
+        "assign_trip_zones": f"WITH {TRIPS_CTE},{ZONES_CTE},\n"
+        f"pickup AS ({_nearest('start_lon', 'start_lat')}),\ndropoff AS ({_nearest('end_lon', 'end_lat')})\n"
+        "SELECT start_date, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "
+        "start_lon, start_lat, end_lon, end_lat, coalesce(pulocationid, pickup.id) AS pulocationid, "
+        "coalesce(dolocationid, dropoff.id) AS dolocationid FROM trips "
+        "LEFT JOIN pickup ON start_lon = pickup.lon AND start_lat = pickup.lat "
+        "LEFT JOIN dropoff ON end_lon = dropoff.lon AND end_lat = dropoff.lat",
+    }
+)

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from cabspark.operators.enrich import enrich_trips
 from cabspark.operators.unify import TRIP_RULES, pickup_time, project_layout, unify_trips, unify_trips_wide, union_all
 from cabspark.sources.files import join_path
-from cabspark.sources.logs import read_query_log
+from cabspark.sources.logs import read_event_table, read_query_log
 from cabspark.sources.storage import read_bucket_listing, read_fleet_ranges
-from cabspark.sources.trips import FILE_NAME, TRIP_TABLES, ZONE_ID_TABLES, read_layouts
+from cabspark.sources.trips import FILE_NAME, FLEET_TABLES, TRIP_TABLES, ZONE_ID_TABLES, read_layouts
 from cabspark.sources.zones import checked_zones, parse_zones, read_zone_lines, zone_records
 
 ZONE_FILE = "zone_file"
 QUERY_LOG = "query_history"
+EVENT_LOG = "engine_event_log"
 BUCKET_OBJECTS = "bucket_objects"
 FLEET_RANGES = "fleet_ranges"
 
@@ -35,6 +36,11 @@ def layouts(spark: SparkSession, data_dir: str, tables: Sequence[str] = TRIP_TAB
     return read_layouts(spark, data_dir, tables)
 
 
+def fleet_layouts(spark: SparkSession, data_dir: str) -> dict[str, list[DataFrame]]:
+    """Each fleet's layouts, by fleet name."""
+    return {fleet: read_layouts(spark, data_dir, tables) for fleet, tables in FLEET_TABLES.items()}
+
+
 def trips(spark: SparkSession, data_dir: str, tables: Sequence[str] = TRIP_TABLES, keep_file_name: bool = False) -> DataFrame:
     """The canonical trips relation, computed from the raw layouts on read."""
     return unify_trips(layouts(spark, data_dir, tables), keep_file_name)
@@ -84,6 +90,10 @@ def query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_query_log(spark, table_path(data_dir, QUERY_LOG))
 
 
+def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_event_table(spark, table_path(data_dir, EVENT_LOG))
+
+
 def bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bucket_listing(spark, table_path(data_dir, BUCKET_OBJECTS))
 
@@ -98,6 +108,8 @@ __all__ = [
     "ZONE_ID_TABLES",
     "bucket_objects",
     "enriched",
+    "event_lines",
+    "fleet_layouts",
     "fleet_ranges",
     "layouts",
     "query_log",

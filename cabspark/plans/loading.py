@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cabspark.operators import quality
 from cabspark.operators.enrich import ENRICHED_COLUMNS, enrich_trips
+from cabspark.operators.fleets import merge_fleets
+from cabspark.operators.nearest import assign_zones
 from cabspark.operators.unify import (
     TRIP_COLUMNS,
     WIDE_COLUMNS,
@@ -32,7 +34,7 @@ from cabspark.plans import inputs
 from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
 from cabspark.session import warehouse_root
 from cabspark.sources.files import copy_files, exists, fresh_directory, join_path, list_files, remove_folder
-from cabspark.sources.trips import TRIP_TABLES, read_trip_files, trip_table_paths
+from cabspark.sources.trips import FLEET_TABLES, TRIP_TABLES, read_trip_files, trip_table_paths
 from cabspark.sources.zones import ZONE_SCHEMA
 
 TRIPS_SCHEMA = (
@@ -40,6 +42,10 @@ TRIPS_SCHEMA = (
     "start_lon double, start_lat double, end_lon double, end_lat double, pulocationid bigint, "
     "dolocationid bigint, file_name string, start_date date"
 )
+ALL_TRIPS_SCHEMA = (
+    "pickup_datetime date, dropoff_datetime date, passenger_count bigint, trip_distance double, "
+    "start_lon double, start_lat double, end_lon double, end_lat double, fleet string, start_date date"
+)
 LOAD_PROJECT = "trip-load-v2"
 COMPARE_PROJECT = "trip-compare-v2"
 
@@ -144,6 +150,33 @@ def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_enriched(wh, trips, zones, zone_rows=n_zones)
 
 
+def load_all_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh over every fleet: stage the files, merge the trips, fill coordinates from the zones."""
+    wh = warehouse(spark, data_dir)
+    columns = ("fleet", "start_date", *ENRICHED_COLUMNS)
+    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
+        zones, n_zones = inputs.zone_table(spark, data_dir)
+        area = fresh_directory(wh.path("staging"), "fleets")
+        try:
+            staged = {}
+            for fleet, tables in FLEET_TABLES.items():
+                folder, _ = stage_source_files(spark, trip_table_paths(data_dir, tables), join_path(area, fleet))
+                staged[fleet] = read_trip_files(spark, folder)
+            trips = enrich_trips(merge_fleets(staged), zones, keep=("fleet", "start_date"), zone_rows=n_zones)
+            wh.replace(trips, "all_trips", partition_by=("fleet", "start_date"))
+        finally:
+            remove_folder(area)
+        return wh.read("all_trips", ALL_TRIPS_SCHEMA).select(*columns)
+
+
+def assign_trip_zones(spark: SparkSession, data_dir: str, max_km: float = 5.0) -> DataFrame:
+    """Replace the table of trips whose missing zone ids are filled by the nearest zone."""
+    wh = warehouse(spark, data_dir)
+    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
+        trips = assign_zones(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir), max_km)
+        return write_trips(wh, trips, "trips_zoned")
+
+
 def _multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows whose copy counts differ between ``a`` and ``b`` (one shuffle of both)."""
     cols = a.columns

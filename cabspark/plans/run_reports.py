@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabspark.operators import runlog
 from cabspark.plans import inputs
-from cabspark.sources.logs import QUERY_LOG_COLUMNS, query_log_from_event_log
+from cabspark.sources.logs import query_log_from_event_log, statement_usage, statements_of
 
 LOAD_PROJECT = "trip-load-v2"
 COMPARE_PROJECT = "trip-compare-v2"
@@ -17,35 +17,29 @@ def parse_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.parse_query_log(inputs.query_log(spark, data_dir))
 
 
-def session_event_log_dir(spark: SparkSession) -> str | None:
-    """Where this session's engine writes its event log, or None when it logs no events."""
-    conf = spark.sparkContext.getConf()
-    if (conf.get("spark.eventLog.enabled", "false") or "false").lower() != "true":
-        return None
-    return conf.get("spark.eventLog.dir", None)
-
-
 def event_log_query_log(spark: SparkSession, data_dir: str, event_log_dir: str | None = None) -> DataFrame:
-    """One statement log from both records: the SQL service's history and the engine's own.
-
-    Service rows are the data folder's query history; engine rows are the root
-    SQL executions Spark logged under ``event_log_dir`` (by default the
-    session's ``spark.eventLog.dir`` when event logging is on), with the run
-    tag each job carried as its description. Both share the service log's
-    columns plus ``source`` (``service`` or ``engine``) and keep one row per
-    statement, so every run report times loads run on the cluster exactly as it
-    times the service's. Without event logging the engine part is empty.
+    """One parsed statement log from both records: the SQL service's history and the engine's own.
+
+    Engine statements come from the data folder's event-log table, or from the
+    event-log files under ``event_log_dir`` when given. Both share the columns
+    of :func:`parse_query_log` plus ``source`` (``service`` or ``engine``), so
+    every run report times loads run on the cluster exactly as it times the service's.
     """
-    service = runlog.one_per_statement(inputs.query_log(spark, data_dir)).select(
-        F.lit("service").alias("source"), *QUERY_LOG_COLUMNS
-    )
-    folder = event_log_dir or session_event_log_dir(spark)
-    if not folder:
-        return service
-    engine = query_log_from_event_log(spark, folder).select(F.lit("engine").alias("source"), *QUERY_LOG_COLUMNS)
+    if event_log_dir:
+        engine = query_log_from_event_log(spark, event_log_dir)
+    else:
+        engine = statements_of(inputs.event_lines(spark, data_dir))
+    parsed = {"service": parse_query_log(spark, data_dir), "engine": runlog.with_tag(engine)}
+    service, engine = (df.select(F.lit(s).alias("source"), *runlog.PARSED_COLUMNS) for s, df in parsed.items())
     return service.unionByName(engine)
 
 
+def run_cluster_usage(spark: SparkSession, data_dir: str, project: str = COMPARE_PROJECT) -> DataFrame:
+    """Cluster time and bytes per run and load method, from the engine's event log."""
+    lines = inputs.event_lines(spark, data_dir)
+    return runlog.run_cluster_usage(statements_of(lines), statement_usage(lines), project)
+
+
 def tagged_statements(spark: SparkSession, data_dir: str, project: str = LOAD_PROJECT) -> DataFrame:
     return runlog.tagged_statements(inputs.query_log(spark, data_dir), project)
 

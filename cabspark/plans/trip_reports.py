@@ -80,9 +80,9 @@ def enrich_trips_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _merge_fleets({"yellow": inputs.layouts(spark, data_dir)})
+    return _merge_fleets(inputs.fleet_layouts(spark, data_dir))
 
 
 def passengers_by_fleet_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _passengers_by_fleet_month(_merge_fleets({"yellow": inputs.layouts(spark, data_dir)}))
+    return _passengers_by_fleet_month(_merge_fleets(inputs.fleet_layouts(spark, data_dir)))
 

@@ -28,6 +28,13 @@ from cabspark.sources.files import join_path, list_files, parquet_footers
 TRIP_TABLES = ("yellow_trips_a", "yellow_trips_b", "yellow_trips_c", "yellow_trips_d")
 # Layouts that identify places by zone id rather than by coordinates.
 ZONE_ID_TABLES = ("yellow_trips_c", "yellow_trips_d")
+# The trip tables of every fleet.
+FLEET_TABLES = {
+    "yellow": TRIP_TABLES,
+    "green": ("green_trips",),
+    "fhv": ("fhv_trips",),
+    "fhvhv": ("fhvhv_trips",),
+}
 
 FILE_NAME = "file_name"
 

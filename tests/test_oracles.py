@@ -63,6 +63,12 @@ JOBS = {
     "ingest_query_log": streams.ingest_query_log,
     "stream_run_durations": streams.stream_run_durations,
     "compare_load_methods": loading.compare_load_methods,
+    "event_log_query_log": run_reports.event_log_query_log,
+    "run_cluster_usage": run_reports.run_cluster_usage,
+    "merge_fleets": trip_reports.merge_fleets,
+    "passengers_by_fleet_month": trip_reports.passengers_by_fleet_month,
+    "load_all_fleets": loading.load_all_fleets,
+    "assign_trip_zones": loading.assign_trip_zones,
     "sample_year": maps.sample_year,
     "sample_heatmap": maps.sample_heatmap,
 }

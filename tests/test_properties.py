@@ -130,6 +130,6 @@ def test_fleets_merge_with_their_own_column_names(spark):
 
 def test_yellow_fleet_totals_equal_the_monthly_report(spark, sf001):
     by_fleet = trip_reports.passengers_by_fleet_month(spark, sf001).collect()
-    assert {r.fleet for r in by_fleet} == {"yellow"}
+    assert {r.fleet for r in by_fleet} == {"yellow", "green", "fhv", "fhvhv"}
     monthly = {r.start_date: r.passengers for r in trip_reports.passengers_by_month(spark, sf001).collect()}
-    assert {r.start_date: r.passengers for r in by_fleet} == monthly
+    assert {r.start_date: r.passengers for r in by_fleet if r.fleet == "yellow"} == monthly
