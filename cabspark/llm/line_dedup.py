@@ -31,48 +31,48 @@ COUNTERS = 1 << 16
 HASH_BITS = 50
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` and the set of words of every line, as numbers.
-
-    A number holds a word's hash and, above it, how short the word is.
-    """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def words_of(line: Column) -> Column:
+    """The set of words of a line, as numbers: a word's hash and, above it, how short the word is."""
 
     def number(w: Column) -> Column:
         short = F.lit(63) - F.least(F.octet_length(w), F.lit(63))
         return F.shiftleft(short.cast("long"), HASH_BITS).bitwiseOR(F.xxhash64(w).bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
-    words = F.array_distinct(F.transform(F.split(F.trim(F.lower("line")), r"\s+"), number))
-    return lines.select("doc_id", "line_no", F.when(F.trim("line") == "", F.array().cast("array<long>")).otherwise(words).alias("words"))
+    return F.array_distinct(F.transform(F.array_remove(F.split(F.lower(line), r"\s+"), ""), number))
 
 
 def counter_of(word: Column) -> Column:
     return word.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
 
-def rarity(lines: DataFrame) -> bytes:
+def rarity(docs: DataFrame) -> list[int]:
     """A class from 1 (rare) to 120 for each counter, by the logarithm of its count."""
-    counts = lines.select(F.explode("words").alias("w")).groupBy(counter_of(F.col("w")).alias("c")).count()
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("w"))
+    counts = words.groupBy(counter_of(F.xxhash64("w")).alias("c")).count()
     counts = dict(counts.toLocalIterator())
     usual = max(1, median(counts.get(c, 0) for c in range(COUNTERS)))  # rare words that share a counter
-    return bytes(min(120, 1 + int(8 * math.log2(max(1, counts.get(c, 0) / usual)))) for c in range(COUNTERS))
+    return [min(120, 1 + int(8 * math.log2(max(1, counts.get(c, 0) / usual)))) for c in range(COUNTERS)]
 
 
-def by_rarity(words: Column, classes: bytes) -> Column:
+def by_rarity(words: Column, classes: list[int]) -> Column:
     """The set in order of rarity; a word's number now starts with its class."""
+    table = F.split(F.lit(",".join(map(str, classes))), ",").cast("array<long>")  # folded into a constant
 
     def ranked(w: Column) -> Column:
-        rank = F.ascii(F.substring(F.lit(classes), counter_of(w) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rank.cast("long"), HASH_BITS + 6).bitwiseOR(w)
+        rank = F.coalesce(F.get(table, counter_of(w)), F.lit(0).cast("long"))
+        return F.shiftleft(rank, HASH_BITS + 6).bitwiseOR(w)
 
-    return F.array_sort(F.transform(words, ranked))
+    return F.sort_array(F.transform(words, ranked))
 
 
 def summary(words: Column) -> Column:
-    """64 bits, each set if a word falls on it."""
+    """64 bits, each telling whether an odd number of words falls on it.
+
+    Two summaries differ in no more bits than their sets differ in words.
+    """
     one = F.lit(1).cast("long")
     bit = lambda w: F.call_function("shiftleft", one, F.shiftright(w, 16).bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(bit(w)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
 def similar_sets(sets: DataFrame, least: float) -> DataFrame:
@@ -83,10 +83,7 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     after = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     close = (F.col("a.n") >= F.col("b.n") * least - 1e-9) & (F.col("b.n") >= F.col("a.n") * least - 1e-9)
 
-    def missing(x: str, y: str) -> Column:  # words of x that y can't have, at least
-        return F.bit_count(F.col(f"{x}.bits").bitwiseAND(F.bitwise_not(F.col(f"{y}.bits"))))
-
-    alike = (missing("a", "b") <= F.col("a.n") - needed) & (missing("b", "a") <= F.col("b.n") - needed)
+    alike = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= F.col("a.n") + F.col("b.n") - 2 * needed
     # A pair may share several words: ``after`` holds at the first of them, so none is lost.
     met = (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") < F.col("b.set_id"))
     found = a.join(b, met & close & (after >= needed) & alike)
@@ -96,17 +93,18 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
 def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Every line with the place its set is first seen at, links to other sets, and whether it stays."""
     docs = docs.select("doc_id", "text")
-    lines = lines_of(docs)
-    classes = rarity(lines)
-    ordered = lines.select("doc_id", "line_no", by_rarity(F.col("words"), classes).alias("words"))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    ordered = lines.select("doc_id", "line_no", by_rarity(words_of(F.col("line")), rarity(docs)).alias("words"))
     n = F.size("words")
+    prefix = F.slice("words", F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
     rows = ordered.select(
         "doc_id",
         "line_no",
         n.alias("n"),
         F.when(n > 0, F.xxhash64("words")).alias("set_id"),
         summary(F.col("words")).alias("bits"),
-        F.slice("words", F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int")).alias("prefix"),
+        # Words that share these 31 bits only add pairs to verify.
+        F.transform(prefix, lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("prefix"),
     )
     rows = saved(rows, "lines")
     place = F.struct("doc_id", "line_no")
@@ -114,18 +112,17 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sets = saved(sets.select("set_id", "s.*"), "line-sets")
 
     pairs = saved(similar_sets(sets, least), "similar-lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = saved(wanted.join(sets, "set_id").select("set_id", "first.*"), "wanted-lines")
-    ids = saved(wanted.select("doc_id").distinct(), "wanted-documents")
-    found = lines_of(docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi"))
-    same = found["doc_id"].eqNullSafe(wanted["doc_id"]) & (found["line_no"] == wanted["line_no"])
-    full = found.join(wanted, same).select("set_id", "words").dropDuplicates(["set_id"])
-    full = saved(full, "line-words")
-    a, b = (full.select(F.col("set_id").alias(s), F.col("words").alias(f"{s}_words")) for s in "ab")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    # Per document, the lines to read again; no more than it has.
+    wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line_no", "set_id", "first")).alias("wanted"))
+    wanted = saved(wanted.withColumnRenamed("doc_id", "of"), "wanted-lines")
+    found = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    full = found.select("w.set_id", "w.first", words_of(F.get("lines", F.col("w.line_no"))).alias("words"))
+    full = full.dropDuplicates(["set_id"])
+    a, b = (full.select(F.col("set_id").alias(s), F.col("first").alias(f"{s}_first"), F.col("words").alias(f"{s}_words")) for s in "ab")
     shared = F.size(F.array_intersect("a_words", "b_words"))
     jaccard = shared / (F.size("a_words") + F.size("b_words") - shared)
-    first_a, first_b = (sets.select(F.col("set_id").alias(s), F.col("first").alias(f"{s}_first")) for s in "ab")
-    linked = pairs.join(a, "a").join(b, "b").where(jaccard >= least - 1e-9).select("a", "b").join(first_a, "a").join(first_b, "b")
+    linked = pairs.join(a, "a").join(b, "b").where(jaccard >= least - 1e-9)
     in_order = F.when(F.col("a_first") < F.col("b_first"), F.array("a", "b")).otherwise(F.array("b", "a"))
     linked = saved(linked.select(in_order.alias("pair")), "line-links")
 

@@ -284,7 +284,7 @@ def test_estimates_sum_to_one(spark):
 def test_similar_lines_by_brute_force(spark):
     rng = random.Random(13)
     lines = [" ".join(rng.choice(WORDS[:12]) for _ in range(rng.randint(0, 14))) for _ in range(120)]
-    lines += [" ".join([*line.split(), "extra"]) for line in lines[:60]] + ["", "  ", "The hot line"] * 10
+    lines += [" ".join([*line.split(), "extra"]) for line in lines[:60]] + ["", "  ", " \t", "The hot line"] * 10
     rng.shuffle(lines)
     rows = [(i, "\n".join(lines[i * 5 : i * 5 + 5]), None, None) for i in range(len(lines) // 5)]
     flat = [((i, n), frozenset(x.lower().split())) for i, t, *_ in rows for n, x in enumerate(t.split("\n"))]
