@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabspark.functions.columns import file_month
 from cabspark.operators import quality
 from cabspark.operators.enrich import ENRICHED_COLUMNS, enrich_trips
 from cabspark.operators.fleets import merge_fleets
@@ -46,6 +47,7 @@ ALL_TRIPS_SCHEMA = (
     "pickup_datetime date, dropoff_datetime date, passenger_count bigint, trip_distance double, "
     "start_lon double, start_lat double, end_lon double, end_lat double, fleet string, start_date date"
 )
+ENRICHED_SCHEMA = ALL_TRIPS_SCHEMA.removesuffix(", fleet string, start_date date")
 LOAD_PROJECT = "trip-load-v2"
 COMPARE_PROJECT = "trip-compare-v2"
 
@@ -79,7 +81,7 @@ def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_mo
 
 def read_trips(wh: Warehouse, name: str = "trips", with_file_name: bool = False) -> DataFrame:
     cols = [*TRIP_COLUMNS, "file_name"] if with_file_name else list(TRIP_COLUMNS)
-    return wh.read(name, TRIPS_SCHEMA).select(*cols)
+    return wh.read_reloaded(name, TRIPS_SCHEMA, "start_date").select(*cols)
 
 
 def write_enriched(
@@ -141,10 +143,16 @@ def stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh: replace zones and trips, then write trips enriched with zone coordinates."""
+    """Full refresh: replace zones and trips, then write trips enriched with zone coordinates.
+
+    Once the zone file has passed its checks, the prior tables are emptied, so a
+    run that fails later leaves no old table beside new ones.
+    """
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
         parsed, n_zones = inputs.zone_table(spark, data_dir)
+        for name, schema in (("trips_enriched", ENRICHED_SCHEMA), ("trips", TRIPS_SCHEMA), ("zones", ZONE_SCHEMA)):
+            wh.replace(spark.createDataFrame([], schema), name)
         zones = write_zones(wh, parsed)
         trips = write_trips(wh, inputs.trips(spark, data_dir, keep_file_name=True))
         return write_enriched(wh, trips, zones, zone_rows=n_zones)
@@ -218,6 +226,13 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
     return spark.createDataFrame(rows, "method string, trip_rows bigint, enriched_rows bigint, matches_direct boolean")
 
 
+def trips_of_months(layouts: Sequence[DataFrame], months: Sequence[dt.date]) -> DataFrame:
+    """Unified trips of some file months. Their few file names are found first, so scans skip all other files' rows."""
+    names = union_all([df.select("file_name") for df in layouts]).where(file_month("file_name").isin(list(months)))
+    names = [r[0] for r in names.distinct().collect()]
+    return unify_trips([df.where(F.col("file_name").isin(names)) for df in layouts], keep_file_name=True)
+
+
 def reload_trip_months(
     spark: SparkSession,
     data_dir: str,
@@ -227,25 +242,22 @@ def reload_trip_months(
     """Rebuild only the chosen file months of the trips table from their source files.
 
     The trips table is first written by the direct load when absent. Rows of
-    the chosen months are recomputed from the sources and their partitions
-    replaced at commit (readers see the old or the new month); a chosen month
-    without input rows is left empty; other months are not touched. Default
-    months: the first and the last file month of the data.
+    the chosen months are read from their own source files alone and take the
+    place of the old ones all at once; a chosen month without input rows is
+    left empty; other months are not touched. Default months: the first and
+    the last file month of the data.
     """
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        if not exists(wh.path("trips")):
-            write_trips(wh, inputs.trips(spark, data_dir, tables, keep_file_name=True))
-        fresh = inputs.trips(spark, data_dir, tables, keep_file_name=True)
+        layouts = inputs.layouts(spark, data_dir, tables)
+        if not exists(join_path(wh.path("trips"), "_SUCCESS")):
+            write_trips(wh, unify_trips(layouts, keep_file_name=True))
         if months is None:
-            bounds = fresh.agg(F.min("start_date").alias("a"), F.max("start_date").alias("b")).first()
-            months = [m for m in (bounds["a"], bounds["b"]) if m is not None]
+            month = file_month("file_name")
+            bounds = union_all([df.select("file_name") for df in layouts]).agg(F.min(month), F.max(month)).first()
+            months = [m for m in bounds if m is not None]
         chosen = sorted(set(months))
-        rows = fresh.where(F.col("start_date").isin(chosen)).select(*TRIP_COLUMNS, "file_name")
-        # Months of the choice that still have source rows: at most len(chosen) values.
-        present = {r[0] for r in rows.select("start_date").distinct().collect()}
-        wh.replace_partitions(rows, "trips", ("start_date",))
-        wh.empty_partitions("trips", TRIPS_SCHEMA, "start_date", [m for m in chosen if m not in present])
+        wh.reload(trips_of_months(layouts, chosen), "trips", "start_date", chosen)
         return read_trips(wh)
 
 

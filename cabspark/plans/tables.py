@@ -2,8 +2,7 @@
 
 Tables are Parquet folders under a warehouse folder. A full refresh replaces
 a table whole (Spark's overwrite); a partitioned table can instead have only
-some partitions replaced (dynamic partition overwrite), which swaps each
-rewritten partition at commit so readers see the old or the new month.
+some partitions reloaded, which an index file switches over all at once.
 
 Every statement of a run is tagged by setting the Spark job description to
 the run's JSON tag; the SQL execution events in Spark's event log carry it,
@@ -12,15 +11,20 @@ so the run can later be timed like a SQL service's query log.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabspark.functions.runtag import run_tag
-from cabspark.sources.files import join_path
+from cabspark.sources.files import child_files, join_path, read_text, write_text
+
+# Spark ignores files whose names start with an underscore.
+INDEX = "_reloaded-"
 
 
 class Warehouse:
@@ -41,41 +45,37 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.path(name)
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> str:
-        """Rewrite only the partitions ``df`` has rows for; other partitions stay as they are."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
-        return self.path(name)
-
-    def empty_partitions(self, name: str, schema: str, column: str, values: Sequence) -> None:
-        """Leave partitions ``column = value`` of table ``name`` with no rows.
+    def reload(self, df: DataFrame, name: str, column: str, values: Iterable) -> None:
+        """Let ``df`` stand for the partitions ``column`` = one of ``values`` of table ``name``.
 
-        A static-partition ``INSERT OVERWRITE`` of an empty query, through a
-        catalog table declared over the folder for the duration of the call
-        (dropping it afterwards removes only the declaration, not the data).
+        The rows go to a folder of their own. A new index file beside the table's
+        partitions then names that folder for the values, so a reader sees all
+        their old rows or all their new ones, and a failed run changes nothing.
+        One reload of a table runs at a time. Replacing the table ends its index.
         """
-        if not values:
-            return
-        table = f"cabspark_reload_{uuid.uuid4().hex[:12]}"
-        data_cols = [c for c in schema.split(", ") if c.split()[0] != column]
-        part_type = next(c.split()[1] for c in schema.split(", ") if c.split()[0] == column)
-        self.spark.sql(
-            f"CREATE TABLE {table} ({', '.join(data_cols)}, {column} {part_type}) USING parquet "
-            f"PARTITIONED BY ({column}) LOCATION '{self.path(name)}'"
-        )
-        try:
-            nothing = ", ".join(f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}" for c in data_cols)
-            for value in values:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {part_type.upper()} '{value}') "
-                    f"SELECT {nothing} WHERE false"
-                )
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder = join_path(f"{name}_reloads", uuid.uuid4().hex)
+        df.write.partitionBy(column).parquet(self.path(folder))
+        number, index = self._index(name)
+        index |= {str(v): folder for v in values}
+        write_text(join_path(self.path(name), f"{INDEX}{number + 1:09d}.json"), json.dumps(index))
+
+    def _index(self, name: str) -> tuple[int, dict[str, str]]:
+        """The latest index of reloaded partitions: its number, and a folder for each value."""
+        files = [f for f in child_files(self.path(name)) if f.startswith(INDEX)]
+        if not files:
+            return 0, {}
+        return int(files[-1][len(INDEX) :].split(".")[0]), json.loads(read_text(join_path(self.path(name), files[-1])))
+
+    def read_reloaded(self, name: str, schema: str, column: str) -> DataFrame:
+        """Table ``name`` with its reloaded partitions in place of the first ones."""
+        _, index = self._index(name)
+        table = self.read(name, schema)
+        if index:
+            table = table.where(~F.coalesce(F.col(column).cast("string").isin(list(index)), F.lit(False)))
+        for folder in sorted(set(index.values())):
+            values = [v for v, f in index.items() if f == folder]
+            table = table.unionByName(self.read(folder, schema).where(F.col(column).cast("string").isin(values)))
+        return table
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read

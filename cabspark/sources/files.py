@@ -162,6 +162,31 @@ def child_folders(uri: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == fs.FileType.Directory)
 
 
+def child_files(uri: str) -> list[str]:
+    """Names of the files directly under ``uri``, in order (empty when it does not exist)."""
+    from pyarrow import fs
+
+    filesystem, inner = filesystem_of(uri)
+    infos = filesystem.get_file_info(fs.FileSelector(inner, recursive=False, allow_not_found=True))
+    return sorted(i.base_name for i in infos if i.type == fs.FileType.File)
+
+
+def read_text(uri: str) -> str:
+    filesystem, inner = filesystem_of(uri)
+    with filesystem.open_input_stream(inner) as handle:
+        return handle.read().decode()
+
+
+def write_text(uri: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    filesystem, inner = filesystem_of(uri)
+    folder, name = inner.rsplit("/", 1)
+    partial = f"{folder}/_writing-{uuid.uuid4().hex[:12]}-{name}"
+    with filesystem.open_output_stream(partial) as handle:
+        handle.write(text.encode())
+    filesystem.move(partial, inner)
+
+
 def remove_folder(uri: str) -> None:
     """Delete a folder and its contents; callers pass only folders they made in the same run."""
     filesystem, inner = filesystem_of(uri)
@@ -175,6 +200,7 @@ def join_path(*parts: str) -> str:
 
 __all__ = [
     "base_name",
+    "child_files",
     "child_folders",
     "filesystem_of",
     "copy_files",
@@ -185,4 +211,6 @@ __all__ = [
     "list_files",
     "local_path",
     "parquet_footers",
+    "read_text",
+    "write_text",
 ]

@@ -1,9 +1,10 @@
 """Physical plans: zones broadcast, year filters pushed into scans, no Python in row paths."""
 
+import datetime as dt
 import io
 from contextlib import redirect_stdout
 
-from cabspark.plans import inputs, maps, run_reports, trip_reports
+from cabspark.plans import inputs, loading, maps, run_reports, trip_reports
 
 
 def plan_text(df) -> str:
@@ -40,3 +41,8 @@ def test_row_paths_stay_in_the_jvm(spark, sf001):
 def test_statement_fold_has_a_partial_step(spark, sf001):
     text = plan_text(run_reports.parse_query_log(spark, sf001))
     assert "partial_first" in text
+
+
+def test_a_month_reload_scans_only_its_files(spark, sf001):
+    text = plan_text(loading.trips_of_months(inputs.layouts(spark, sf001, ("yellow_trips_c",)), [dt.date(2020, 1, 1)]))
+    assert "EqualTo(file_name,yellow_tripdata_2020-01.parquet)" in text or "In(file_name, [yellow_tripdata_2020-01.parquet])" in text
