@@ -27,6 +27,7 @@ from cabspark.functions.columns import (
     summed_or_zero,
     trip_date,
 )
+from cabspark.sources.files import columns_with_nulls
 from cabspark.sources.trips import FILE_NAME
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -269,16 +270,19 @@ def infer_schema(layouts: Sequence[DataFrame]) -> DataFrame:
 
     Each distinct ``file_name`` is one file holding its layout's columns. A
     column is nullable when some file lacks it or some row holds NULL in it.
-    Per layout, one aggregation pass per file computes NULL presence for all
-    columns at once (partial aggregation keeps a large file from piling onto
-    one task); the per-file rows are then stacked into per-column rows.
+    Layouts are tables read whole: their Parquet footers tell which columns hold
+    NULLs, so the scan reads the file names and only columns without such counts.
     """
     target = dict(widened_schema(layouts))
     per_file = []
     for df in layouts:
         fields = resolve_fields(df)
         keys = [k for k in fields if k != FILE_NAME]
-        flags = [F.max(F.col(f"`{fields[k].name}`").isNull()).alias(f"n{i}") for i, k in enumerate(keys)]
+        known = columns_with_nulls(df)
+        has_null = [
+            F.lit(known[c]) if c in known else F.col(f"`{c}`").isNull() for c in (fields[k].name for k in keys)
+        ]
+        flags = [F.max(c).alias(f"n{i}") for i, c in enumerate(has_null)]
         files = df.groupBy(F.col(FILE_NAME).alias("f")).agg(*flags)
         entries = [F.struct(F.lit(FILE_NAME).alias("column_name"), F.lit(False).alias("has_null"))]
         entries += [F.struct(F.lit(k).alias("column_name"), F.col(f"n{i}").alias("has_null")) for i, k in enumerate(keys)]

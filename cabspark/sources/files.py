@@ -15,7 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FOOTER_SCHEMA = "path string, file_name string, num_rows bigint, schema_text string, null_columns array<string>"
+FOOTER_SCHEMA = (
+    "path string, file_name string, num_rows bigint, schema_text string, null_columns array<string>, "
+    "with_nulls array<string>, uncounted array<string>"
+)
 COPY_SCHEMA = "path string, file_name string, target string, size_bytes bigint, status string"
 
 
@@ -60,6 +63,21 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _null_counts(meta) -> tuple[list[str], list[str]]:
+    """Columns a Parquet footer counts NULLs in, and those it has no count for."""
+    found, uncounted = set(), set()
+    for group in (meta.row_group(i) for i in range(meta.num_row_groups)):
+        for column in (group.column(i) for i in range(group.num_columns)):
+            name, stats = column.path_in_schema, column.statistics
+            if "." in name:  # a part of a nested column tells nothing about the whole
+                uncounted |= {name, name.split(".")[0]}
+            elif stats is None or not stats.has_null_count:
+                uncounted.add(name)
+            elif stats.null_count:
+                found.add(name)
+    return sorted(found), sorted(uncounted - found)
+
+
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow as pa
     import pyarrow.parquet as pq
@@ -73,12 +91,13 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 schema = meta.schema.to_arrow_schema().remove_metadata()
             nulls = [f.name for f in schema if pa.types.is_null(f.type)]
             text = ";".join(f"{f.name}:{f.type}" for f in schema)
-            rows.append((path, base_name(path), meta.num_rows, text, nulls))
-        yield pd.DataFrame(rows, columns=["path", "file_name", "num_rows", "schema_text", "null_columns"])
+            rows.append((path, base_name(path), meta.num_rows, text, nulls, *_null_counts(meta)))
+        names = ["path", "file_name", "num_rows", "schema_text", "null_columns", "with_nulls", "uncounted"]
+        yield pd.DataFrame(rows, columns=names)
 
 
 def parquet_footers(spark: SparkSession, listing: DataFrame) -> DataFrame:
-    """One row per Parquet file: row count, schema text and null-typed columns.
+    """One row per Parquet file: row count, schema text, null-typed columns and where NULLs are.
 
     Footers are read on executors; the listing is spread over tasks so a
     collection of thousands of files is inspected in parallel.
@@ -87,6 +106,24 @@ def parquet_footers(spark: SparkSession, listing: DataFrame) -> DataFrame:
     return listing.select("path").repartition(n).mapInPandas(_read_footers, FOOTER_SCHEMA)
 
 
+def columns_with_nulls(df: DataFrame) -> dict[str, bool]:
+    """Whether each column of a Parquet table read whole holds a NULL, as far as all footers tell.
+
+    Columns without counts are left out, and so is every column of a relation without files.
+    """
+    spark, paths = df.sparkSession, df.inputFiles()
+    if not paths:
+        return {}
+    footers = parquet_footers(spark, spark.createDataFrame([(p,) for p in paths], "path string"))
+    entries = F.concat(
+        F.transform("with_nulls", lambda c: F.struct(c.alias("name"), F.lit(True).alias("found"))),
+        F.transform("uncounted", lambda c: F.struct(c.alias("name"), F.lit(False).alias("found"))),
+    )
+    told = footers.select(F.inline(entries)).groupBy("name").agg(F.max("found").alias("found")).collect()
+    found = {r["name"]: r["found"] for r in told}
+    return {c: c in found for c in df.columns if found.get(c, True)}
+
+
 def _copy_batches(dest: str, run_id: str):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -202,6 +239,7 @@ __all__ = [
     "base_name",
     "child_files",
     "child_folders",
+    "columns_with_nulls",
     "filesystem_of",
     "copy_files",
     "exists",

@@ -46,3 +46,8 @@ def test_statement_fold_has_a_partial_step(spark, sf001):
 def test_a_month_reload_scans_only_its_files(spark, sf001):
     text = plan_text(loading.trips_of_months(inputs.layouts(spark, sf001, ("yellow_trips_c",)), [dt.date(2020, 1, 1)]))
     assert "EqualTo(file_name,yellow_tripdata_2020-01.parquet)" in text or "In(file_name, [yellow_tripdata_2020-01.parquet])" in text
+
+
+def test_schema_inference_scans_file_names_only(spark, sf001):
+    text = plan_text(loading.infer_trip_schema(spark, sf001))
+    assert text.count("ReadSchema: struct<file_name:string>") == text.count("ReadSchema") == 4
