@@ -2,10 +2,10 @@
 
 1. Seeds: every run of four words of a test item. Each training text is looked
    through for seeds once; around its hits it gives up a passage a little longer
-   than the item.
-2. Rarity: the documents that hold each seed are counted over the whole corpus. The
-   commonest seeds of an item (stock phrases) don't count as evidence; a passage
-   needs one of the others.
+   than the item. However common a seed is, every passage counts: the seeds left in an
+   edited copy are just those that other copies of the item make common.
+2. Bound: a passage scores no more than the item has words that stand in it. Passages
+   that can't reach the limit, such as stock phrases alone, end here.
 3. Smith-Waterman alignment of the passage with the item, word by word: +1 for a
    match, -1 for a changed, added or missing word. The score over the item's length
    says how much of the item is there; 1 is a verbatim copy.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.llm.tables import saved
@@ -35,9 +35,8 @@ from cabspark.llm.tables import saved
 WORD = re.compile(r"\w+")
 SEED_WORDS = 4
 ITEMS_AT_ONCE = 20_000
-RARE_SHARE = 0.75
 
-PASSAGES = "doc_id long, item_id long, start int, words array<string>, seeds array<int>"
+PASSAGES = "doc_id long, item_id long, start int, words array<string>"
 ALIGNED = "doc_id long, item_id long, score double, start int, end int"
 
 
@@ -54,7 +53,7 @@ class SeedIndex:
     """Where each seed stands in the items of one block."""
 
     def __init__(self, items: list[tuple[int, list[str]]]):
-        self.length = {item: len(words) for item, words in items}
+        self.words = dict(items)
         self.places: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for item, words in items:
             for at, seed in enumerate(seeds_of(words)):
@@ -62,28 +61,32 @@ class SeedIndex:
         self.vocabulary = {w for seed in self.places for w in seed}
         self.sizes = sorted({len(s) for s in self.places}, reverse=True)
 
-    def passages(self, words: list[str]) -> Iterator[tuple[int, int, int, list[int]]]:
-        """Item, first and last word of a passage worth aligning, and the item's seeds in it."""
+    def passages(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Item, and first and last (exclusive) word of a passage around its seeds."""
         known = np.fromiter(map(self.vocabulary.__contains__, words), bool, len(words))
-        hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        hits: dict[int, list[int]] = defaultdict(list)
         for n in self.sizes:
             if len(words) < n:
                 continue
             runs = np.lib.stride_tricks.sliding_window_view(known, n).all(axis=1)
             for i in np.flatnonzero(runs).tolist():
                 for item, at in self.places.get(tuple(words[i : i + n]), ()):
-                    hits[item].append((i - at, at))
+                    hits[item].append(i - at)
         for item, found in hits.items():
-            length = self.length[item]
+            length = len(self.words[item])
             slack = length // 4 + 2
             found.sort()
-            first, last, seeds = found[0][0], found[0][0], set()
-            for start, at in [*found, (1 << 60, 0)]:
+            first = last = found[0]
+            for start in [*found, 1 << 60]:
                 if start - last > slack:
-                    yield item, max(0, first - slack), min(len(words), last + length + slack), sorted(seeds)
-                    first, seeds = start, set()
+                    yield item, max(0, first - slack), min(len(words), last + length + slack)
+                    first = start
                 last = start
-                seeds.add(at)
+
+    def can_reach(self, least: float, item: int, passage: list[str]) -> bool:
+        """Whether enough of the item's words stand in the passage, in whatever order."""
+        words = self.words[item]
+        return sum(map(set(passage).__contains__, words)) / len(words) >= least
 
 
 def align(passage: list[str], item: list[str]) -> tuple[int, int, int]:
@@ -106,8 +109,8 @@ def align(passage: list[str], item: list[str]) -> tuple[int, int, int]:
     return score, end - back, end
 
 
-def passages(docs: DataFrame, items: list[tuple[int, list[str]]]) -> DataFrame:
-    """Passages of all documents that share a seed with one of ``items``."""
+def passages(docs: DataFrame, items: list[tuple[int, list[str]]], least: float) -> DataFrame:
+    """Passages of all documents that share a seed with one of ``items`` and may score ``least``."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,30 +119,19 @@ def passages(docs: DataFrame, items: list[tuple[int, list[str]]]) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = words_of(text.as_py())
-                for item, a, b, seeds in index.passages(words):
-                    rows.append((doc_id.as_py(), item, a, words[a:b], seeds))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32())]
+                for item, a, b in index.passages(words):
+                    if index.can_reach(least, item, words[a:b]):
+                        rows.append((doc_id.as_py(), item, a, words[a:b]))
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                names=["doc_id", "item_id", "start", "words", "seeds"],
+                names=["doc_id", "item_id", "start", "words"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look, PASSAGES)
 
 
-def with_rare_seed(found: DataFrame) -> DataFrame:
-    """Passages with a seed that isn't among the commonest quarter of its item's seeds, by documents."""
-    seeds = found.select("doc_id", "item_id", F.explode("seeds").alias("seed")).distinct()
-    counted = seeds.groupBy("item_id", "seed").count()
-    rank = F.percent_rank().over(Window.partitionBy("item_id").orderBy("count"))
-    common = counted.select("item_id", "seed", rank.alias("rank")).where(F.col("rank") > RARE_SHARE)
-    common = common.groupBy("item_id").agg(F.collect_set("seed").alias("common"))
-    return found.join(common, "item_id", "left").where(
-        F.col("common").isNull() | (F.size(F.array_except("seeds", "common")) > 0)
-    )
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents and the items they hold: score of the best passage, and its first and last word.
 
@@ -158,7 +150,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
         # A repeated id may stand for different texts: each gets a number of its own.
         texts = dict(enumerate(w for _, w in rows if w))
         names = dict(enumerate(i for i, w in rows if w))
-        found = with_rare_seed(saved(passages(docs, list(texts.items())), "passages"))
+        found = passages(docs, list(texts.items()), least)
         shared = spark.sparkContext.broadcast((texts, names))
 
         def score(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -174,7 +166,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
 
         # Common passages come in by the thousand from few tasks: deal them out before aligning.
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = found.select("doc_id", "item_id", "start", "words").repartition(tasks, "doc_id", "start")
+        spread = found.repartition(tasks, "doc_id", "start")
         scored = spread.mapInPandas(score, ALIGNED)
         out = scored if out is None else out.unionAll(scored)
     best = F.max(F.struct("score", (-F.col("start")).alias("early"), "end")).alias("best")

@@ -178,6 +178,16 @@ def test_benchmark_passages_are_found(spark, odd_docs, no_docs):
     assert sorted(r.doc_id for r in found.collect()) == [4, 5]
 
 
+@pytest.mark.parametrize("length", [16, 30, 59])
+def test_edited_copies_are_found_beside_unedited_ones(spark, length):
+    rng = random.Random(length)
+    item = [f"word{i}" for i in range(length)]
+    edited = [w if i % 5 != 4 else "changed" for i, w in enumerate(item)]
+    rows = [(i, " ".join([prose(rng), *copy, prose(rng)]), None, None) for i, copy in enumerate([item, edited])]
+    found = decontaminate.contaminated(table(spark, rows), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {0, 1}
+
+
 def share_by_hand(tree: dict, weights: dict, room: dict, given: float, path: tuple = ()) -> dict:
     """Fill siblings by weight, again and again, until the tokens or the room are used up."""
     if not tree:
