@@ -39,16 +39,17 @@ LOOKALIKES = dict(
     )
 )
 DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
-SPELLED = "|".join(DIGITS)
+SPELLED = f"(?a:{'|'.join(DIGITS)})"  # ASCII letters only: ſ or ı would match s or i
+# White space is taken from its start only, which keeps long runs of it linear.
 PHRASE = re.compile(
-    r"\s*[\[({<]\s*(?:(?P<at>at|@)|(?P<dot>dot|\.))\s*[\])}>]\s*"
-    r"|\s+(?P<bare_at>at)\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot|\.[a-z]))"
+    r"(?:(?<!\s)\s+)?[\[({<]\s*(?:(?P<at>at|@)|(?P<dot>dot|\.))\s*[\])}>]\s*"
+    r"|(?<!\s)\s+(?P<bare_at>at)\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot|\.[a-z]))"
     r"|(?<=[a-z0-9])\s+(?P<bare_dot>dot)\s+(?=[a-z0-9])"
-    rf"|\b(?P<digit>{SPELLED})\b|\b(?P<plus>plus)\s+(?=[0-9]|(?:{SPELLED})\b)",
+    rf"|\b(?P<digit>{SPELLED})\b|\b(?P<plus>plus)\s+(?=[0-9]|{SPELLED}\b)",
     re.IGNORECASE,
 )
-# Cheap signs that a text may hold a disguise at all.
-SIGNS = re.compile(rf"[^\x00-ɏ]|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\bdot\b|\b(?:{SPELLED})\W+(?:{SPELLED}|[0-9])\b", re.IGNORECASE)
+# Characters that may pass for others. A text without them and without a PHRASE holds no disguise.
+UNUSUAL = re.compile(r"[^\x00-ɏ]")
 
 
 def luhn(digits: str) -> bool:
@@ -129,7 +130,7 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
 
 def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """What is found only after undoing disguises, at its place in the source."""
-    if not SIGNS.search(text):
+    if not UNUSUAL.search(text) and not PHRASE.search(text):
         return []
     clear, begins, ends = undisguise(text)
     if clear == text:

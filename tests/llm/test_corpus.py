@@ -367,10 +367,29 @@ def test_disguised_personal_data_is_mapped_back(kind, shown):
     assert (kind, text.index(shown), text.index(shown) + len(shown)) in found
 
 
+@pytest.mark.parametrize(
+    ("kind", "shown"),
+    [
+        ("email", "jane at example.org"),
+        ("email", "jane at example dot org"),
+        ("email", "jane (at) example.org"),
+        ("email", "jane@example [.] org"),
+        ("phone", "plus 49 30 1234567"),
+        ("card", "4111 1111 1111 111 one"),
+        ("ip", "10.0.0.seven"),
+    ],
+)
+def test_one_disguise_in_an_otherwise_plain_text_is_found(kind, shown):
+    text = f"Write: {shown}, please"
+    found = pii.find_disguised(text, pii.find(text))
+    assert (kind, text.index(shown), text.index(shown) + len(shown)) in found
+
+
 def test_personal_data_of_odd_tables(odd_docs, no_docs):
     got = pii.find_personal_data(odd_docs).collect()
     assert len(got) == len(odd_rows()) and {r.spans for r in got} == {""}
     assert pii.find_personal_data(no_docs).count() == 0
+    assert pii.find_disguised("ſix and fıve", []) == []
     assert pii.find_disguised("one man sat at the dot, two by two", []) == []
 
 
