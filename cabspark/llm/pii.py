@@ -4,7 +4,8 @@ Plain ones are found in the text as written. Then two transducers rewrite it, ea
 character remembering the source span it stands for: one character by character (look-alike
 letters, full-width forms, digits of other scripts, invisible characters), one phrase by
 phrase (``(at)``, ``[dot]``, spelled digits, ``plus``). What the same patterns find in the
-result is mapped back to source positions and added, unless it touches a plain find.
+result is mapped back to source positions and added, unless a plain find of its kind covers
+it whole: a plain find may be just the tail of a disguised one.
 
 Rows: null and empty texts have no finds. Positions count code points, ends are exclusive.
 Repeated rows are each searched.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -135,13 +137,13 @@ def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[s
     clear, begins, ends = undisguise(text)
     if clear == text:
         return []
-    spans = [(kind, begins[a], ends[b - 1]) for kind, a, b in find(clear)]
-    taken = sorted((a, b) for _, a, b in plain)
-    out, i = [], 0
-    for kind, a, b in sorted(spans, key=lambda s: s[1]):
-        while i < len(taken) and taken[i][1] <= a:
-            i += 1
-        if i == len(taken) or taken[i][0] >= b:
+    starts = {k: [a for kind, a, _ in plain if kind == k] for k in KINDS}
+    stops = {k: [b for kind, _, b in plain if kind == k] for k in KINDS}
+    out = []
+    for kind, a, b in find(clear):
+        a, b = begins[a], ends[b - 1]
+        at = bisect_right(starts[kind], a) - 1  # finds of a kind don't overlap: only this one can cover it
+        if at < 0 or stops[kind][at] < b:
             out.append((kind, a, b))
     return out
 

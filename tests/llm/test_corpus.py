@@ -385,6 +385,21 @@ def test_one_disguise_in_an_otherwise_plain_text_is_found(kind, shown):
     assert (kind, text.index(shown), text.index(shown) + len(shown)) in found
 
 
+@pytest.mark.parametrize(
+    ("kind", "shown", "tail"),
+    [
+        ("email", "jаne@example.org", "ne@example.org"),  # the first a is Cyrillic
+        ("email", "john dot smith@example.com", "smith@example.com"),
+        ("phone", "+49 30 123456 seven", "+49 30 123456"),
+    ],
+)
+def test_whole_disguised_find_stands_beside_its_plain_part(kind, shown, tail):
+    text = f"a@example.net, {shown}, b@example.net"
+    plain = pii.find(text)
+    assert (kind, text.index(tail), text.index(tail) + len(tail)) in plain
+    assert pii.find_disguised(text, plain) == [(kind, text.index(shown), text.index(shown) + len(shown))]
+
+
 def test_personal_data_of_odd_tables(odd_docs, no_docs):
     got = pii.find_personal_data(odd_docs).collect()
     assert len(got) == len(odd_rows()) and {r.spans for r in got} == {""}
