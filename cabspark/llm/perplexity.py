@@ -1,10 +1,17 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney n-gram model of trusted text.
 
-The model reads characters: the ALPHABET - 1 commonest ones of the corpus and one
-symbol for all others, in runs of ORDER. That bounds its size whatever the corpus holds,
-while its counts take in every trusted document. Counts are summed and joined as tables,
-sharded by hash: each run meets its history's totals, then the estimate of its shorter
-run. The estimates, at most ALPHABET ** ORDER of them, go to every task that scores text.
+The model reads words, in runs of up to ORDER. Every run of all trusted text is counted,
+so the model grows with the text. Its tables are sharded by the runs' hashes, and no task
+holds more than its share of them.
+
+A text's log-probability is a sum over its runs: ``gain``, what the model knows of a run
+beyond the shorter run it ends with, and ``bow``, what a run leaves for words not seen
+after it. Runs the model doesn't know add nothing. So texts are scored by one join: each
+block of documents gives a row for every different run, with the places of the documents
+that hold it. However common a run is, it has one row a block.
+
+Words are lower-cased; a punctuation mark is a word, and so is each character of scripts
+written without spaces. Texts start and end with a mark of their own.
 
 A document stays if its perplexity is at most the given quantile of trusted documents in
 its language, or of all trusted documents if its language has none. Every fifth trusted
@@ -18,58 +25,80 @@ text stays. Repeated rows are each judged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cabspark.llm.tables import saved
 
-ALPHABET = 48
-ORDER = 4
-CHARS_AT_ONCE = 1_000_000
-
-
-def points_of(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
-
-
-def runs(text: str | None, symbols: np.ndarray) -> np.ndarray:
-    """Each character with the ORDER - 1 before it, as one number. Texts start after spaces."""
-    s = np.concatenate([symbols[[32] * (ORDER - 1)], symbols[points_of(text)]]).astype(np.int32)
-    return reduce(lambda total, n: total * ALPHABET + s[n : len(s) - ORDER + 1 + n], range(1, ORDER), s[: len(s) - ORDER + 1])
-
-
-def summed(docs: DataFrame, size: int, find) -> DataFrame:
-    """``key`` and ``n``: occurrences over all texts of the numbers under ``size`` that ``find`` gives."""
+ORDER = 2
+BYTES_AT_ONCE = 8_000_000
+SUMS_AT_ONCE = 2_000_000
+START, END = np.uint64(1), np.uint64(2)
+ALONE = r"([^\pL\pM\pN\s]|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of bounded size, each of fewer than 2 ** 16 rows."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    part = size // BYTES_AT_ONCE + np.arange(len(size)) // 60_000
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
+    for a, b in zip(edges, edges[1:], strict=False):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ x >> np.uint64(32)
+
+
+def runs(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """Words of each text with its end, and for each order: text, hash, hash without the last and without the first word."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), ALONE, r" \1 ")
+    split = pc.utf8_split_whitespace(spaced)
+    of, words = pc.list_parent_indices(split), pc.list_flatten(split)
+    there = pc.not_equal(words, "")
+    of, words = of.filter(there).to_numpy().astype(np.int64), words.filter(there).dictionary_encode()
+    hashes = np.array([xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)
+    n = np.bincount(of, minlength=len(texts))
+    first = np.cumsum(n + 2) - n - 2
+    seq = np.full(len(of) + 2 * len(texts), END)
+    seq[first] = START
+    seq[np.arange(len(of)) + 2 * of + 1] = hashes[words.indices.to_numpy()]
+    text, place = np.repeat(np.arange(len(texts)), n + 2), np.arange(len(seq)) - np.repeat(first, n + 2)
+    found, key = [(text, seq, np.zeros_like(seq), np.zeros_like(seq))], seq
+    for order in range(2, ORDER + 1):
+        history = np.roll(key, 1)
+        longer = mixed(history, seq)
+        whole = place >= order - 1
+        found.append((text[whole], longer[whole], history[whole], key[whole]))
+        key = longer
+    return n + 1, found
+
+
+def count_runs(docs: DataFrame) -> DataFrame:
+    """Every run of the texts, by hash, with its occurrences ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(size, np.int64), [], 0
         for batch in batches:
-            for text in batch["text"]:
-                waiting.append(find(text.as_py()))
-                held += len(waiting[-1])
-                if held > CHARS_AT_ONCE:
-                    np.add(total, np.bincount(np.concatenate(waiting), minlength=size), out=total)
-                    waiting, held = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=size)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64)), pa.array(total[at])], names=["key", "n"])
+            for block in blocks(batch):
+                for order, (_, key, history, suffix) in enumerate(runs(block["text"])[1], start=1):
+                    key, at, n = np.unique(key, return_index=True, return_counts=True)
+                    columns = [np.full(len(key), order, np.int32), *(c.view(np.int64) for c in (key, history[at], suffix[at])), n]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["size", "key", "history", "suffix", "n"])
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def learn_symbols(docs: DataFrame) -> np.ndarray:
-    """A symbol for each code point: the commonest characters have their own, the others share 0."""
-    common = summed(docs, 0x110000, points_of).orderBy(F.desc("n"), "key").limit(ALPHABET - 1).toPandas()["key"]
-    symbols = np.zeros(0x110000, np.uint8)
-    symbols[common.to_numpy(np.int64)] = np.arange(1, len(common) + 1)
-    return symbols
+    counted = docs.select("text").mapInArrow(count, "size int, key long, history long, suffix long, n long")
+    return counted.groupBy("size", "key", "history", "suffix").agg(F.sum("n").alias("n"))
 
 
 def discount(counts: DataFrame) -> Column:
@@ -81,37 +110,83 @@ def discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
 
 
-def estimates(counts: DataFrame) -> np.ndarray:
-    """Log-probability of every run's last symbol after the others."""
-    levels = [counts]
-    for order in range(ORDER - 1, 0, -1):  # shorter runs count the different symbols before them
-        levels.append(levels[-1].groupBy((F.col("key") % ALPHABET**order).alias("key")).agg(F.count("*").alias("n")))
-    p = np.full(1, 1 / ALPHABET)
-    for order, level in enumerate(reversed(levels), start=1):
-        level = level.withColumns({"history": F.floor(F.col("key") / ALPHABET), "off": discount(level)})
-        totals = level.groupBy("history").agg(F.sum("n").alias("total"), F.sum("off").alias("off_total"))
-        joined = level.join(totals, "history").select("key", "history", (F.col("n") - F.col("off")) / F.col("total"), F.col("off_total") / F.col("total"))
-        rows = joined.toArrow()
-        key, history, own, spare = (rows.column(i).to_numpy() for i in range(4))
-        weight = np.ones(ALPHABET ** (order - 1))
-        weight[history] = spare
-        shorter = np.arange(ALPHABET**order) % max(ALPHABET ** (order - 1), 1) if order > 1 else np.zeros(ALPHABET, np.int64)
-        p = np.repeat(weight, ALPHABET) * p[shorter]
-        p[key] += own
-    return np.log(p).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, symbols: np.ndarray, logs: np.ndarray) -> Column:
-    """A column: perplexity of the text, null if it is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast((symbols, logs))
-
-    @F.pandas_udf("double")
-    def perplexity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        symbols, logs = shared.value
-        for texts in batches:
-            yield pd.Series([float(np.exp(-logs[runs(t, symbols)].mean(dtype=np.float64))) if t else None for t in texts], dtype="float64")
+def estimates(counts: DataFrame) -> tuple[DataFrame, float]:
+    """``key``, ``gain`` and ``bow`` of every run, and the log-probability of an unknown word."""
+    levels = {ORDER: counts.where(F.col("size") == ORDER)}
+    for size in range(ORDER - 1, 0, -1):  # shorter runs count the different words before them, if there can be any
+        before = levels[size + 1].groupBy(F.col("suffix").alias("key")).agg(F.count("*").alias("before"))
+        level = counts.where(F.col("size") == size).join(before, "key", "left")
+        levels[size] = saved(level.select("key", "history", "suffix", F.coalesce("before", "n").alias("n")), "run-counts")
+    words = levels[1].where(F.col("key") != int(START))
+    words = words.withColumn("off", discount(words))
+    total, off, different = words.agg(F.sum("n"), F.sum("off"), F.count("*")).first()
+    unknown = off / total / (different + 1)
+    p = words.select("key", ((F.col("n") - F.col("off")) / total + unknown).alias("p"))
+    none = F.lit(0.0)
+    parts = [p.select("key", (F.log("p") - math.log(unknown)).alias("gain"), none.alias("bow"))]
+    for size in range(2, ORDER + 1):
+        level = levels[size].withColumn("off", discount(levels[size]))
+        spare = level.groupBy("history").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("spare"))
+        shorter = p.select(F.col("key").alias("suffix"), F.col("p").alias("shorter"))
+        joined = level.join(spare, "history").join(shorter, "suffix")
+        backed = F.col("spare") * F.col("shorter")
+        p = saved(joined.select("key", ((F.col("n") - F.col("off")) / F.col("total") + backed).alias("p"), backed.alias("backed")), "run-estimates")
+        parts.append(p.select("key", F.log(F.col("p") / F.col("backed")).alias("gain"), none.alias("bow")))
+        parts.append(spare.select(F.col("history").alias("key"), none.alias("gain"), F.log("spare").alias("bow")))
+    return reduce(DataFrame.unionAll, parts).groupBy("key").agg(F.sum("gain").alias("gain"), F.sum("bow").alias("bow")), math.log(unknown)
+
+
+def perplexities(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """``doc_id``, ``lang`` and ``perplexity`` of every row, null if its text is empty."""
+    kept = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, words long"
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        names = ["key", "row", "places", "doc_id", "lang", "words"]
+        for batch in batches:
+            for block in blocks(batch):
+                n, found = runs(block["text"])
+                rows = np.arange(row, row + len(block))
+                words = pa.array(n, pa.int64(), mask=~pc.fill_null(pc.greater(pc.binary_length(block["text"]), 0), False).to_numpy(zero_copy_only=False))
+                empty = pa.array([b""] * len(block), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(block), pa.int64()), pa.array(rows), empty, block["doc_id"], block["lang"], words], names=names)
+                for text, key, _, _ in found:
+                    order = np.argsort(key, kind="stable")
+                    key, text = key[order], text[order].astype("<u2")
+                    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+                    offsets = (np.r_[starts, len(key)] * 2).astype(np.int32)
+                    places = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+                    nulls = [pa.nulls(len(starts), block[c].type) for c in ("doc_id", "lang")]
+                    columns = [pa.array(key[starts].view(np.int64)), pa.array(np.full(len(starts), row)), places, *nulls, pa.nulls(len(starts), pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                row += len(block)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed() -> pa.RecordBatch:
+            row, at = np.unique(np.concatenate([r for r, _ in waiting]), return_inverse=True)
+            total = np.bincount(at, np.concatenate([s for _, s in waiting]), len(row))
+            waiting[:] = [(row, total)]
+            return pa.RecordBatch.from_arrays([pa.array(row), pa.array(total)], names=["row", "score"])
+
+        waiting, held = [], 0
+        for batch in batches:
+            places, score = batch["places"], batch["score"].to_numpy()
+            n = pc.binary_length(places).to_numpy() // 2
+            at = np.frombuffer(b"".join(places.to_pylist()), "<u2")
+            waiting.append((np.repeat(batch["row"].to_numpy(), n) + at, np.repeat(score, n)))
+            held += len(at)
+            if held > SUMS_AT_ONCE:
+                summed()
+                held = 0
+        if waiting:
+            yield summed()
 
-    return perplexity("text")
+    dealt = saved(docs.select("doc_id", "text", "lang").mapInArrow(deal, f"key long, row long, places binary, {kept}"), "document-runs")
+    scores = model.select("key", (F.col("gain") + F.col("bow")).alias("score"))
+    known = dealt.where("length(places) > 0").select("key", "row", "places").join(scores, "key").select("row", "places", "score")
+    sums = known.mapInArrow(add, "row long, score double").groupBy("row").agg(F.sum("score").alias("score"))
+    each = F.exp(-(F.coalesce("score", F.lit(0.0)) / F.col("words") + unknown))
+    return dealt.where("length(places) = 0").join(sums, "row", "left").select("doc_id", "lang", each.alias("perplexity"))
 
 
 def quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
@@ -121,12 +196,11 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> Dat
     set_aside = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(5)) == 0
     # Trusted ids grow with the corpus, so they are never broadcast: the plan is the same at every size.
     texts = docs.where(~set_aside).where("text != ''").join(trusted.hint("merge"), "doc_id")
-    symbols = learn_symbols(docs)
-    counts = saved(summed(texts, ALPHABET**ORDER, lambda t: runs(t, symbols)), "runs")
+    counts = saved(count_runs(texts), "runs")
     if counts.isEmpty():
         kept = F.coalesce(F.length("text") > 0, F.lit(False)).alias("kept")
         return docs.select("doc_id", "lang", *(F.lit(None).cast("double").alias(c) for c in ("perplexity", "threshold")), kept)
-    scored = saved(docs.select("doc_id", "lang", perplexities(docs, symbols, estimates(counts)).alias("perplexity")), "perplexities")
+    scored = saved(perplexities(docs, *estimates(counts)), "perplexities")
     good = scored.join(trusted, "doc_id").where(set_aside).where("perplexity is not null")
     cut = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     limits = saved(good.groupBy(F.col("lang").alias("of")).agg(cut.alias("own")), "thresholds")

@@ -284,11 +284,32 @@ def test_perplexity_separates_noise(spark, odd_docs, no_docs):
 
 
 def test_estimates_sum_to_one(spark):
-    rng = np.random.default_rng(12)
-    keys = rng.zipf(1.3, 3000) % perplexity.ALPHABET**perplexity.ORDER
-    counts = spark.createDataFrame([(int(k),) for k in keys], "key long").groupBy("key").agg(F.count("*").alias("n"))
-    p = np.exp(perplexity.estimates(counts).reshape(-1, perplexity.ALPHABET).astype(np.float64))
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-4) and (p > 0).all()
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice(WORDS[: rng.randint(1, 20)]) for _ in range(30)) for _ in range(60)]
+    model, unknown = perplexity.estimates(perplexity.count_runs(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])))
+    known = {r.key % 2**64: r for r in model.collect()}
+    gain = lambda key: known[key].gain if key in known else 0
+    words = [xxh64_intdigest(w) for w in WORDS[:20]]
+    for before in [int(perplexity.START), *words]:
+        pair = lambda w, before=before: int(perplexity.mixed(np.array([before], np.uint64), np.array([w], np.uint64))[0])
+        p = [np.exp(unknown + gain(w) + known[before].bow + gain(pair(w))) for w in [*words, int(perplexity.END)]]
+        assert sum(p) + np.exp(unknown + known[before].bow) == pytest.approx(1) and min(p) > 0
+
+
+def test_perplexity_tells_word_order_in_any_script(spark):
+    rng = random.Random(17)
+    letters = "ㄱㄴㄷㄹㅁㅂㅅㅇ"
+    chain = ["".join(rng.choices(letters, k=4)) for _ in range(40)]  # made-up words, each followed by the next
+    rows = []
+    for i in range(200):
+        at = rng.randrange(40)
+        words = [chain[(at + k) % 40] for k in range(40)]
+        if i % 10 == 0:
+            rng.shuffle(words)
+        rows.append((i, " ".join(words), "xx", None))
+    trusted = spark.range(150).where("id % 10 != 0").select(F.col("id").alias("doc_id"))
+    got = {r.doc_id: r.perplexity for r in perplexity.quality(table(spark, rows), trusted).collect()}
+    assert min(p for i, p in got.items() if i % 10 == 0) > 2 * max(p for i, p in got.items() if i % 10)
 
 
 def test_similar_lines_by_brute_force(spark):
