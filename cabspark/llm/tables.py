@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from cabspark.session import work_root
+from cabspark.sources.files import remove_folder
 
 
 def new_folder(spark, name: str) -> str:
@@ -14,12 +15,23 @@ def new_folder(spark, name: str) -> str:
     return f"{work_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back.
+class Stored:
+    """A table written once, for as long as the run needs it.
 
     The plan that follows starts from files, so a lost executor costs a re-read
     and not a re-run, and Spark knows the table's size when it plans a join.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df: DataFrame, name: str):
+        self.path = new_folder(df.sparkSession, name)
+        df.write.parquet(self.path)
+        self.table = df.sparkSession.read.schema(df.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        """Delete the files, once everything read from them is written."""
+        remove_folder(self.path)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back; the result may be read for good."""
+    return Stored(df, name).table
