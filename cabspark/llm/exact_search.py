@@ -119,6 +119,8 @@ def searcher(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, Best] = {}
         for pair in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+            if pair["width"] != pair["q_width"]:
+                continue
             as_rows = lambda name, kind: np.frombuffer(pair[name], kind).reshape(-1, pair["width"])
             whole = lambda name: np.frombuffer(pair[name], np.int64)
             own = best.setdefault(pair["q_block"], Best(whole("q_ids"), k))
@@ -145,8 +147,7 @@ def most_similar(embeddings: DataFrame, is_query: Column, k: int = 5) -> DataFra
     stored = saved(blocks(vectors.select(*named), BLOCK_ROWS), "vector-blocks")
     queries = saved(blocks(vectors.where(is_query).select(*named), QUERY_ROWS), "query-blocks")
     queries = queries.select(*(F.col(c).alias(f"q_{c}") for c in ("block", "width", "ids", "vectors")))
-    pairs = stored.drop("block").crossJoin(queries).where(F.col("width") == F.col("q_width"))
-    found = pairs.mapInArrow(searcher(k), FOUND)
+    found = stored.drop("block").crossJoin(queries).mapInArrow(searcher(k), FOUND)
     best_first = Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

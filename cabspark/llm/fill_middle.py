@@ -26,29 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabspark.llm.batches import slices, text_bytes
+
 MARKERS = {"P": b"<P>", "S": b"<S>", "M": b"<M>"}
 BYTES_AT_ONCE = 2_000_000
 ARRANGED = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output string"
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of at most BYTES_AT_ONCE bytes of text, or one text if it is longer."""
-    _, bounds = text_bytes(batch[column])
-    at = 0
-    while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BYTES_AT_ONCE, "right")) - 1)
-        yield batch.slice(at, end - at)
-        at = end
-
-
-def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' bytes in one array, and the bounds of each (one more than texts)."""
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    every = np.frombuffer(data or b"", np.uint8)
-    return every[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def as_texts(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
@@ -147,7 +131,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, plain_from: int = 90, spm_bel
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *draws)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (part for batch in batches for part in slices(batch, "text")):
+        for some in (part for batch in batches for part in slices(batch, "text", BYTES_AT_ONCE)):
             drawn = np.stack([some[f"draw{i}"].to_numpy() for i in range(4)], axis=1)
             yield pa.RecordBatch.from_pydict({"doc_id": some["doc_id"]} | arrange(some["text"], drawn, plain_from, spm_below))
 
@@ -158,7 +142,7 @@ def with_restored(arranged: DataFrame) -> DataFrame:
     """Adds ``restored``, the text rebuilt from ``output`` and ``form`` alone."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (part for batch in batches for part in slices(batch, "output")):
+        for some in (part for batch in batches for part in slices(batch, "output", BYTES_AT_ONCE)):
             texts = restore(some["output"], some["form"].to_numpy(zero_copy_only=False).astype(str))
             yield pa.RecordBatch.from_arrays([*some.columns, texts], [*some.schema.names, "restored"])
 

@@ -28,11 +28,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabspark.llm.batches import slices
 from cabspark.llm.tables import new_folder, saved
 
 MAGIC = b"DACTOK01"
@@ -41,10 +43,10 @@ RANK_BITS = 512
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PLAIN = re.compile(f"([{LETTERS}]+)([.,;:!?*#$%&]*)")
 CACHED_WORDS = 600_000
-TEXTS_AT_ONCE = 100
+BYTES_AT_ONCE = 8_000_000
 
 WRITTEN = "file string, first_task int, first_part int, n_docs long, n_tokens long"
-TOKENS = "doc_id long, local_start long, n_tokens long, ids_crc32 long, file string"
+TOKENS = "doc_id long, start long, n_tokens long, ids_crc32 long, file string"
 
 
 def encode_levels(ids: np.ndarray) -> list[dict[str, np.ndarray]]:
@@ -143,7 +145,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
         self.stems: dict[str, bytes] = {}
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda t: []
         self.form = {c: "".join(piece for piece, _ in split(c)) for c in LETTERS}
@@ -153,32 +155,41 @@ class WordEncoder:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def stem(self, letters: str) -> bytes:
-        if letters not in self.stems:
-            pieces = self.tokenizer.model.tokenize("".join(map(self.form.__getitem__, letters)))
-            self.stems[letters] = array("I", [p.id for p in pieces]).tobytes()
-        return self.stems[letters]
-
-    def word(self, word: bytes) -> bytes:
-        if not (m := PLAIN.fullmatch(word.decode().lower())):
-            return self.ids(word.decode())
+        if (known := self.stems.get(letters)) is not None:
+            return known
+        plain = letters if letters.isascii() else "".join(map(self.form.__getitem__, letters))
+        self.stems[letters] = ids = array("I", [p.id for p in self.tokenizer.model.tokenize(plain)]).tobytes()
+        return ids
+
+    def word(self, word: str) -> bytes:
+        lower = word.lower()
+        if lower.isascii() and lower.isalpha():
+            return self.stem(lower)
+        if not (m := PLAIN.fullmatch(lower)):
+            return self.ids(word)
         if m[2] and m[2] not in self.stems:
             self.stems[m[2]] = self.ids(m[2])
         return self.stem(m[1]) + (self.stems[m[2]] if m[2] else b"")
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Remember the ids of words not met before."""
         if len(self.words) + len(words) > CACHED_WORDS:
-            self.words.clear()
-            self.stems.clear()
+            self.words, self.stems = {"": b""}, {}
         self.words.update((w, self.word(w)) for w in words if w not in self.words)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the bounds of each text (one more than texts)."""
         if not self.by_word:
-            return [np.frombuffer(self.ids(t), np.uint32) for t in texts]
-        split = [t.encode().split() for t in texts]
-        self.learn(set().union(*split))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
+            ids = [np.frombuffer(self.ids(t), np.uint32) for t in texts.to_pylist()]
+            return np.concatenate([np.zeros(0, np.uint32), *ids]), np.cumsum([0, *map(len, ids)])
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self.learn(different)
+        ids = [self.words[w] for w in different]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+        of_words = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.uint32)).take(words.indices)
+        return of_words.flatten().to_numpy(), of_words.offsets.to_numpy()[split.offsets.to_numpy()]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -230,12 +241,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
-                for doc_id, one in zip(some["doc_id"].to_pylist(), encode([t or "" for t in some["text"].to_pylist()])):
+            for some in slices(batch, "text", BYTES_AT_ONCE):
+                every, bounds = encode(some["text"])
+                for doc_id, (a, b) in zip(some["doc_id"].to_pylist(), pairwise(bounds)):
                     ids.append(doc_id)
-                    tokens.append(np.concatenate([one, end]))
-                    size += len(one) + 1
+                    tokens.append(np.concatenate([every[a:b], end]))
+                    size += int(b - a) + 1
                     if size >= file_tokens:
                         yield close()
                         ids, tokens, size, part = [], [], 0, part + 1
@@ -246,16 +257,20 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
         [("file", pa.string()), ("first_task", pa.int32()), ("first_part", pa.int32())]
         + [("n_docs", pa.int64()), ("n_tokens", pa.int64())]
     )
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    ordered = docs.select(F.col("doc_id").cast("long"), text).repartitionByRange("doc_id")
     return saved(ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, WRITTEN), "token-files")
 
 
 def read_tokens(files: DataFrame) -> DataFrame:
-    """One row per document of the given files: its place, length and checksum."""
+    """One row per document of the given files: its place, length and checksum.
+
+    ``offset`` is the number of ids in all files before a file.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["file"].to_pylist():
+            for name, offset in zip(batch["file"].to_pylist(), batch["offset"].to_pylist()):
                 where, path = fs.FileSystem.from_uri(name)
                 with where.open_input_file(path) as f:
                     file = TokenFile(f.read())
@@ -264,7 +279,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array(file.doc_id, pa.int64(), mask=file.doc_null.astype(bool)),
-                        "local_start": starts[:-1],
+                        "start": offset + starts[:-1],
                         "n_tokens": np.diff(starts),
                         "ids_crc32": np.array([zlib.crc32(ids[a:b]) for a, b in pairwise(starts)], np.int64),
                         "file": [name] * n,
@@ -273,7 +288,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
 
     # The list is small but the files aren't: a fixed number of tasks keeps it from being read by one.
     tasks = min(files.count(), int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return files.select("file").repartition(max(1, tasks)).mapInArrow(read, TOKENS)
+    return files.select("file", "offset").repartition(max(1, tasks)).mapInArrow(read, TOKENS)
 
 
 def token_index(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
@@ -281,9 +296,7 @@ def token_index(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     files = write_tokens(docs, folder, tokenizer)
     before = Window.orderBy("first_task", "first_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("offset"))
-    return read_tokens(files).join(offsets, "file").select(
-        "doc_id", (F.col("offset") + F.col("local_start")).alias("start"), "n_tokens", "ids_crc32", "file"
-    )
+    return read_tokens(offsets)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

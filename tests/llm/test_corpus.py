@@ -473,3 +473,9 @@ def test_near_duplicates_of_odd_tables(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 4, 4, 6, 7]
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_token_index_joins_no_documents(spark, scratch):
+    docs = table(spark, [(i, "some words", None, None) for i in range(20)])
+    plan = token_files.token_index(docs, scratch, TOKENIZER)._jdf.queryExecution().toString()
+    assert "Join" not in plan

@@ -105,5 +105,12 @@ def test_search_of_odd_tables(spark):
     is_query = F.col("vec_id") % 2 == 0
     assert exact_search.most_similar(table(spark, []), is_query).count() == 0
     rows = [(None, [0.5, 1.0], 1), (2, [1.0, 1.0], 1), (3, [0.5, 1.0], 1), (3, [0.5, 1.0], 1), (4, [1.0] * 3, 1)]
-    got = exact_search.most_similar(table(spark, rows), is_query).orderBy("query_id", "rank").collect()
+    # Query blocks too large to broadcast meet the others block by block, not under one key.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_search.most_similar(table(spark, rows), is_query)
+        assert "CartesianProduct" in found._jdf.queryExecution().toString()
+        got = found.orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert [tuple(r) for r in got] == [(2, 1, 3, 98304), (2, 2, 3, 98304)]
