@@ -3,7 +3,8 @@
 Plain ones are found in the text as written. Then two transducers rewrite it, each output
 character remembering the source span it stands for: one character by character (look-alike
 letters, full-width forms, digits of other scripts, invisible characters), one phrase by
-phrase (``(at)``, ``[dot]``, spelled digits, ``plus``). What the same patterns find in the
+phrase (``(at)``, ``[dot]``, spelled digits, ``plus``). The bare words "at" and "plus" are
+ordinary prose, so they count only with another sign of a disguise. What the same patterns find in the
 result is mapped back to source positions and added, unless a plain find of its kind covers
 it whole: a plain find may be just the tail of a disguised one.
 
@@ -42,14 +43,24 @@ LOOKALIKES = dict(
 )
 DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 SPELLED = f"(?a:{'|'.join(DIGITS)})"  # ASCII letters only: ſ or ı would match s or i
+# Endings of spelled-out domains; those that are also common words are left out.
+ENDINGS = "com|org|net|edu|gov|info|io|uk|eu|fr"
+SPELLED_DOT = r"(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)"
 # White space is taken from its start only, which keeps long runs of it linear.
 PHRASE = re.compile(
     r"(?:(?<!\s)\s+)?[\[({<]\s*(?:(?P<at>at|@)|(?P<dot>dot|\.))\s*[\])}>]\s*"
-    r"|(?<!\s)\s+(?P<bare_at>at)\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot|\.[a-z]))"
+    rf"|(?<!\s)\s+(?P<spelled_at>at)\s+(?=[a-z0-9-]+(?:{SPELLED_DOT}[a-z0-9-]+){{0,3}}{SPELLED_DOT}(?:{ENDINGS})\b)"
+    r"|(?<!\s)\s+(?P<bare_at>at)\s+(?=[a-z0-9-]+\.[a-z])"
     r"|(?<=[a-z0-9])\s+(?P<bare_dot>dot)\s+(?=[a-z0-9])"
-    rf"|\b(?P<digit>{SPELLED})\b|\b(?P<plus>plus)\s+(?=[0-9]|{SPELLED}\b)",
+    rf"|\b(?P<digit>{SPELLED})\b|\b(?P<spelled_plus>plus)\s+(?=(?:{SPELLED}\W+){{3}})|\b(?P<bare_plus>plus)\s+(?=[0-9]|{SPELLED}\b)",
     re.IGNORECASE,
 )
+# What must come right before the name of "name at example.org", and before "plus 49 30 ...".
+BEFORE = {
+    "bare_at": re.compile(r"\b(?:write|e-?mail|mail|contact|address)(?:\s+\w+)?\s*:\s*[\w.%+-]+$", re.IGNORECASE),
+    "bare_plus": re.compile(r"\b(?:write|call|dial|phone|telephone|tel|mobile|fax|sms|whatsapp)\b\W*(?:\w+\W+){0,2}$", re.IGNORECASE),
+}
+SIGN_WITHIN = 80
 # Characters that may pass for others. A text without them and without a PHRASE holds no disguise.
 UNUSUAL = re.compile(r"[^\x00-ɏ]")
 
@@ -107,6 +118,12 @@ def plain_character(c: str) -> str:
     return folded if len(folded) == 1 and folded < "ɐ" else c
 
 
+def is_disguise(m: re.Match) -> bool:
+    """Whether a phrase stands for a character here, or is an ordinary word."""
+    sign = BEFORE.get(m.lastgroup)
+    return sign is None or sign.search(m.string[max(0, m.start() - SIGN_WITHIN) : m.start()]) is not None
+
+
 def undisguise(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and the source start and end of each of its characters."""
     once, starts = [], []
@@ -116,14 +133,14 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
             starts.append(i)
     seen = "".join(once)
     out, begins, ends, at = [], [], [], 0
-    for m in [*PHRASE.finditer(seen), None]:
+    for m in [*filter(is_disguise, PHRASE.finditer(seen)), None]:
         upto = m.start() if m else len(seen)
         out.append(seen[at:upto])
         begins += starts[at:upto]
         ends += [s + 1 for s in starts[at:upto]]
         if m:
             kind = m.lastgroup
-            out.append("@" if kind.endswith("at") else "." if kind.endswith("dot") else "+" if kind == "plus" else DIGITS[m[0].lower()])
+            out.append("@" if kind.endswith("at") else "." if kind.endswith("dot") else "+" if kind.endswith("plus") else DIGITS[m[0].lower()])
             begins.append(starts[m.start()])
             ends.append(starts[m.end() - 1] + 1)
             at = m.end()

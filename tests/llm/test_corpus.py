@@ -421,6 +421,22 @@ def test_whole_disguised_find_stands_beside_its_plain_part(kind, shown, tail):
     assert pii.find_disguised(text, plain) == [(kind, text.index(shown), text.index(shown) + len(shown))]
 
 
+@pytest.mark.parametrize(
+    "prose",
+    [
+        "Photos are available at example.com.",
+        "Contact us at example.com or write to us at example.org.",
+        "Note: photos at example.com are free",
+        "Look at the dot matrix, then at the dot in the middle",
+        "The ratio is 3 plus 12345678 more",
+        "That is one plus 20 000 000 euros, plus 30 000 000 later",
+        "Meet at ten, plus one two days after",
+    ],
+)
+def test_ordinary_words_are_no_disguise(prose):
+    assert pii.find_disguised(prose, pii.find(prose)) == []
+
+
 def test_personal_data_of_odd_tables(odd_docs, no_docs):
     got = pii.find_personal_data(odd_docs).collect()
     assert len(got) == len(odd_rows()) and {r.spans for r in got} == {""}
