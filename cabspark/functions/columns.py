@@ -52,13 +52,10 @@ def summed_or_zero(cols: Sequence[Column]) -> Column:
     return total if total is not None else F.lit(0.0)
 
 
-def number_text(c: Column) -> Column:
-    """Shortest text of a double: integral values lose the ``.0`` (1.0 -> '1')."""
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when((c == F.floor(c)) & (F.abs(c) < F.lit(1e15)), c.cast("bigint").cast("string"))
-        .otherwise(c.cast("string"))
-    )
+def number_text(number: str) -> str:
+    """SQL for the shortest text of a double: integral values lose the ``.0`` (1.0 -> '1')."""
+    whole = f"{number} = floor({number}) AND abs({number}) < 1e15"
+    return f"CASE WHEN {whole} THEN CAST(CAST({number} AS BIGINT) AS STRING) ELSE CAST({number} AS STRING) END"
 
 
 def json_text(c: Column) -> Column:

@@ -5,24 +5,20 @@ The estimate is a Gaussian kernel density whose kernel covariance ``H`` is
 evaluated at the centres of a ``grid x grid`` lattice spanning the points'
 range plus three kernel standard deviations on each side.
 
-Evaluating every point against every cell is ``n x grid^2`` work. Instead the
-Gaussian is split into its marginal along x and its conditional along y
-(``phi_H(dx, dy) = phi(dx; Hxx) * phi(dy - b dx; Hyy - Hxy^2 / Hxx)`` with
-``b = Hxy / Hxx``), which turns the sum into two one-dimensional passes:
-
-1. each distinct point spreads over the grid columns within the kernel
-   reach, exactly, carrying the conditional centre of its y spread; those
-   centres are linearly binned on a lattice a few percent of the conditional
-   deviation wide and summed per column (partial aggregation keeps this
-   bounded by the grid, whatever ``n`` is);
-2. each binned centre spreads over the grid rows within reach.
-
-The binning error stays below a thousandth of the peak density and the
-truncation at ``truncate`` deviations drops less than ``exp(-truncate^2/2)``
-of any point's mass. This stays exact where stray points such as (0, 0)
-stretch the kernel into a needle narrower than a cell, where binning both
-coordinates at once would not. Everything after the first pass is bounded
-by the grid.
+Evaluating every point against every cell is ``n x grid^2`` work. Instead every latitude is
+taken relative to the line ``b * longitude`` with ``b = Hxy / Hxx``. In these sheared coordinates
+the kernel is a product of one Gaussian for each axis, so its two passes are independent:
+
+1. points are shared out among the corners of a fine sheared lattice (linear binning), whose
+   steps are a few percent of the kernel's deviation along each axis;
+2. lattice points spread over the grid columns within the kernel's reach;
+3. the sums of each column spread over its grid rows.
+
+Every task adds up its points by lattice corner first, so no single point is shuffled. The
+lattice is as fine as the kernel is narrow: where stray points such as (0, 0) stretch the kernel
+into a needle narrower than a cell, the needle lies along an axis. The binning error stays below a
+thousandth of the peak density, and the truncation at ``truncate`` deviations drops less than
+``exp(-truncate^2/2)`` of any point's mass.
 """
 
 from __future__ import annotations
@@ -58,7 +54,7 @@ def density_surface(
     levels: int = 100,
     bbox: tuple[float, float, float, float] | None = None,
     truncate: float = 4.5,
-    bin_fraction: float = 0.06,
+    bin_fraction: float = 0.04,
 ) -> DataFrame:
     """``cell_x, cell_y, density, level`` for every cell of the grid.
 
@@ -91,38 +87,33 @@ def density_surface(
     gx0, gx1 = m["min_x"] - 3 * sx, m["max_x"] + 3 * sx
     gy0, gy1 = m["min_y"] - 3 * sy, m["max_y"] + 3 * sy
     dx, dy = (gx1 - gx0) / (grid - 1), (gy1 - gy0) / (grid - 1)
-    step = bin_fraction * sc
+    step_x, step_y = bin_fraction * sx, bin_fraction * sc
 
-    # Identical points are merged first: zone centroids repeat across many trips.
-    weighted = pts.groupBy("longitude", "latitude").agg(F.count(F.lit(1)).cast("double").alias("w"))
-
-    # Pass 1: exact marginal weight per grid column, conditional centre binned along y.
-    x = F.col("longitude")
-    lo_x = F.greatest(F.lit(0), F.ceil((x - F.lit(truncate * sx + gx0)) / F.lit(dx)).cast("int"))
-    hi_x = F.least(F.lit(grid - 1), F.floor((x + F.lit(truncate * sx - gx0)) / F.lit(dx)).cast("int"))
-    cols = weighted.select("w", "longitude", "latitude", F.explode(F.sequence(lo_x, hi_x)).alias("cell_x"))
-    ex = F.lit(gx0) + F.col("cell_x") * F.lit(dx) - F.col("longitude")
-    weight = F.col("w") * F.exp(F.lit(-0.5 / hxx) * ex * ex) / F.lit(math.sqrt(2 * math.pi * hxx))
-    centre = (F.col("latitude") + F.lit(slope) * ex - F.lit(gy0)) / F.lit(step)
-    spread = cols.select("cell_x", weight.alias("a"), centre.alias("u")).select(
-        "cell_x", "a", F.floor("u").cast("bigint").alias("k"), (F.col("u") - F.floor("u")).alias("f")
-    )
-    halves = F.array(
-        F.struct(F.col("k").alias("k"), (F.col("a") * (1 - F.col("f"))).alias("a")),
-        F.struct((F.col("k") + 1).alias("k"), (F.col("a") * F.col("f")).alias("a")),
-    )
-    binned = (
-        spread.select("cell_x", F.explode(halves).alias("h"))
-        .groupBy("cell_x", F.col("h.k").alias("k"))
-        .agg(F.sum("h.a").alias("a"))
-        .where(F.col("a") > 0)
+    along = (F.col("longitude") - F.lit(gx0)) / F.lit(step_x)
+    off = (F.col("latitude") - F.lit(gy0) - F.lit(slope) * (F.col("longitude") - F.lit(gx0))) / F.lit(step_y)
+    split = pts.select(along.alias("u"), off.alias("v")).select(
+        F.floor("u").alias("i"), (F.col("u") - F.floor("u")).alias("fi"), F.floor("v").alias("k"), (F.col("v") - F.floor("v")).alias("fk")
     )
+    nearness = lambda part, far: F.col(part) if far else 1 - F.col(part)
+    corners = [
+        F.struct((F.col("i") + a).alias("i"), (F.col("k") + b).alias("k"), (nearness("fi", a) * nearness("fk", b)).alias("w"))
+        for a in (0, 1)
+        for b in (0, 1)
+    ]
+    lattice = split.select(F.inline(F.array(*corners))).groupBy("i", "k").agg(F.sum("w").alias("w")).where("w > 0")
+
+    x = F.col("i") * F.lit(step_x)  # from the first grid column
+    lo_x = F.greatest(F.lit(0), F.ceil((x - F.lit(truncate * sx)) / F.lit(dx)).cast("int"))
+    hi_x = F.least(F.lit(grid - 1), F.floor((x + F.lit(truncate * sx)) / F.lit(dx)).cast("int"))
+    cols = lattice.where(lo_x <= hi_x).select("w", "k", x.alias("x"), F.explode(F.sequence(lo_x, hi_x)).alias("cell_x"))
+    ex = F.col("cell_x") * F.lit(dx) - F.col("x")
+    weight = F.col("w") * F.exp(F.lit(-0.5 / hxx) * ex * ex) / F.lit(math.sqrt(2 * math.pi * hxx))
+    columns = cols.groupBy("cell_x", "k").agg(F.sum(weight).alias("a"))
 
-    # Pass 2: each binned centre spreads over the grid rows within reach.
-    my = F.lit(gy0) + F.col("k") * F.lit(step)
+    my = F.lit(gy0) + F.col("k") * F.lit(step_y) + F.lit(slope * dx) * F.col("cell_x")
     lo_y = F.greatest(F.lit(0), F.ceil((my - F.lit(truncate * sc) - F.lit(gy0)) / F.lit(dy)).cast("int"))
     hi_y = F.least(F.lit(grid - 1), F.floor((my + F.lit(truncate * sc) - F.lit(gy0)) / F.lit(dy)).cast("int"))
-    rows = binned.select("cell_x", "a", my.alias("my"), F.explode(F.sequence(lo_y, hi_y)).alias("cell_y"))
+    rows = columns.where(lo_y <= hi_y).select("cell_x", "a", my.alias("my"), F.explode(F.sequence(lo_y, hi_y)).alias("cell_y"))
     ey = F.lit(gy0) + F.col("cell_y") * F.lit(dy) - F.col("my")
     dens = (
         rows.groupBy("cell_x", "cell_y")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,18 +122,19 @@ def resolve_fields(df: DataFrame) -> dict[str, T.StructField]:
     return fields
 
 
-def as_text(c: Column, dtype: T.DataType) -> Column:
-    """Text of a value: numbers in shortest form, timestamps to the second."""
+def as_text(field: T.StructField) -> str:
+    """SQL for a column's text: numbers in shortest form, timestamps to the second."""
+    c, dtype = f"`{field.name}`", field.dataType
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return number_text(c.cast("double"))
+        return number_text(f"CAST({c} AS DOUBLE)")
     if isinstance(dtype, T.TimestampNTZType):
         # The value's own text cut to the second; date_format would go through the session zone.
-        return F.substring(c.cast("string"), 1, 19)
+        return f"substring(CAST({c} AS STRING), 1, 19)"
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    return c.cast("string")
+        return f"date_format({c}, 'yyyy-MM-dd HH:mm:ss')"
+    return f"CAST({c} AS STRING)"
 
 
 def _rule_column(rule: Rule, fields: dict[str, T.StructField]) -> Column:
@@ -156,7 +158,7 @@ def _rule_column(rule: Rule, fields: dict[str, T.StructField]) -> Column:
         values = [c.cast("bigint") if isinstance(t, _INTEGRAL) else round_to_long(c.cast("double")) for c, t in refs]
         return values[0] if len(values) == 1 else F.coalesce(*values)
     if rule.kind == "glue":
-        return glued_text([as_text(c, t) for c, t in refs])
+        return glued_text([F.expr(as_text(f)) for f in present])
     if rule.kind == "sum":
         return summed_or_zero([c for c, _ in refs])
     if rule.kind == "json":
@@ -236,12 +238,18 @@ def widened_schema(layouts: Sequence[DataFrame]) -> list[tuple[str, T.DataType]]
     return [(k, types[k]) for k in order]
 
 
-def _convert(c: Column, source: T.DataType, target: T.DataType) -> Column:
-    if source == target:
-        return c
-    if isinstance(target, T.StringType):
-        return as_text(c, source)
-    return c.cast(target)
+def _widened_columns(layout: DataFrame, target: Sequence[tuple[str, T.DataType]]) -> list[str]:
+    """SQL for every column of ``target`` over one layout; NULL where it lacks the column."""
+    fields, columns = resolve_fields(layout), []
+    for key, dtype in target:
+        if key not in fields:
+            value = f"CAST(NULL AS {dtype.simpleString()})"
+        elif isinstance(dtype, T.StringType):
+            value = as_text(fields[key])
+        else:
+            value = f"CAST(`{fields[key].name}` AS {dtype.simpleString()})"
+        columns.append(f"{value} AS `{key}`")
+    return columns
 
 
 def scan_drifting(layouts: Sequence[DataFrame]) -> DataFrame:
@@ -251,37 +259,25 @@ def scan_drifting(layouts: Sequence[DataFrame]) -> DataFrame:
     integer count becomes the same double where the column widens).
     """
     target = widened_schema(layouts)
-    frames = []
-    for df in layouts:
-        fields = resolve_fields(df)
-        cols = [F.col(FILE_NAME).cast("string").alias(FILE_NAME)]
-        for key, dtype in target:
-            if key in fields:
-                f = fields[key]
-                cols.append(_convert(F.col(f"`{f.name}`"), f.dataType, dtype).alias(key))
-            else:
-                cols.append(F.lit(None).cast(dtype).alias(key))
-        frames.append(df.select(*cols))
-    return union_all(frames)
+    name = f"CAST({FILE_NAME} AS STRING) AS {FILE_NAME}"
+    return union_all([df.selectExpr(name, *_widened_columns(df, target)) for df in layouts])
 
 
-def infer_schema(layouts: Sequence[DataFrame]) -> DataFrame:
+def infer_schema(layouts: Sequence[DataFrame], paths: Sequence[str] | None = None) -> DataFrame:
     """``column_name, type, nullable, n_files`` over all files of all layouts.
 
     Each distinct ``file_name`` is one file holding its layout's columns. A
     column is nullable when some file lacks it or some row holds NULL in it.
-    Layouts are tables read whole: their Parquet footers tell which columns hold
-    NULLs, so the scan reads the file names and only columns without such counts.
+    With the ``paths`` that the layouts were read from, their Parquet footers tell which
+    columns hold NULLs, so the scan reads the file names and only columns without such counts.
     """
     target = dict(widened_schema(layouts))
     per_file = []
-    for df in layouts:
+    for df, path in zip(layouts, paths or [None] * len(layouts), strict=True):
         fields = resolve_fields(df)
         keys = [k for k in fields if k != FILE_NAME]
-        known = columns_with_nulls(df)
-        has_null = [
-            F.lit(known[c]) if c in known else F.col(f"`{c}`").isNull() for c in (fields[k].name for k in keys)
-        ]
+        known = columns_with_nulls(df.sparkSession, path) if path else {}
+        has_null = [F.lit(known[k]) if k in known else F.col(f"`{fields[k].name}`").isNull() for k in keys]
         flags = [F.max(c).alias(f"n{i}") for i, c in enumerate(has_null)]
         files = df.groupBy(F.col(FILE_NAME).alias("f")).agg(*flags)
         entries = [F.struct(F.lit(FILE_NAME).alias("column_name"), F.lit(False).alias("has_null"))]
@@ -321,15 +317,23 @@ def view_columns(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, type string")
 
 
-def define_table(layouts: Sequence[DataFrame], name: str) -> tuple[DataFrame, str]:
-    """Register all files of all layouts as table ``name`` and return it with its DDL text.
+def table_definition(layouts: Sequence[DataFrame], name: str) -> str:
+    """A statement that defines all files of all layouts as view ``name``, in any session.
 
-    Columns are those of :func:`infer_schema`. The files stay where they are.
+    Columns are those of :func:`infer_schema`. The view reads the files present now where
+    they are; it names each of them, so files that arrive later are not part of it.
     """
-    table = scan_drifting(layouts).drop(FILE_NAME)
-    table.createOrReplaceTempView(name)
-    columns = ",\n".join(f"  `{f.name}` {f.dataType.simpleString().upper()}" for f in table.schema.fields)
-    return table, f"CREATE TABLE {name} (\n{columns}\n)"
+    target, selects = widened_schema(layouts), []
+    for df in layouts:
+        columns = ", ".join(_widened_columns(df, target))
+        folders: dict[str, list[str]] = {}
+        for uri in df.inputFiles():
+            folder, file = unquote(uri).rsplit("/", 1)
+            folders.setdefault(folder, []).append(file)
+        for folder, files in folders.items():
+            files = files[0] if len(files) == 1 else "{" + ",".join(sorted(files)) + "}"
+            selects.append(f"SELECT {columns} FROM parquet.`{folder}/{files}`")
+    return f"CREATE OR REPLACE VIEW {name} AS\n" + "\nUNION ALL ".join(selects)
 
 
 def filled_columns(table: DataFrame) -> DataFrame:

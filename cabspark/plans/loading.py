@@ -1,15 +1,17 @@
 """Load jobs: zones, trips (direct or staged), enrichment, reloads and checks.
 
 Each job function takes ``(spark, data_dir)`` (plus optional parameters),
-writes its tables under the warehouse folder derived from ``data_dir`` and
-returns the resulting table as a DataFrame.
+publishes its tables in the warehouse derived from ``data_dir`` and
+returns the resulting table as a DataFrame. What a job returned stays readable
+after later loads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,32 +24,22 @@ from cabspark.operators.nearest import assign_zones
 from cabspark.operators.unify import (
     TRIP_COLUMNS,
     WIDE_COLUMNS,
-    define_table,
     filled_columns,
     infer_schema,
     scan_drifting,
     schema_template,
+    table_definition,
     unify_trips,
     union_all,
     view_columns,
 )
 from cabspark.plans import inputs
-from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
+from cabspark.plans.tables import Warehouse, new_run_epoch, side_by_side, tagged
 from cabspark.session import warehouse_root
-from cabspark.sources.files import copy_files, exists, fresh_directory, join_path, list_files, remove_folder
-from cabspark.sources.trips import FLEET_TABLES, TRIP_TABLES, read_trip_files, trip_table_paths
-from cabspark.sources.zones import ZONE_SCHEMA
-
-TRIPS_SCHEMA = (
-    "pickup_datetime date, dropoff_datetime date, passenger_count bigint, trip_distance double, "
-    "start_lon double, start_lat double, end_lon double, end_lat double, pulocationid bigint, "
-    "dolocationid bigint, file_name string, start_date date"
-)
-ALL_TRIPS_SCHEMA = (
-    "pickup_datetime date, dropoff_datetime date, passenger_count bigint, trip_distance double, "
-    "start_lon double, start_lat double, end_lon double, end_lat double, fleet string, start_date date"
-)
-ENRICHED_SCHEMA = ALL_TRIPS_SCHEMA.removesuffix(", fleet string, start_date date")
+from cabspark.sources.files import list_files, parquet_footers
+from cabspark.sources.staging import read_staged, stage_trip_files
+from cabspark.sources.trips import FLEET_TABLES, TRIP_TABLES, trip_table_paths
+
 LOAD_PROJECT = "trip-load-v2"
 COMPARE_PROJECT = "trip-compare-v2"
 
@@ -56,14 +48,15 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, warehouse_root(spark, data_dir))
 
 
-def write_zones(wh: Warehouse, zones: DataFrame, name: str = "zones") -> DataFrame:
-    """Replace the zone table (the input was validated before this point)."""
-    wh.replace(zones, name)
-    return wh.read(name, ZONE_SCHEMA)
+def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = False) -> DataFrame:
+    """Replace the trips table, partitioned by file month."""
+    entry = new_trips(wh, trips, name, cluster_months)
+    wh.publish({name: entry})
+    return wh.open(entry)
 
 
-def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = False) -> DataFrame:
-    """Replace the trips table, partitioned by file month.
+def new_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_months: bool = False) -> dict:
+    """Write a trips table, partitioned by file month, to be published later.
 
     Sources hold whole months one after the other, so each task writes few
     files as it is. For sources that mix months, ``cluster_months`` passes the
@@ -75,27 +68,25 @@ def write_trips(wh: Warehouse, trips: DataFrame, name: str = "trips", cluster_mo
     rows = trips.select(*cols)
     if cluster_months:
         rows = rows.hint("rebalance", "start_date")
-    wh.replace(rows, name, partition_by=("start_date",))
-    return read_trips(wh, name)
+    return wh.write(rows, name, partition_by=("start_date",), lineage=("file_name",))
 
 
-def read_trips(wh: Warehouse, name: str = "trips", with_file_name: bool = False) -> DataFrame:
-    cols = [*TRIP_COLUMNS, "file_name"] if with_file_name else list(TRIP_COLUMNS)
-    return wh.read_reloaded(name, TRIPS_SCHEMA, "start_date").select(*cols)
-
-
-def write_enriched(
-    wh: Warehouse, trips: DataFrame, zones: DataFrame, name: str = "trips_enriched", zone_rows: int | None = None
-) -> DataFrame:
-    wh.replace(enrich_trips(trips, zones, zone_rows=zone_rows), name)
-    return wh.read(name).select(*ENRICHED_COLUMNS)
+def refresh(wh: Warehouse, spark: SparkSession, data_dir: str, tables: Sequence[str] = TRIP_TABLES) -> DataFrame:
+    """Write the zone, trip and enriched tables, and publish all three at once."""
+    with wh.version() as new:
+        zones, n_zones = inputs.zone_table(spark, data_dir)
+        new["zones"] = wh.write(zones, "zones")
+        new["trips"] = new_trips(wh, inputs.trips(spark, data_dir, tables, keep_file_name=True))
+        trips = enrich_trips(wh.open(new["trips"]), wh.open(new["zones"]), zone_rows=n_zones)
+        new["enriched"] = wh.write(trips, "enriched")
+    return wh.open(new["enriched"])
 
 
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the zone table from the zone file; a malformed file leaves the old table."""
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        return write_zones(wh, inputs.zones(spark, data_dir))
+        return wh.replace(inputs.zones(spark, data_dir), "zones")
 
 
 def load_trips_direct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,76 +96,99 @@ def load_trips_direct(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_trips(wh, inputs.trips(spark, data_dir, keep_file_name=True))
 
 
-def stage_source_files(spark: SparkSession, sources: list[str], staging_root: str) -> tuple[str, DataFrame]:
-    """Copy the source files byte for byte into a fresh run-private staging folder.
+def stage(wh: Warehouse, sources: Sequence[str]) -> tuple[str, dict]:
+    """Copy the source files to a folder of this run's own; also returns the entry of the table that lists them."""
+    folder, listed = wh.new_folder("staged"), {}
 
-    Returns the folder and the per-file copy statuses (already materialised).
-    """
-    area = fresh_directory(staging_root, "stage")
-    statuses = copy_files(spark, list_files(spark, sources), area).cache()
-    # One full pass performs every copy and counts the outcomes.
-    outcomes = {r["status"]: r["n"] for r in statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    failures = {s: n for s, n in outcomes.items() if s != "copied"}
-    if failures:
-        raise OSError(f"staging copy failed: {failures}")
-    return area, statuses
+    def save(copies: DataFrame) -> DataFrame:
+        listed.update(wh.write(copies, "staged_files"), more=[folder])
+        return wh.open(listed)
+
+    stage_trip_files(wh.spark, sources, wh.path(folder), save)
+    return folder, listed
+
+
+def load_staged(wh: Warehouse, sources: Sequence[str], load: Callable[[list[DataFrame]], dict]) -> dict:
+    """``load`` the layouts of staged copies of the source files. The copies go afterwards."""
+    folder, listed = stage(wh, sources)
+    try:
+        return load(read_staged(wh.spark, wh.path(folder), wh.open(listed)))
+    finally:
+        wh.remove(listed)
 
 
 def load_trips_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct load's trips table, loaded after copying the source files to staging."""
     wh = warehouse(spark, data_dir)
-    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        area, _ = stage_source_files(spark, trip_table_paths(data_dir), wh.path("staging"))
-        trips = write_trips(wh, unify_trips(read_trip_files(spark, area), keep_file_name=True), "trips_staged")
-    remove_folder(area)  # this run's copies have served
-    return trips
+    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()), wh.version() as new:
+        load = lambda layouts: new_trips(wh, unify_trips(layouts, keep_file_name=True), "trips_staged")
+        new["trips_staged"] = load_staged(wh, trip_table_paths(data_dir), load)
+    return wh.open(new["trips_staged"])
 
 
 def stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy every trip source file unchanged into a fresh staging area; rows per staged file."""
+    """Copy every trip source file unchanged into a fresh staging area; rows per staged file.
+
+    The table ``staged_files`` lists the area's files, sizes and checksums. The area before it
+    is deleted if this process made it.
+    """
     wh = warehouse(spark, data_dir)
-    area, _ = stage_source_files(spark, trip_table_paths(data_dir), wh.path("staging"))
-    staged = read_trip_files(spark, area)
-    return (
-        union_all([df.select("file_name") for df in staged])
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    folder, listed = stage(wh, trip_table_paths(data_dir))
+    wh.publish({"staged_files": listed})
+    wh.retire("staged_files", keep=1)
+    return parquet_footers(spark, list_files(spark, wh.path(folder))).select("file_name", F.col("num_rows").alias("row_count"))
 
 
 def load_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh: replace zones and trips, then write trips enriched with zone coordinates.
+    """Full refresh: replace zones, trips, and trips enriched with zone coordinates.
 
-    Once the zone file has passed its checks, the prior tables are emptied, so a
-    run that fails later leaves no old table beside new ones.
+    Readers see all three old tables or all three new ones; after a failure, the old ones.
     """
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
-        parsed, n_zones = inputs.zone_table(spark, data_dir)
-        for name, schema in (("trips_enriched", ENRICHED_SCHEMA), ("trips", TRIPS_SCHEMA), ("zones", ZONE_SCHEMA)):
-            wh.replace(spark.createDataFrame([], schema), name)
-        zones = write_zones(wh, parsed)
-        trips = write_trips(wh, inputs.trips(spark, data_dir, keep_file_name=True))
-        return write_enriched(wh, trips, zones, zone_rows=n_zones)
+        return refresh(wh, spark, data_dir)
+
+
+def publish_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all tables without the newest trip layout, then with it; one row per version and table.
+
+    Each row has the table's size in that version and a statement that defines it as a view
+    in any session. The versions go to a warehouse of this run's own.
+    """
+    wh = Warehouse(spark, warehouse(spark, data_dir).path(f"versions-{uuid.uuid4().hex}"))
+    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
+        for tables in (TRIP_TABLES[:-1], TRIP_TABLES):
+            refresh(wh, spark, data_dir, tables)
+    return published_tables(wh)
+
+
+def published_tables(wh: Warehouse) -> DataFrame:
+    """Every table of every version: its rows, whether it is current, and its definition."""
+    current, rows = wh.current_version(), []
+    for version in wh.versions():
+        for name in wh.tables(version):
+            values = [F.lit(version).alias("version"), F.lit(name).alias("table_name")]
+            values += [F.col("row_count"), F.lit(version == current).alias("current")]
+            count = wh.read(name, version).agg(F.count(F.lit(1)).alias("row_count"))
+            rows.append(count.select(*values, F.lit(wh.definition(name, version)).alias("ddl")))
+    return union_all(rows)
 
 
 def load_all_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh over every fleet: stage the files, merge the trips, fill coordinates from the zones."""
     wh = warehouse(spark, data_dir)
     columns = ("fleet", "start_date", *ENRICHED_COLUMNS)
-    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
+    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()), wh.version() as new:
         zones, n_zones = inputs.zone_table(spark, data_dir)
-        area = fresh_directory(wh.path("staging"), "fleets")
+        areas = {fleet: stage(wh, trip_table_paths(data_dir, tables)) for fleet, tables in FLEET_TABLES.items()}
         try:
-            staged = {}
-            for fleet, tables in FLEET_TABLES.items():
-                folder, _ = stage_source_files(spark, trip_table_paths(data_dir, tables), join_path(area, fleet))
-                staged[fleet] = read_trip_files(spark, folder)
+            staged = {f: read_staged(spark, wh.path(folder), wh.open(listed)) for f, (folder, listed) in areas.items()}
             trips = enrich_trips(merge_fleets(staged), zones, keep=("fleet", "start_date"), zone_rows=n_zones)
-            wh.replace(trips, "all_trips", partition_by=("fleet", "start_date"))
+            new["all_trips"] = wh.write(trips, "all_trips", partition_by=("fleet", "start_date"))
         finally:
-            remove_folder(area)
-        return wh.read("all_trips", ALL_TRIPS_SCHEMA).select(*columns)
+            for _, listed in areas.values():
+                wh.remove(listed)
+    return wh.open(new["all_trips"]).select(*columns)
 
 
 def assign_trip_zones(spark: SparkSession, data_dir: str, max_km: float = 5.0) -> DataFrame:
@@ -197,7 +211,7 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
 
 
 def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMPARE_PROJECT) -> DataFrame:
-    """Load the same files directly and through staging under one run tag, then compare.
+    """Load the same files directly and through staging, side by side under one run tag, then compare.
 
     Each method writes its own trips and enriched tables; set-up statements
     are tagged ``other``. One row per method with its row counts and whether
@@ -205,23 +219,31 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
     """
     wh = warehouse(spark, data_dir)
     epoch = new_run_epoch()
-    run = wh.path(f"compare-{int(epoch * 1e6)}")
-    run_wh = Warehouse(spark, run)
     with tagged(spark, project, "other", epoch):
-        parsed, n_zones = inputs.zone_table(spark, data_dir)
-        zones = write_zones(run_wh, parsed)
-    with tagged(spark, project, "external_stage", epoch):
-        ex_trips = write_trips(run_wh, inputs.trips(spark, data_dir, keep_file_name=True), "ex_trips")
-        ex_enriched = write_enriched(run_wh, ex_trips, zones, "ex_trips_enriched", n_zones)
-    with tagged(spark, project, "internal_stage", epoch):
-        area, _ = stage_source_files(spark, trip_table_paths(data_dir), run_wh.path("staging"))
-        in_trips = write_trips(run_wh, unify_trips(read_trip_files(spark, area), keep_file_name=True), "in_trips")
-        in_enriched = write_enriched(run_wh, in_trips, zones, "in_trips_enriched", n_zones)
+        zones, n_zones = inputs.zone_table(spark, data_dir)
+        zones = wh.replace(zones, "compared_zones")
+
+    def load(method: str, trips: Callable[[], dict]) -> tuple[DataFrame, DataFrame]:
+        with tagged(spark, project, method, epoch), wh.version() as new:
+            new[f"{method}_trips"] = trips()
+            loaded = wh.open(new[f"{method}_trips"])
+            new[f"{method}_enriched"] = wh.write(enrich_trips(loaded, zones, zone_rows=n_zones), f"{method}_enriched")
+        return loaded, wh.open(new[f"{method}_enriched"])
+
+    def direct() -> dict:
+        return new_trips(wh, inputs.trips(spark, data_dir, keep_file_name=True), "external_stage_trips")
+
+    def staged() -> dict:
+        unified = lambda layouts: new_trips(wh, unify_trips(layouts, keep_file_name=True), "internal_stage_trips")
+        return load_staged(wh, trip_table_paths(data_dir), unified)
+
+    methods = {"external_stage": direct, "internal_stage": staged}
+    loads = side_by_side(spark, {method: partial(load, method, trips) for method, trips in methods.items()})
     with tagged(spark, project, "other", epoch):
+        baseline = loads["external_stage"][0]
         rows = [
-            # The direct load is the baseline the other method is compared with.
-            ("external_stage", ex_trips.count(), ex_enriched.count(), True),
-            ("internal_stage", in_trips.count(), in_enriched.count(), same_multiset(in_trips, ex_trips)),
+            (method, trips.count(), enriched.count(), trips is baseline or same_multiset(trips, baseline))
+            for method, (trips, enriched) in loads.items()
         ]
     return spark.createDataFrame(rows, "method string, trip_rows bigint, enriched_rows bigint, matches_direct boolean")
 
@@ -250,36 +272,31 @@ def reload_trip_months(
     wh = warehouse(spark, data_dir)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
         layouts = inputs.layouts(spark, data_dir, tables)
-        if not exists(join_path(wh.path("trips"), "_SUCCESS")):
+        if "trips" not in wh.tables():
             write_trips(wh, unify_trips(layouts, keep_file_name=True))
         if months is None:
             month = file_month("file_name")
             bounds = union_all([df.select("file_name") for df in layouts]).agg(F.min(month), F.max(month)).first()
             months = [m for m in bounds if m is not None]
         chosen = sorted(set(months))
-        wh.reload(trips_of_months(layouts, chosen), "trips", "start_date", chosen)
-        return read_trips(wh)
+        return wh.reload(trips_of_months(layouts, chosen), "trips", "start_date", chosen)
 
 
-def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_trips(spark: SparkSession, data_dir: str, cluster_months: bool = False) -> DataFrame:
     """Split unified trips into a clean table and a quarantine table; returns the quarantine.
 
-    Both tables come from one pass and one write: rows are partitioned by
-    outcome, so ``trips_checked/outcome=clean`` is the clean trips table
-    (partitioned by file month) and ``trips_checked/outcome=quarantine``
-    holds the failing rows with their reason. Every input row lands in
-    exactly one of them.
+    Both are parts of one table, ``trips_checked``, written in one pass and partitioned by
+    ``outcome`` (``clean`` or ``quarantine``) and file month. A row in quarantine has its reason.
+    ``cluster_months`` passes the rows through one rebalancing shuffle first, for sources that mix months.
     """
     wh = warehouse(spark, data_dir)
     checked = quality.with_reason(inputs.trips(spark, data_dir)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    wh.replace(checked.hint("rebalance", "outcome", "start_date"), "trips_checked", ("outcome", "start_date"))
-    schema = TRIPS_SCHEMA.replace("file_name string, ", "") + ", reason string"
-    quarantine = join_path(wh.path("trips_checked"), "outcome=quarantine")
-    if not exists(quarantine):
-        return spark.createDataFrame([], schema).select(*TRIP_COLUMNS, "reason")
-    return spark.read.schema(schema).parquet(quarantine).select(*TRIP_COLUMNS, "reason")
+    if cluster_months:
+        checked = checked.hint("rebalance", "outcome", "start_date")
+    table = wh.replace(checked, "trips_checked", ("outcome", "start_date"))
+    return table.where("outcome = 'quarantine'").select(*TRIP_COLUMNS, "reason")
 
 
 def wide_trip_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +318,7 @@ def trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         "passenger_count", "trip_distance", "start_lon", "start_lat", "end_lon", "end_lat",
         "pulocationid", "dolocationid", "extra", "tip_amount", "airport_fee",
     )
-    wh = warehouse(spark, data_dir)
-    wh.replace(inputs.wide_trips(spark, data_dir).select(*cols), "trip_extract")
-    return wh.read("trip_extract").select(*cols)
+    return warehouse(spark, data_dir).replace(inputs.wide_trips(spark, data_dir).select(*cols), "trip_extract")
 
 
 def scan_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,29 +326,34 @@ def scan_drifting_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return infer_schema(inputs.layouts(spark, data_dir))
+    return infer_schema(inputs.layouts(spark, data_dir), trip_table_paths(data_dir))
 
 
 def trip_schema_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema_template(infer_schema(inputs.layouts(spark, data_dir)))
+    return schema_template(infer_trip_schema(spark, data_dir))
+
+
+def trip_table_definition(spark: SparkSession, data_dir: str, name: str = "trip_files") -> DataFrame:
+    """``name, ddl`` of the table that ``inferred_trip_table`` defines."""
+    return spark.createDataFrame([(name, table_definition(inputs.layouts(spark, data_dir), name))], "name string, ddl string")
 
 
 def inferred_trip_table(spark: SparkSession, data_dir: str, name: str = "trip_files") -> DataFrame:
     """Define one table over all trip files in place, under their inferred schema.
 
-    The table is a view that reads the files present now; nothing is copied. Its
-    definition is logged. Returns each column's type and how many rows have a value.
+    The table is a view of the files present now, stored in the session's catalog; nothing is
+    copied. ``SHOW CREATE TABLE`` and ``trip_table_definition`` give its definition, which works in
+    any session. Returns each column's type and how many rows have a value.
     """
-    table, definition = define_table(inputs.layouts(spark, data_dir), name)
-    logging.getLogger(__name__).info("%s", definition)
-    return filled_columns(table)
+    spark.sql(trip_table_definition(spark, data_dir, name).first()["ddl"])
+    return filled_columns(spark.table(name))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: did all its rows reach the trips table? Loads the table only if there is none."""
     wh = warehouse(spark, data_dir)
     layouts = inputs.layouts(spark, data_dir)
-    if not exists(join_path(wh.path("trips"), "_SUCCESS")):
+    if "trips" not in wh.tables():
         with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
             write_trips(wh, unify_trips(layouts, keep_file_name=True))
-    return quality.load_audit(layouts, read_trips(wh, with_file_name=True))
+    return quality.load_audit(layouts, wh.read("trips", lineage=True))

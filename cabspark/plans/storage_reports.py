@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabspark.operators import acquire
 from cabspark.plans import inputs
 from cabspark.plans.loading import warehouse
-from cabspark.sources.files import exists, join_path
+from cabspark.sources.files import parquet_footers
 
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,16 +51,37 @@ def fetch_trip_files(
     later reads never fetch again; the table is returned.
     """
     wh = warehouse(spark, data_dir)
-    target = dest or wh.path("fetched")
     plan = acquire.transfer_plan(_manifest(spark, data_dir), inputs.bucket_objects(spark, data_dir), overwrite)
-    results = acquire.fetch_files(plan, target, timeout=timeout, overwrite=overwrite)
-    wh.replace(results, "transfer_results")
-    return wh.read("transfer_results")
+    source = partial(acquire.open_url, timeout=timeout)
+    results = acquire.fetch_files(plan, dest or wh.path("fetched"), source=source, overwrite=overwrite)
+    return wh.replace(results, "transfer_results")
+
+
+def repair_storage(
+    spark: SparkSession,
+    data_dir: str,
+    dest: str | None = None,
+    source: acquire.Source = acquire.open_url,
+    attempts: int = 10,
+    pause: float = 0.5,
+) -> DataFrame:
+    """Fetch the monthly files that storage lacks or holds empty into ``dest`` (default: the warehouse's fetched files).
+
+    Returns the table of outcomes: per file its status, the attempts made and the rows it holds.
+    """
+    wh = warehouse(spark, data_dir)
+    folder = dest or wh.path("fetched")
+    plan = acquire.repair_plan(_manifest(spark, data_dir), inputs.bucket_objects(spark, data_dir))
+    fetched = acquire.fetch_files(plan, folder, source=source, overwrite=True, attempts=attempts, pause=pause)
+    fetched = wh.replace(fetched, "repair_results").withColumn("path", F.concat(F.lit(f"{folder}/"), "key"))
+    rows = parquet_footers(spark, fetched.where("status = 'uploaded'")).select("path", F.col("num_rows").alias("row_count"))
+    outcomes = fetched.join(rows, "path", "left").select("fleet", "month", "key", "status", "attempts", "row_count")
+    return wh.replace(outcomes, "storage_repairs")
 
 
 def transfer_summary(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
     """Outcome counts of the last fetch run over all fleets; fetches if there was none or to ``overwrite``."""
     wh = warehouse(spark, data_dir)
-    if overwrite or not exists(join_path(wh.path("transfer_results"), "_SUCCESS")):
+    if overwrite or "transfer_results" not in wh.tables():
         fetch_trip_files(spark, data_dir, overwrite)
     return acquire.transfer_summary(wh.read("transfer_results"))

@@ -45,7 +45,7 @@ def stream_passengers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, data_dir, "passengers")
     out = join_path(run, "passengers_by_month")
     trip_files.stream_passengers_by_month(spark, _trips(data_dir), out, join_path(run, "checkpoint"))
-    return trip_files.read_table(spark, out, ("start_date", "passengers"))
+    return trip_files.read_passengers_by_month(spark, out)
 
 
 def stream_heatmap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_heatmap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     trip_files.stream_heatmap_counts(
         spark, _trips(data_dir), zones, out, join_path(run, "checkpoint"), zone_rows=n_zones
     )
-    return trip_files.read_table(spark, out, ("year", "cell_x", "cell_y", "intensity"))
+    return trip_files.read_heatmap_counts(spark, out)
 
 
 def ingest_query_log(spark: SparkSession, data_dir: str) -> DataFrame:

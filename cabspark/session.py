@@ -46,6 +46,7 @@ def build_session(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        .config("spark.scheduler.mode", "FAIR")  # loads that run side by side share the executors
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -79,7 +80,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 # Bumped whenever a stored table's layout changes, so no job reuses a table of another layout.
-WAREHOUSE_LAYOUT = "v1"
+WAREHOUSE_LAYOUT = "v2"
 
 
 def warehouse_root(spark: SparkSession, data_dir: str) -> str:

@@ -8,10 +8,12 @@ or object stores); the driver only sees the per-schema summary.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ FOOTER_SCHEMA = (
     "path string, file_name string, num_rows bigint, schema_text string, null_columns array<string>, "
     "with_nulls array<string>, uncounted array<string>"
 )
-COPY_SCHEMA = "path string, file_name string, target string, size_bytes bigint, status string"
+COPY_SCHEMA = "path string, file_name string, size_bytes bigint, sha256 string, status string"
+CHUNK = 8 << 20
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*.parquet") -> DataFrame:
@@ -106,64 +109,97 @@ def parquet_footers(spark: SparkSession, listing: DataFrame) -> DataFrame:
     return listing.select("path").repartition(n).mapInPandas(_read_footers, FOOTER_SCHEMA)
 
 
-def columns_with_nulls(df: DataFrame) -> dict[str, bool]:
-    """Whether each column of a Parquet table read whole holds a NULL, as far as all footers tell.
+def columns_with_nulls(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Whether each column (in lower case) of the Parquet table at ``path`` holds a NULL, as far as all footers tell.
 
-    Columns without counts are left out, and so is every column of a relation without files.
+    A column that some file of the table lacks is NULL there. Columns without counts are left out.
     """
-    spark, paths = df.sparkSession, df.inputFiles()
-    if not paths:
-        return {}
-    footers = parquet_footers(spark, spark.createDataFrame([(p,) for p in paths], "path string"))
-    entries = F.concat(
-        F.transform("with_nulls", lambda c: F.struct(c.alias("name"), F.lit(True).alias("found"))),
-        F.transform("uncounted", lambda c: F.struct(c.alias("name"), F.lit(False).alias("found"))),
-    )
-    told = footers.select(F.inline(entries)).groupBy("name").agg(F.max("found").alias("found")).collect()
-    found = {r["name"]: r["found"] for r in told}
-    return {c: c in found for c in df.columns if found.get(c, True)}
-
-
-def _copy_batches(dest: str, run_id: str):
-    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
+    state = lambda c: F.when(F.array_contains("with_nulls", c), 2).when(F.array_contains("uncounted", c), 1).otherwise(0)
+    entry = lambda c: F.struct(F.lower(c).alias("name"), state(c).alias("state"))
+    # One entry more, without a name, counts the files.
+    names = F.concat(F.regexp_extract_all("schema_text", F.lit("(?:^|;)([^:;]+):"), 1), F.array(F.lit("")))
+    footers = parquet_footers(spark, list_files(spark, path)).where("num_rows > 0")
+    told = footers.select(F.inline(F.transform(names, entry))).groupBy("name").agg(F.max("state"), F.count("*")).collect()
+    told = {name: (state, files) for name, state, files in told}
+    _, total = told.pop("", (0, 0))
+    lacking = lambda files: files < total
+    return {c: lacking(files) or state == 2 for c, (state, files) in told.items() if lacking(files) or state != 1}
+
+
+def sha256_of(filesystem, path: str, out=None) -> tuple[int, str]:
+    """Size and SHA-256 of a file, which is also written to ``out`` if given."""
+    digest, size = hashlib.sha256(), 0
+    with filesystem.open_input_stream(path) as source:
+        while chunk := source.read(CHUNK):
+            digest.update(chunk)
+            size += len(chunk)
+            if out is not None:
+                out.write(chunk)
+    return size, digest.hexdigest()
+
+
+def _placer(dest: str, run_id: str):
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dest_fs, dest_root = filesystem_of(dest)
         for pdf in batches:
             out = []
-            for path in pdf["path"]:
-                name = base_name(path)
+            for path, name, move in zip(pdf["path"], pdf["file_name"], pdf["move"]):
                 target = f"{dest_root.rstrip('/')}/{name}"
-                partial = f"{dest_root.rstrip('/')}/_copying-{run_id}-{name}"
-                src_fs, src_path = filesystem_of(path)
+                partial = f"{dest_root.rstrip('/')}/_copying-{run_id}-{TaskContext.get().taskAttemptId()}-{name}"
+                source_fs, source = filesystem_of(path)
                 try:
-                    fs.copy_files(src_path, partial, source_filesystem=src_fs, destination_filesystem=dest_fs)
-                    dest_fs.move(partial, target)
-                    size = dest_fs.get_file_info(target).size
-                    out.append((path, name, target, size, "copied"))
+                    if move:
+                        if exists(path):  # else an earlier attempt of this task has moved it
+                            dest_fs.move(source, target)
+                        size, digest = sha256_of(dest_fs, target)
+                    else:
+                        with dest_fs.open_output_stream(partial) as copy:
+                            size, digest = sha256_of(source_fs, source, copy)
+                        dest_fs.move(partial, target)
+                    out.append((path, name, size, digest, "copied"))
                 except Exception as exc:  # a failed copy is reported, the others proceed
-                    out.append((path, name, target, None, f"failed: {type(exc).__name__}"))
-            yield pd.DataFrame(out, columns=["path", "file_name", "target", "size_bytes", "status"])
+                    out.append((path, name, None, None, f"failed: {type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(out, columns=["path", "file_name", "size_bytes", "sha256", "status"])
 
-    return copy
+    return place
 
 
 def copy_files(spark: SparkSession, listing: DataFrame, dest: str) -> DataFrame:
-    """Copy each listed file byte for byte under its own name into ``dest``.
+    """Copy each listed file byte for byte into ``dest``, under its own name or the listing's ``file_name``.
 
     Each copy goes to a temporary name first and is renamed when complete, so
-    a file appears whole or not at all. Files from different folders that
-    share a name are refused rather than copied over each other. Returns one status row per file; call
-    an action once on it (it is the copy).
+    a file appears whole or not at all; files whose listing says ``move`` are themselves renamed. Files
+    that share a name are refused rather than copied over each other. Returns one status row per
+    file, with a checksum of what was read; call an action once on it (it is the copy).
     """
-    names = listing.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
-    clashes = names.groupBy("name").count().where(F.col("count") > 1).limit(5).collect()
+    if "move" not in listing.columns:
+        listing = listing.withColumn("move", F.lit(False))
+    if "file_name" not in listing.columns:
+        listing = listing.withColumn("file_name", F.regexp_extract("path", r"([^/]+)$", 1))
+    clashes = listing.groupBy("file_name").count().where(F.col("count") > 1).limit(5).collect()
     if clashes:
-        raise ValueError(f"files share a name and would overwrite each other: {[r['name'] for r in clashes]}")
+        raise ValueError(f"files share a name and would overwrite each other: {[r['file_name'] for r in clashes]}")
     dest_fs, dest_root = filesystem_of(dest)
     dest_fs.create_dir(dest_root, recursive=True)
     n = max(1, spark.sparkContext.defaultParallelism)
-    return listing.select("path").repartition(n).mapInPandas(_copy_batches(dest, uuid.uuid4().hex[:12]), COPY_SCHEMA)
+    rows = listing.select("path", "file_name", "move").repartition(n)
+    return rows.mapInPandas(_placer(dest, uuid.uuid4().hex[:12]), COPY_SCHEMA)
+
+
+def altered_files(copies: DataFrame, folder: str) -> DataFrame:
+    """The copies (``file_name``, ``sha256``) that are no longer in ``folder`` as they were made."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, root = filesystem_of(folder)
+        for pdf in batches:
+            same = []
+            for name, expected in zip(pdf["file_name"], pdf["sha256"]):
+                path = f"{root.rstrip('/')}/{name}"
+                same.append(exists(path) and sha256_of(filesystem, path)[1] == expected)
+            yield pdf[[not s for s in same]]
+
+    n = max(1, copies.sparkSession.sparkContext.defaultParallelism)
+    return copies.select("file_name", "sha256").repartition(n).mapInPandas(compare, "file_name string, sha256 string")
 
 
 def fresh_directory(root: str, label: str) -> str:
@@ -218,6 +254,7 @@ def write_text(uri: str, text: str) -> None:
     """Write a small new file that appears whole or not at all."""
     filesystem, inner = filesystem_of(uri)
     folder, name = inner.rsplit("/", 1)
+    filesystem.create_dir(folder, recursive=True)
     partial = f"{folder}/_writing-{uuid.uuid4().hex[:12]}-{name}"
     with filesystem.open_output_stream(partial) as handle:
         handle.write(text.encode())
@@ -236,6 +273,7 @@ def join_path(*parts: str) -> str:
 
 
 __all__ = [
+    "altered_files",
     "base_name",
     "child_files",
     "child_folders",

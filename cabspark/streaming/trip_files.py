@@ -9,17 +9,9 @@ reader (one scan per footer schema) and writes its output under a folder
 named by the batch id with overwrite, so a batch Spark re-runs after a
 failure replaces its own output instead of adding to it.
 
-Running aggregates (passengers per month, heat-map cells) keep their state
-in the checkpoint folder as one version per batch: version ``k`` is the
-merge of the latest earlier version with batch ``k``'s partial aggregate, so
-each batch reads state the size of the result, not of the history, and a
-re-run of batch ``k`` rebuilds version ``k`` from the same inputs. The
-published table is rewritten from the newest version. Once batch ``k`` has
-written its version, no re-run can need versions older than the one it
-merged, so a run deletes those of them it wrote itself: each run leaves at
-most two versions behind. Sums, counts, minima
-and maxima merge exactly, so the final table equals the batch job over the
-same files whatever the arrival order.
+Running aggregates (passengers per month, heat-map cells) are written the same way: each
+batch leaves its own sums, and reading the table adds them up. The total equals the batch job
+over the same files whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -31,8 +23,9 @@ from pyspark.sql import functions as F
 
 from cabspark.operators.enrich import enrich_trips
 from cabspark.operators.geo import heatmap_by_year
+from cabspark.operators.reports import passengers_by_month
 from cabspark.operators.unify import WIDE_COLUMNS, unify_trips, unify_trips_wide
-from cabspark.sources.files import child_folders, exists, join_path, remove_folder
+from cabspark.sources.files import join_path
 from cabspark.sources.trips import read_trip_files
 
 # The file source forgets, and skips, files much older than the newest one it has seen. Files
@@ -96,85 +89,35 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*WIDE_COLUMNS)
 
 
-def _state(checkpoint: str) -> str:
-    return join_path(checkpoint, "state")
-
-
-def _latest_state_before(checkpoint: str, batch_id: int) -> str | None:
-    """The newest complete state version older than ``batch_id``, if any."""
-    done = []
-    for name in child_folders(_state(checkpoint)):
-        if name.startswith(f"{BATCH_COLUMN}=") and int(name.split("=", 1)[1]) < batch_id:
-            path = join_path(_state(checkpoint), name)
-            if exists(join_path(path, "_SUCCESS")):
-                done.append(path)
-    return done[-1] if done else None
-
-
-def _fold_into_state(
-    spark: SparkSession,
-    checkpoint: str,
-    out: str,
-    partial: DataFrame,
-    batch_id: int,
-    keys: Sequence[str],
-    merge: Sequence,
-    written: dict[int, str],
-) -> None:
-    """Write state version ``batch_id`` = previous state merged with ``partial``; publish it to ``out``.
-
-    ``written`` maps the batch ids of the versions this run wrote to their
-    folders; versions in it older than the one merged here are deleted.
-    """
-    previous = _latest_state_before(checkpoint, batch_id)
-    combined = partial if previous is None else spark.read.parquet(previous).unionByName(partial)
-    version = join_path(_state(checkpoint), f"{BATCH_COLUMN}={batch_id:09d}")
-    combined.groupBy(*keys).agg(*merge).write.mode("overwrite").parquet(version)
-    spark.read.parquet(version).write.mode("overwrite").parquet(out)
-    written[batch_id] = version
-    if previous is not None:
-        merged_id = int(previous.rsplit("=", 1)[1])
-        for old_id in [b for b in written if b < merged_id]:
-            remove_folder(written.pop(old_id))
-
-
 def stream_passengers_by_month(
     spark: SparkSession,
     source: str,
-    out: str,
+    table: str,
     checkpoint: str,
     pattern: str = "*.parquet",
     max_files: int | None = 64,
     continuous: bool = False,
 ):
-    """Keep passengers per file month current in ``out`` as trip files arrive."""
-    written: dict[int, str] = {}
+    """Keep passengers per file month current in ``table`` as trip files arrive."""
 
     def batch(batch_df: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch_df)
-        if not paths:
-            return
-        trips = unify_trips(read_trip_files(spark, paths))
-        partial = trips.groupBy("start_date").agg(F.sum("passenger_count").cast("bigint").alias("passengers"))
-        _fold_into_state(
-            spark,
-            checkpoint,
-            out,
-            partial,
-            batch_id,
-            ["start_date"],
-            [F.sum("passengers").cast("bigint").alias("passengers")],
-            written,
-        )
+        if paths:
+            _write_batch(passengers_by_month(unify_trips(read_trip_files(spark, paths))), table, batch_id)
 
     return _run(arriving_files(spark, source, pattern, max_files), batch, checkpoint, continuous)
 
 
+def read_passengers_by_month(spark: SparkSession, table: str) -> DataFrame:
+    """``start_date, passengers`` over all batches that a stream has written."""
+    return _totals(spark, table, ("start_date",), "passengers")
+
+
 def stream_heatmap_counts(
     spark: SparkSession,
     source: str,
     zones: DataFrame,
-    out: str,
+    table: str,
     checkpoint: str,
     cell: float = 0.01,
     pattern: str = "*.parquet",
@@ -182,32 +125,26 @@ def stream_heatmap_counts(
     continuous: bool = False,
     zone_rows: int | None = None,
 ):
-    """Keep per-year pickup cell counts current in ``out`` as trip files arrive.
+    """Keep per-year pickup cell counts current in ``table`` as trip files arrive.
 
     Rows count for their own pickup year however late their file arrives.
     ``zones`` is the zone table the rows are enriched against; ``zone_rows``,
     its known row count, spares a size check in every micro-batch.
     """
-    written: dict[int, str] = {}
 
     def batch(batch_df: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch_df)
-        if not paths:
-            return
-        enriched = enrich_trips(unify_trips(read_trip_files(spark, paths)), zones, zone_rows=zone_rows)
-        _fold_into_state(
-            spark,
-            checkpoint,
-            out,
-            heatmap_by_year(enriched, cell),
-            batch_id,
-            ["year", "cell_x", "cell_y"],
-            [F.sum("intensity").cast("bigint").alias("intensity")],
-            written,
-        )
+        if paths:
+            enriched = enrich_trips(unify_trips(read_trip_files(spark, paths)), zones, zone_rows=zone_rows)
+            _write_batch(heatmap_by_year(enriched, cell), table, batch_id)
 
     return _run(arriving_files(spark, source, pattern, max_files), batch, checkpoint, continuous)
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_heatmap_counts(spark: SparkSession, table: str) -> DataFrame:
+    """``year, cell_x, cell_y, intensity`` over all batches that a stream has written."""
+    return _totals(spark, table, ("year", "cell_x", "cell_y"), "intensity")
+
+
+def _totals(spark: SparkSession, table: str, keys: Sequence[str], value: str) -> DataFrame:
+    return spark.read.parquet(table).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))

@@ -213,7 +213,7 @@ def test_reload_replaces_only_chosen_months(spark, scratch):
     loading.write_trips(wh, loading.inputs.trips(spark, folder, tables=("yellow_trips_c",)))
     # The sources change: February loses its file, March gets a new count, January too (but is not chosen).
     write([("yellow_tripdata_2020-01.parquet", 9), ("yellow_tripdata_2020-03.parquet", 5)])
-    reader = loading.read_trips(wh)
+    reader = wh.read("trips")
     months = [dt.date(2020, 2, 1), dt.date(2020, 3, 1)]
     out = loading.reload_trip_months(spark, folder, months, tables=("yellow_trips_c",))
     rows = lambda df: sorted((r.start_date, r.passenger_count) for r in df.collect())
@@ -228,28 +228,6 @@ def test_reload_replaces_only_chosen_months(spark, scratch):
     assert rows(out) == [(dt.date(2020, 1, 1), 8), (dt.date(2020, 3, 1), 6)]
 
 
-def test_a_failed_refresh_leaves_no_old_tables(spark, scratch, sf0001, monkeypatch):
-    import os
-    import shutil
-
-    import pytest
-
-    from cabspark.plans import loading
-
-    folder = os.path.join(scratch, "data")
-    shutil.copytree(sf0001, folder)
-    assert loading.load_and_enrich(spark, folder).count() > 0
-
-    def fail(*args, **kwargs):
-        raise OSError("made up for this test")
-
-    monkeypatch.setattr(loading, "write_trips", fail)
-    with pytest.raises(OSError):
-        loading.load_and_enrich(spark, folder)
-    wh = loading.warehouse(spark, folder)
-    assert wh.read("trips_enriched").count() == 0 and loading.read_trips(wh).count() == 0
-
-
 def test_sample_is_exact_size_and_a_sub_multiset(spark):
     from collections import Counter
 

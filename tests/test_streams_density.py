@@ -62,29 +62,12 @@ def test_running_month_sums_survive_restarts(spark, scratch):
     write_month(src, "2009-01", [None], layout="a")
     trip_files.stream_passengers_by_month(spark, src, out, ckpt, max_files=1)
     trip_files.stream_passengers_by_month(spark, src, out, ckpt)
-    got = spark.read.parquet(out).select("start_date", "passengers").collect()
+    got = trip_files.read_passengers_by_month(spark, out).collect()
     expected = passengers_by_month(unify_trips(read_trip_files(spark, src))).collect()
     assert same_rows(got, expected) is None
     assert {r.start_date: r.passengers for r in got}[dt.date(2009, 1, 1)] is None
 
 
-def test_one_run_keeps_at_most_two_state_versions(spark, scratch):
-    src, out, ckpt = (os.path.join(scratch, p) for p in ("src", "out", "ckpt"))
-    os.makedirs(src)
-    for month, passengers in [("2019-01", [1]), ("2019-02", [2, 2]), ("2019-03", [None]), ("2019-04", [5])]:
-        write_month(src, month, passengers)
-    trip_files.stream_passengers_by_month(spark, src, out, ckpt, max_files=1)
-    assert len(os.listdir(os.path.join(ckpt, "state"))) == 2
-    write_month(src, "2019-05", [7])
-    write_month(src, "2009-06", [3.0], layout="a")
-    trip_files.stream_passengers_by_month(spark, src, out, ckpt, max_files=1)
-    # The second run keeps the first run's versions and at most two of its own.
-    assert len(os.listdir(os.path.join(ckpt, "state"))) <= 4
-    got = spark.read.parquet(out).select("start_date", "passengers").collect()
-    expected = passengers_by_month(unify_trips(read_trip_files(spark, src))).collect()
-    assert same_rows(got, expected) is None
-
-
 def write_log(folder, name, rows):
     schema = spark_free_schema()
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, name))
@@ -207,22 +190,17 @@ def test_density_of_given_pickups_matches_direct_evaluation(spark, sf0001):
     assert np.max(np.abs(lev - levels_of(expected))) <= 1
 
 
-def test_rerun_batch_rebuilds_its_state_version(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from cabspark.streaming.trip_files import _fold_into_state
-
-    ckpt, out = os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")
-    merge = [F.sum("n").alias("n")]
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    second = spark.createDataFrame([("a", 10)], "k string, n long")
-    written = {}
-    _fold_into_state(spark, ckpt, out, first, 0, ["k"], merge, written)
-    _fold_into_state(spark, ckpt, out, second, 1, ["k"], merge, written)
-    # Spark re-runs batch 1 after a failure before its commit: same input, same result.
-    _fold_into_state(spark, ckpt, out, second, 1, ["k"], merge, written)
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 11), ("b", 2)]
-    _fold_into_state(spark, ckpt, out, second, 2, ["k"], merge, written)
-    _fold_into_state(spark, ckpt, out, second, 2, ["k"], merge, written)
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 21), ("b", 2)]
-    assert sorted(os.listdir(os.path.join(ckpt, "state"))) == ["batch_id=000000001", "batch_id=000000002"]
+def test_a_rerun_batch_replaces_its_sums(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    write_month(src, "2019-01", [1, 2])
+    trip_files.stream_passengers_by_month(spark, src, out, ckpt)
+    write_month(src, "2019-02", [4])
+    trip_files.stream_passengers_by_month(spark, src, out, ckpt)
+    # As if the last run had stopped after writing its sums, before Spark noted the batch as done.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ckpt, "files", "commits", name))
+    write_month(src, "2019-03", [8])
+    trip_files.stream_passengers_by_month(spark, src, out, ckpt)
+    got = trip_files.read_passengers_by_month(spark, out).collect()
+    assert sorted(r.passengers for r in got) == [3, 4, 8]
