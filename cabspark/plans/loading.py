@@ -34,8 +34,8 @@ from cabspark.operators.unify import (
     view_columns,
 )
 from cabspark.plans import inputs
-from cabspark.plans.tables import Warehouse, new_run_epoch, side_by_side, tagged
-from cabspark.session import warehouse_root
+from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
+from cabspark.session import side_by_side, warehouse_root
 from cabspark.sources.files import list_files, parquet_footers
 from cabspark.sources.staging import read_staged, stage_trip_files
 from cabspark.sources.trips import FLEET_TABLES, TRIP_TABLES, trip_table_paths
@@ -180,7 +180,8 @@ def load_all_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("fleet", "start_date", *ENRICHED_COLUMNS)
     with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()), wh.version() as new:
         zones, n_zones = inputs.zone_table(spark, data_dir)
-        areas = {fleet: stage(wh, trip_table_paths(data_dir, tables)) for fleet, tables in FLEET_TABLES.items()}
+        stages = {fleet: partial(stage, wh, trip_table_paths(data_dir, tables)) for fleet, tables in FLEET_TABLES.items()}
+        areas = side_by_side(spark, stages)
         try:
             staged = {f: read_staged(spark, wh.path(folder), wh.open(listed)) for f, (folder, listed) in areas.items()}
             trips = enrich_trips(merge_fleets(staged), zones, keep=("fleet", "start_date"), zone_rows=n_zones)

@@ -1,4 +1,4 @@
-"""Session settings and the shared work folder tables and checkpoints live in.
+"""Session settings, jobs run at once, and the shared work folder tables and checkpoints live in.
 
 On a cluster the work folder is the shared folder named by
 ``spark.checkpoint.dir``; it is read from the session, never invented. Only a
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Callable
 
+from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -79,6 +81,30 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def side_by_side(spark: SparkSession, jobs: dict[str, Callable[[], object]]) -> dict:
+    """Run jobs at once, each in a thread and scheduler pool of its own, and return their results by name.
+
+    All are waited for; the first error is raised afterwards.
+    """
+    results, errors = {}, []
+
+    def run(name: str, job: Callable[[], object]) -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        try:
+            results[name] = job()
+        except BaseException as error:  # raised again in the caller's thread
+            errors.append(error)
+
+    threads = [InheritableThread(run, args=(name, job)) for name, job in jobs.items()]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    if errors:
+        raise errors[0]
+    return {name: results[name] for name in jobs}
+
+
 # Bumped whenever a stored table's layout changes, so no job reuses a table of another layout.
 WAREHOUSE_LAYOUT = "v2"
 

@@ -8,11 +8,12 @@ file name gives every file one writer, which streams its rows to one Parquet fil
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabspark.session import side_by_side
 from cabspark.sources.files import altered_files, copy_files, join_path, list_files, remove_folder
 from cabspark.sources.trips import FILE_NAME, read_trip_files
 
@@ -35,17 +36,15 @@ def stage_trip_files(
 
     ``save`` writes the outcomes as a table, which makes each copy once, and returns it.
     """
-    listings, parts = [], []
-    for number, source in enumerate(sources):
-        table = spark.read.parquet(source)
-        if FILE_NAME in table.columns:
-            parts.append(f"{area}-parts-{number}")
-            listings.append(split_bundle(table, parts[-1]).withColumn("move", F.lit(True)))
-        else:
-            whole = list_files(spark, source).select("path", F.regexp_extract("path", "([^/]+)$", 1).alias(FILE_NAME))
-            listings.append(whole.withColumn("move", F.lit(False)))
+    tables = {source: spark.read.parquet(source) for source in sources}
+    parts = {source: f"{area}-parts-{n}" for n, (source, t) in enumerate(tables.items()) if FILE_NAME in t.columns}
+    split = side_by_side(spark, {source: partial(split_bundle, tables[source], folder) for source, folder in parts.items()})
+    listings = [files.withColumn("move", F.lit(True)) for files in split.values()]
+    for source in (s for s in sources if s not in parts):
+        whole = list_files(spark, source).select("path", F.regexp_extract("path", "([^/]+)$", 1).alias(FILE_NAME))
+        listings.append(whole.withColumn("move", F.lit(False)))
     copies = save(copy_files(spark, reduce(DataFrame.unionAll, listings), area))
-    for folder in parts:
+    for folder in parts.values():
         remove_folder(folder)
     failed = copies.where("status != 'copied'").limit(5).collect()
     if failed:

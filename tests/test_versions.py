@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabspark.plans import loading
-from cabspark.plans.tables import Warehouse, side_by_side
+from cabspark.plans.tables import Warehouse
+from cabspark.session import side_by_side
 from cabspark.sources import staging
 from cabspark.sources.logs import query_log_from_event_log
 from cabspark.sources.trips import TRIP_TABLES
