@@ -120,3 +120,26 @@ def sample_heatmap(
 def preview(df: DataFrame, n: int = 100) -> DataFrame:
     """Any ``n`` rows, unordered, for a quick look."""
     return df.limit(n)
+
+
+Box = tuple[float, float, float, float]
+CITY_BOX: Box = (-75.0, 40.0, -73.0, 42.0)
+
+
+def repaired_points(trips: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """Trips whose recording faults in coordinates are mended, with what was done to each point.
+
+    A point in ``box`` (least longitude and latitude, then greatest) is ``kept``; one that would be in it with
+    its coordinates exchanged is ``swapped``; any other is ``removed``. A point that lacks a
+    coordinate is ``missing`` and stays as it is.
+    """
+    west, south, east, north = box
+    inside = lambda x, y: x.between(west, east) & y.between(south, north)
+    changes = {}
+    for side, (lon, lat) in SIDES.items():
+        x, y = F.col(lon), F.col(lat)
+        verdict = F.when(x.isNull() | y.isNull(), "missing").when(inside(x, y), "kept")
+        verdict = verdict.when(inside(y, x), "swapped").otherwise("removed")
+        mended = lambda own, other, verdict=verdict: F.when(verdict == "swapped", other).when(verdict != "removed", own)
+        changes |= {lon: mended(x, y), lat: mended(y, x), f"{side}_point": verdict}
+    return trips.withColumns(changes)

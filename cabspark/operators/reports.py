@@ -156,3 +156,18 @@ def duplicate_zone_ids(zones: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+def zone_travel_times(trips: DataFrame) -> DataFrame:
+    """Trips between every two zones by hour of pickup, with the time that half and nine tenths of them don't exceed.
+
+    ``trips`` has ``pulocationid, dolocationid, pickup, dropoff``, times with their time of day. Trips without
+    a zone or a positive duration are left out. Times are whole seconds that some trip took.
+    """
+    seconds = F.timestamp_diff("SECOND", "pickup", "dropoff")
+    rows = trips.where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL AND dropoff > pickup")
+    rows = rows.select("pulocationid", "dolocationid", F.hour("pickup").alias("hour"), seconds.alias("seconds"))
+    at_most = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY seconds)").cast("bigint")
+    return rows.groupBy("pulocationid", "dolocationid", "hour").agg(
+        F.count(F.lit(1)).alias("trips"), at_most(0.5).alias("typical_seconds"), at_most(0.9).alias("slow_seconds")
+    )

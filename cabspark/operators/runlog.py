@@ -9,13 +9,14 @@ Project and status filters are applied before the fold; copies share them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabspark.functions.columns import seconds_between
+from cabspark.functions.columns import epoch_micros, seconds_between
 from cabspark.functions.runtag import parse_run_tag
 from cabspark.sources.logs import QUERY_LOG_COLUMNS
 
+BUSY_COLUMNS = ("statements", "span_us", "busy_us", "peak", "shared_us")
 PARSED_COLUMNS = (*QUERY_LOG_COLUMNS, "project", "type", "dag_timestamp")
 
 
@@ -168,3 +169,45 @@ def run_cluster_usage(statements: DataFrame, usage: DataFrame, project: str) ->
         .groupBy("dag_timestamp", "type")
         .agg(F.count(F.lit(1)).alias("statements"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in used))
     )
+
+
+def method_busy_time(log: DataFrame, project: str) -> DataFrame:
+    """Per run and load method: when its statements really ran, and for how long another method ran beside it.
+
+    ``log`` has a ``source`` beside the parsed log's columns. Each method's statements are swept in
+    order of time, which gives its busy stretches; a second sweep over all stretches of a run sums up,
+    at every point in time, how long one or several methods have been busy so far. The
+    difference of these sums between a stretch's ends is the time it shares.
+    """
+    method = ["source", "dag_timestamp", "type"]
+    rows = log.where((F.col("project") == project) & (F.col("execution_status") == "SUCCESS"))
+    rows = rows.select(*method, epoch_micros(F.col("start_time")).alias("start"), epoch_micros(F.col("end_time")).alias("end"))
+    spans = rows.groupBy(*method).agg(F.count(F.lit(1)).alias("statements"), (F.max("end") - F.min("start")).alias("span_us"))
+
+    ends = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("by")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("by")))
+    changes = rows.where("end > start").select(*method, F.inline(ends)).groupBy(*method, "at").agg(F.sum("by").alias("by"))
+    in_time = Window.partitionBy(*method).orderBy("at")
+    running = changes.withColumn("running", F.sum("by").over(in_time)).select(
+        "*", F.lag("running", 1, 0).over(in_time).alias("before"), (F.lead("at").over(in_time) - F.col("at")).alias("lasts")
+    )
+    busy = running.groupBy(*method).agg(
+        F.sum(F.when(F.col("running") > 0, F.col("lasts"))).alias("busy_us"), F.max("running").alias("peak")
+    )
+
+    # 1 where a method gets busy, -1 where it comes to rest.
+    turn = (F.col("running") > 0).cast("int") - (F.col("before") > 0).cast("int")
+    named = F.coalesce(F.col("type") != "other", F.lit(False))
+    run = Window.partitionBy("source", "dag_timestamp").orderBy("at", "type", "turn")
+    so_far = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = running.select(*method, "at", turn.alias("turn"), named.alias("named")).where("turn != 0")
+    turns = turns.withColumn("methods", F.sum(F.when(F.col("named"), F.col("turn")).otherwise(0)).over(so_far)).select(
+        "*", F.lag("methods", 1, 0).over(run).alias("since"), (F.col("at") - F.lag("at").over(run)).alias("gap")
+    )
+    with_methods = lambda least: F.coalesce(F.sum(F.when(F.col("since") >= least, F.col("gap"))).over(so_far), F.lit(0))
+    beside = F.when(F.col("named"), with_methods(2)).otherwise(with_methods(1))
+    shared = turns.withColumn("beside", beside).groupBy(*method).agg((-F.sum(F.col("turn") * F.col("beside"))).alias("shared_us"))
+
+    parts = [df.select(*method, *(F.col(c) if c in df.columns else F.lit(None).cast("bigint").alias(c) for c in BUSY_COLUMNS))
+             for df in (spans, busy, shared)]
+    merged = parts[0].unionAll(parts[1]).unionAll(parts[2]).groupBy(*method)
+    return merged.agg(*(F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in BUSY_COLUMNS))

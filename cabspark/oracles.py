@@ -559,3 +559,112 @@ ORACLES.update(
         "LEFT JOIN dropoff ON end_lon = dropoff.lon AND end_lat = dropoff.lat",
     }
 )
+
+
+def _mended(lon: str, lat: str, label: str) -> str:
+    inside = "({0} BETWEEN -75 AND -73 AND {1} BETWEEN 40 AND 42)".format
+    return (
+        f"CASE WHEN {lon} IS NULL OR {lat} IS NULL THEN 'missing' WHEN {inside(lon, lat)} THEN 'kept' "
+        f"WHEN {inside(lat, lon)} THEN 'swapped' ELSE 'removed' END AS {label}"
+    )
+
+
+def _by_label(own: str, other: str, label: str) -> str:
+    return f"CASE {label} WHEN 'swapped' THEN {other} WHEN 'removed' THEN NULL ELSE {own} END AS {own}"
+
+
+def _timed_zones(table: str, prefix: str) -> str:
+    times = ", ".join(f"CAST({prefix}{end}_datetime AS TIMESTAMP) AS {end}" for end in ("pickup", "dropoff"))
+    return f"SELECT CAST(pulocationid AS BIGINT) AS p, CAST(dolocationid AS BIGINT) AS d, {times} FROM {table}"
+
+
+_ZONE_TIMES = " UNION ALL ".join(
+    _timed_zones(table, prefix)
+    for table, prefix in (
+        ("yellow_trips_c", "tpep_"), ("yellow_trips_d", "tpep_"), ("green_trips", "lpep_"), ("fhv_trips", ""), ("fhvhv_trips", "")
+    )
+)
+
+
+def _columns_of(table: str) -> str:
+    return f"""
+  SELECT u.file_name, lower(u.name) AS column_name, u.n, c.data_type
+  FROM (UNPIVOT (SELECT file_name, count(COLUMNS(* EXCLUDE (file_name))) AS '\\0' FROM {table} GROUP BY file_name)
+        ON COLUMNS(* EXCLUDE (file_name)) INTO NAME name VALUE n) u
+  JOIN (SELECT column_name, data_type FROM duckdb_columns() WHERE table_name = '{table}') c ON c.column_name = u.name"""
+
+
+_ALL_TRIP_TABLES = ("yellow_trips_a", "yellow_trips_b", "yellow_trips_c", "yellow_trips_d", "green_trips", "fhv_trips", "fhvhv_trips")
+
+ORACLES.update(
+    {
+        "repair_trip_points": f"WITH {TRIPS_CTE}, judged AS (SELECT *, {_mended('start_lon', 'start_lat', 'pickup_point')}, "
+        f"{_mended('end_lon', 'end_lat', 'dropoff_point')} FROM trips)\n"
+        "SELECT start_date, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, "
+        f"{_by_label('start_lon', 'start_lat', 'pickup_point')}, {_by_label('start_lat', 'start_lon', 'pickup_point')}, "
+        f"{_by_label('end_lon', 'end_lat', 'dropoff_point')}, {_by_label('end_lat', 'end_lon', 'dropoff_point')}, "
+        "pulocationid, dolocationid, pickup_point, dropoff_point FROM judged",
+        "zone_travel_times": f"""WITH t AS ({_ZONE_TIMES}),
+ranked AS (
+  SELECT p, d, CAST(hour(pickup) AS INT) AS h, (epoch_us(dropoff) - epoch_us(pickup)) // 1000000 AS s,
+         row_number() OVER (PARTITION BY p, d, hour(pickup) ORDER BY dropoff - pickup) AS r,
+         count(*) OVER (PARTITION BY p, d, hour(pickup)) AS n
+  FROM t WHERE p IS NOT NULL AND d IS NOT NULL AND dropoff > pickup
+)
+SELECT p AS pulocationid, d AS dolocationid, h AS hour, count(*) AS trips,
+       min(s) FILTER (WHERE 2 * r >= n) AS typical_seconds, min(s) FILTER (WHERE 10 * r >= 9 * n) AS slow_seconds
+FROM ranked GROUP BY p, d, h""",
+        "pickup_hot_areas": f"""WITH RECURSIVE grid AS ({ORACLES['heatmap_by_year']}),
+totals AS (SELECT cell_x, cell_y, sum(intensity) AS total FROM grid GROUP BY ALL),
+busy AS (SELECT cell_x AS x, cell_y AS y FROM totals WHERE total >= (SELECT avg(total) FROM totals)),
+reach AS (
+  SELECT x, y, x AS to_x, y AS to_y FROM busy
+  UNION
+  SELECT r.x, r.y, b.x, b.y FROM reach r JOIN busy b ON abs(b.x - r.to_x) <= 1 AND abs(b.y - r.to_y) <= 1
+),
+areas AS (SELECT x, y, min((to_x, to_y)) AS area FROM reach GROUP BY x, y),
+sizes AS (SELECT area, count(*) AS cells FROM areas GROUP BY area),
+years AS (SELECT year, sum(intensity) AS everywhere FROM grid GROUP BY year)
+SELECT year, area[1] AS area_x, area[2] AS area_y, any_value(cells) AS cells, CAST(sum(intensity) AS BIGINT) AS intensity,
+       sum(intensity) / any_value(everywhere) AS share
+FROM grid JOIN areas ON cell_x = x AND cell_y = y JOIN sizes USING (area) JOIN years USING (year) GROUP BY year, area""",
+        "method_busy_time": f"""WITH {LOG_CTE},{_ENGINE_CTE},{_ENGINE_RUNS_CTE},
+s AS (
+  SELECT source, dag_timestamp, coalesce(type, '-') AS m, type, epoch_us(start_time) AS a, epoch_us(end_time) AS b
+  FROM (SELECT 'service' AS source, {_LOG_COLS} FROM runs UNION ALL SELECT 'engine', {_LOG_COLS} FROM engine_runs)
+  WHERE project = 'trip-compare-v2' AND execution_status = 'SUCCESS'
+),
+points AS (SELECT DISTINCT source, dag_timestamp, unnest([a, b]) AS t FROM s WHERE b > a),
+pieces AS (SELECT *, lead(t) OVER (PARTITION BY source, dag_timestamp ORDER BY t) AS u FROM points),
+active AS (
+  SELECT p.source, p.dag_timestamp, p.t, p.u, s.m, count(*) AS n
+  FROM pieces p JOIN s ON p.source = s.source AND p.dag_timestamp IS NOT DISTINCT FROM s.dag_timestamp AND s.a <= p.t AND s.b >= p.u
+  GROUP BY ALL
+),
+met AS (
+  SELECT *, count(*) FILTER (WHERE m NOT IN ('-', 'other')) OVER (PARTITION BY source, dag_timestamp, t)
+            - CASE WHEN m IN ('-', 'other') THEN 0 ELSE 1 END AS others
+  FROM active
+),
+times AS (
+  SELECT source, dag_timestamp, m, sum(u - t) AS busy, max(n) AS peak, sum(u - t) FILTER (WHERE others > 0) AS shared
+  FROM met GROUP BY ALL
+),
+whole AS (SELECT source, dag_timestamp, m, type, count(*) AS statements, max(b) - min(a) AS span_us FROM s GROUP BY ALL)
+SELECT w.source, w.dag_timestamp, w.type, statements, span_us, CAST(coalesce(busy, 0) AS BIGINT) AS busy_us,
+       coalesce(peak, 0) AS peak, CAST(coalesce(shared, 0) AS BIGINT) AS shared_us
+FROM whole w LEFT JOIN times t ON w.source = t.source AND w.m = t.m AND w.dag_timestamp IS NOT DISTINCT FROM t.dag_timestamp""",
+        "column_history": f"""WITH columns AS ({" UNION ALL ".join(_columns_of(t) for t in _ALL_TRIP_TABLES)}),
+named AS (
+  SELECT split_part(file_name, '_', 1) AS fleet, file_name, column_name, n, n > 0 AS filled,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+              ELSE lower(data_type) END AS type
+  FROM columns
+),
+placed AS (SELECT *, dense_rank() OVER (PARTITION BY fleet ORDER BY file_name) AS place FROM named),
+spans AS (SELECT *, place - row_number() OVER (PARTITION BY fleet, column_name, type, filled ORDER BY place) AS span FROM placed)
+SELECT fleet, column_name, type, filled, min(file_name) AS first_file, max(file_name) AS last_file, count(*) AS files,
+       CAST(sum(n) AS BIGINT) AS non_null_rows
+FROM spans GROUP BY fleet, column_name, type, filled, span""",
+    }
+)

@@ -20,6 +20,7 @@ from cabspark.functions.columns import file_month
 from cabspark.operators import quality
 from cabspark.operators.enrich import ENRICHED_COLUMNS, enrich_trips
 from cabspark.operators.fleets import merge_fleets
+from cabspark.operators.geo import CITY_BOX, Box, repaired_points
 from cabspark.operators.nearest import assign_zones
 from cabspark.operators.unify import (
     TRIP_COLUMNS,
@@ -200,6 +201,13 @@ def assign_trip_zones(spark: SparkSession, data_dir: str, max_km: float = 5.0) -
         return write_trips(wh, trips, "trips_zoned")
 
 
+def repair_trip_points(spark: SparkSession, data_dir: str, box: Box = CITY_BOX) -> DataFrame:
+    """Replace the table of trips whose swapped coordinates are mended and whose stray ones are removed."""
+    wh = warehouse(spark, data_dir)
+    with tagged(spark, LOAD_PROJECT, "loading", new_run_epoch()):
+        return wh.replace(repaired_points(inputs.trips(spark, data_dir), box), "trips_repaired", ("start_date",))
+
+
 def _multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows whose copy counts differ between ``a`` and ``b`` (one shuffle of both)."""
     cols = a.columns

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators import geo
+from cabspark.operators.areas import hot_areas
 from cabspark.operators.density import density_surface as _density_surface
 from cabspark.operators.enrich import enrich_trips
 from cabspark.plans import inputs
@@ -52,6 +53,11 @@ def heatmap_by_year(spark: SparkSession, data_dir: str, cell: float = 0.01) -> D
     return geo.heatmap_by_year(inputs.enriched(spark, data_dir), cell)
 
 
+def pickup_hot_areas(spark: SparkSession, data_dir: str, cell: float = 0.01) -> DataFrame:
+    """Busy neighbouring cells joined into areas, with each area's pickups by year."""
+    return hot_areas(heatmap_by_year(spark, data_dir, cell))
+
+
 def sample_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, n: int = 10_000, seed: int | None = None) -> DataFrame:
     return geo.sample_year(inputs.enriched(spark, data_dir), year, n, seed)
 

@@ -40,6 +40,11 @@ def run_cluster_usage(spark: SparkSession, data_dir: str, project: str = COMPARE
     return runlog.run_cluster_usage(statements_of(lines), statement_usage(lines), project)
 
 
+def method_busy_time(spark: SparkSession, data_dir: str, project: str = COMPARE_PROJECT) -> DataFrame:
+    """When each load method's statements really ran, and how long methods ran side by side."""
+    return runlog.method_busy_time(event_log_query_log(spark, data_dir), project)
+
+
 def tagged_statements(spark: SparkSession, data_dir: str, project: str = LOAD_PROJECT) -> DataFrame:
     return runlog.tagged_statements(inputs.query_log(spark, data_dir), project)
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabspark.operators import quality, reports
 from cabspark.operators.enrich import enrich_trips_matched as _enrich_matched
+from cabspark.operators.fleets import column_history as _column_history
 from cabspark.operators.fleets import merge_fleets as _merge_fleets
 from cabspark.operators.fleets import passengers_by_fleet_month as _passengers_by_fleet_month
+from cabspark.operators.fleets import timed_zone_trips
 from cabspark.plans import inputs
-from cabspark.sources.trips import ZONE_ID_TABLES
+from cabspark.sources.trips import FLEET_TABLES, ZONE_ID_TABLES
 
 
 def passengers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,13 @@ def merge_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
 def passengers_by_fleet_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _passengers_by_fleet_month(_merge_fleets(inputs.fleet_layouts(spark, data_dir)))
 
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow travel times between zones by hour, over all fleets that record zones."""
+    tables = [*ZONE_ID_TABLES, *(t for fleet, names in FLEET_TABLES.items() if fleet != "yellow" for t in names)]
+    return reports.zone_travel_times(timed_zone_trips(inputs.layouts(spark, data_dir, tables)))
+
+
+def column_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which file to which each fleet's columns hold values, and under which type."""
+    return _column_history(inputs.fleet_layouts(spark, data_dir))

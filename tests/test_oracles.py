@@ -69,6 +69,11 @@ JOBS = {
     "passengers_by_fleet_month": trip_reports.passengers_by_fleet_month,
     "load_all_fleets": loading.load_all_fleets,
     "assign_trip_zones": loading.assign_trip_zones,
+    "repair_trip_points": loading.repair_trip_points,
+    "zone_travel_times": trip_reports.zone_travel_times,
+    "pickup_hot_areas": maps.pickup_hot_areas,
+    "method_busy_time": run_reports.method_busy_time,
+    "column_history": trip_reports.column_history,
     "sample_year": maps.sample_year,
     "sample_heatmap": maps.sample_heatmap,
 }
