@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabspark.llm.tables import saved
+from cabspark.llm.tables import id_of, saved
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 4
@@ -191,6 +191,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = contaminated(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    leaks = saved(leaks, "leaked-documents")
-    return docs.join(leaks, docs["doc_id"] == leaks["leaked_id"], "left_anti")
+    leaks = contaminated(docs.select(id_of(docs).alias("doc_id"), "text"), benchmark)
+    leaks = saved(leaks.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
+    return docs.join(leaks, id_of(docs) == leaks["leaked_id"], "left_anti")

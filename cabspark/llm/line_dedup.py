@@ -93,8 +93,9 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
 def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Every line with the place its set is first seen at, links to other sets, and whether it stays."""
     docs = docs.select("doc_id", "text")
+    classes = rarity(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    ordered = lines.select("doc_id", "line_no", by_rarity(words_of(F.col("line")), rarity(docs)).alias("words"))
+    ordered = lines.select("doc_id", "line_no", by_rarity(words_of(F.col("line")), classes).alias("words"))
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
     rows = ordered.select(
@@ -117,8 +118,9 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line_no", "set_id", "first")).alias("wanted"))
     wanted = saved(wanted.withColumnRenamed("doc_id", "of"), "wanted-lines")
     found = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    full = found.select("w.set_id", "w.first", words_of(F.get("lines", F.col("w.line_no"))).alias("words"))
-    full = full.dropDuplicates(["set_id"])
+    full = found.select("w.set_id", "w.first", by_rarity(words_of(F.get("lines", F.col("w.line_no"))), classes).alias("words"))
+    # Another document of the same id may hold other words at that place.
+    full = full.where(F.xxhash64("words") == F.col("set_id")).dropDuplicates(["set_id"])
     a, b = (full.select(F.col("set_id").alias(s), F.col("first").alias(f"{s}_first"), F.col("words").alias(f"{s}_words")) for s in "ab")
     shared = F.size(F.array_intersect("a_words", "b_words"))
     jaccard = shared / (F.size("a_words") + F.size("b_words") - shared)

@@ -14,7 +14,7 @@ Words are lower-cased; a punctuation mark is a word, and so is each character of
 written without spaces. Texts start and end with a mark of their own.
 
 A document stays if its perplexity is at most the given quantile of trusted documents in
-its language, or of all trusted documents if its language has none. Every fifth trusted
+its language, or of all trusted documents if its language has hardly any. Every fifth trusted
 document by id hash sets these quantiles and isn't learned from, as the model flatters
 text that it has seen.
 
@@ -28,6 +28,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ from xxhash import xxh64_intdigest
 from cabspark.llm.tables import saved
 
 ORDER = 2
+FEWEST = 4
 BYTES_AT_ONCE = 8_000_000
 SUMS_AT_ONCE = 2_000_000
 START, END = np.uint64(1), np.uint64(2)
@@ -189,6 +191,23 @@ def perplexities(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame
     return dealt.where("length(places) = 0").join(sums, "row", "left").select("doc_id", "lang", each.alias("perplexity"))
 
 
+def limit(quantile: float) -> Column:
+    """The ``quantile`` of a group's perplexities, estimated also from few of them; null for fewer than FEWEST.
+
+    Few documents hardly show a high quantile. What they do tell is a bound that, were the logarithms normal, would lie
+    below the quantile in one case of twenty only. The more documents there are, the more the observed quantile counts.
+    """
+    log, n = F.log("perplexity"), F.count("perplexity")
+    observed = F.log(F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)))
+    z, sure = NormalDist().inv_cdf(quantile), NormalDist().inv_cdf(0.95)
+    low, middle, high = (F.log(F.percentile_approx("perplexity", F.lit(q), F.lit(10_000))) for q in (0.25, 0.5, 0.75))
+    spread = (high - low) / (2 * NormalDist().inv_cdf(0.75))  # odd texts far off don't widen it
+    a, b = 1 - sure**2 / (2 * (n - 1)), z**2 - sure**2 / n
+    bound = middle + (z + F.sqrt(z**2 - a * b)) / a * spread
+    weight = n / (n + 1 / (1 - quantile))  # as many documents as it takes for one to exceed the quantile count half
+    return F.when(n >= FEWEST, F.exp(weight * observed + (1 - weight) * F.greatest(observed, bound)))
+
+
 def quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept`` of every row; ``trusted`` has the ids to learn from."""
     docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
@@ -202,9 +221,8 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> Dat
         return docs.select("doc_id", "lang", *(F.lit(None).cast("double").alias(c) for c in ("perplexity", "threshold")), kept)
     scored = saved(perplexities(docs, *estimates(counts)), "perplexities")
     good = scored.join(trusted, "doc_id").where(set_aside).where("perplexity is not null")
-    cut = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    limits = saved(good.groupBy(F.col("lang").alias("of")).agg(cut.alias("own")), "thresholds")
-    everyone = good.agg(cut).first()[0]
+    limits = saved(good.groupBy(F.col("lang").alias("of")).agg(limit(quantile).alias("own")), "thresholds")
+    everyone = good.agg(limit(quantile)).first()[0]
     threshold = F.coalesce("own", F.lit(everyone), F.lit(float("inf"))).alias("threshold")
     judged = scored.join(limits, scored["lang"].eqNullSafe(limits["of"]), "left").select("doc_id", "lang", "perplexity", threshold)
     return judged.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cabspark.llm.components import components
-from cabspark.llm.tables import saved
+from cabspark.llm.tables import id_of, saved
 
 SEED = 42
 WORDS_AT_ONCE = 100_000
@@ -163,8 +163,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The document with the smallest id of every group, with all its columns."""
-    dropped = near_duplicates(docs, shingle, radius).where("doc_id != component_id")
+    """The document with the smallest id of every group, with all its columns.
+
+    Documents without an id come after all others; equal ones are one.
+    """
+    nameless = docs.where("doc_id IS NULL").dropDuplicates(["text"])
+    docs = docs.where("doc_id IS NOT NULL").unionAll(nameless)
+    dropped = near_duplicates(docs.select(id_of(docs).alias("doc_id"), "text"), shingle, radius).where("doc_id != component_id")
     dropped = saved(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "near-duplicates")
     # Dropped ids grow with the corpus, so they are never broadcast: the plan is the same at every size.
-    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    return docs.join(dropped.hint("merge"), id_of(docs) == dropped["dropped_id"], "left_anti")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cabspark.session import work_root
 from cabspark.sources.files import remove_folder
@@ -35,3 +36,12 @@ class Stored:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back; the result may be read for good."""
     return Stored(df, name).table
+
+
+NAMELESS = 1 << 62
+
+
+def id_of(docs: DataFrame) -> Column:
+    """``doc_id``, or a number from the text's hash, above all ids, for a document without one."""
+    from_text = F.xxhash64(docs["text"]).bitwiseAND(F.lit(NAMELESS - 1)).bitwiseOR(F.lit(NAMELESS))
+    return F.coalesce(docs["doc_id"].cast("long"), from_text)

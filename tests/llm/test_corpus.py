@@ -269,8 +269,9 @@ def test_exact_duplicates_by_brute_force(spark, odd_docs, no_docs):
         assert sorted(got, key=str) == sorted(expected, key=str)
 
 
-def test_perplexity_separates_noise(spark, odd_docs, no_docs):
-    rng = random.Random(11)
+@pytest.mark.parametrize("seed", [11, 21, 3])
+def test_perplexity_separates_noise(spark, odd_docs, no_docs, seed):
+    rng = random.Random(seed)
     noise = lambda: "".join(rng.choice("#%&qxz|{}~ ") for _ in range(300))
     rows = [(i, noise() if i % 10 == 0 else prose(rng), "xx" if i % 2 else None, None) for i in range(400)]
     docs, trusted = table(spark, rows), spark.range(300).where("id % 10 != 0").select(F.col("id").alias("doc_id"))
@@ -333,6 +334,15 @@ def test_similar_lines_by_brute_force(spark):
     assert texts == {i: "\n".join(x for n, x in enumerate(t.split("\n")) if (i, n) not in gone) for i, t, *_ in rows}
 
 
+def test_similar_lines_of_documents_that_share_an_id(spark):
+    rng = random.Random(23)
+    lines = [" ".join(rng.sample(WORDS, 9)) for _ in range(40)]
+    # Every line comes back with one word more, in another document of the same id.
+    rows = [(i, line, None, None) for i, line in enumerate(lines)] + [(i, f"{line} extra", None, None) for i, line in enumerate(lines)]
+    got = line_dedup.similar_lines(table(spark, rows)).collect()
+    assert [r.n_links for r in got] == [1] * 80
+
+
 def test_lines_of_odd_tables(odd_docs, no_docs):
     got = {(r.doc_id, r.line_no): r.kept for r in line_dedup.similar_lines(odd_docs).collect()}
     assert got[4, 0] and not got[5, 0] and got[3, 1] and got[2, 0] and (1, 0) not in got
@@ -482,6 +492,18 @@ def test_links_connect_what_brute_force_connects(spark, radius):
     assert {i: got.get(i, i) for i in root} == {i: find(i) for i in root}
 
 
+def test_documents_without_ids_are_filtered_like_others(spark):
+    rng = random.Random(19)
+    copied, item, alone = prose(rng), prose(rng), prose(rng)
+    rows = [(None, copied), (None, copied), (None, alone), (None, alone), (5, copied), (None, f"{prose(rng)} {item}"), (None, None)]
+    docs = table(spark, [(i, t, None, None) for i, t in rows])
+    kept = simhash.one_of_each_group(docs.where("text IS NULL OR text != ''")).collect()
+    assert sorted((str(r.doc_id), r.text or "") for r in kept) == sorted([("5", copied), ("None", alone), ("None", rows[5][1]), ("None", "")])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = decontaminate.without_benchmark(docs, benchmark).collect()
+    assert len(clean) == len(rows) - 1 and not any(r.text and item in r.text for r in clean)
+
+
 def test_near_duplicates_of_odd_tables(odd_docs, no_docs):
     got = {r.doc_id: r.component_id for r in simhash.near_duplicates(odd_docs).collect()}
     assert got[1] == got[2] == got[3] == 1 and got[4] == got[5] == 4 and got[6] == 6
