@@ -30,14 +30,18 @@ def misfiled_trips(trips: DataFrame) -> DataFrame:
 def duplicate_trip_rows(layouts: Sequence[DataFrame]) -> DataFrame:
     """Per source file: rows, distinct rows and rows repeating another row of the file.
 
-    Rows are compared on every column of their layout, NULLs equal. Grouping
-    by the whole row collapses copies in the map-side partial aggregation, so
-    even a file holding a third of all rows spreads over many tasks.
+    Rows are compared on every column of their layout, NULLs equal. All rows are first
+    grouped by two hashes, which is all that is shuffled of them; only rows whose hashes
+    repeat are then compared whole.
     """
     per_file = []
     for df in layouts:
-        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
-        per_file.append(copies.select(F.col(FILE_NAME).alias("file_name"), "copies"))
+        columns = [F.col(f"`{c}`") for c in df.columns]
+        hashed = df.select(*columns, F.xxhash64(*columns).alias("_h1"), F.xxhash64(F.lit(1), *columns).alias("_h2"))
+        groups = hashed.groupBy(FILE_NAME, "_h1", "_h2").agg(F.count(F.lit(1)).alias("copies"))
+        alike = hashed.join(groups.where("copies > 1").select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
+        copies = alike.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_file += [d.select(F.col(FILE_NAME).alias("file_name"), "copies") for d in (groups.where("copies = 1"), copies)]
     return (
         union_all(per_file)
         .groupBy("file_name")

@@ -158,7 +158,10 @@ def statement_usage(lines: DataFrame) -> DataFrame:
     from stage to job, execution and statement see one row per stage. A
     stage that several jobs list ran for the first of them. Failed tasks count.
     """
-    events = _parsed(lines, _TASK_SCHEMA)
+
+    def events(name: str) -> DataFrame:
+        return _parsed(lines.where(F.col("line").contains(name)), _TASK_SCHEMA).where(F.col("Event").endswith(name))
+
     metrics = {
         "run_ms": "Executor Run Time",
         "input_bytes": "Input Metrics.Bytes Read",
@@ -173,18 +176,18 @@ def statement_usage(lines: DataFrame) -> DataFrame:
         return F.coalesce(value, F.lit(0))
 
     stages = (
-        events.where(F.col("Event") == "SparkListenerTaskEnd")
+        events("SparkListenerTaskEnd")
         .groupBy("app", F.col("Stage ID").alias("stage"))
         .agg(F.count(F.lit(1)).alias("tasks"), *(F.sum(metric(m)).alias(name) for name, m in metrics.items()))
     )
     execution = F.col("Properties").getField("spark.sql.execution.id").try_cast("bigint")
     owners = (
-        events.where(F.col("Event") == "SparkListenerJobStart")
+        events("SparkListenerJobStart")
         .select("app", F.explode("Stage IDs").alias("stage"), F.struct(F.col("Job ID"), execution.alias("execution")).alias("job"))
         .groupBy("app", "stage")
         .agg(F.min("job").getField("execution").alias("execution"))
     )
-    roots = events.where(F.col("Event").endswith("SparkListenerSQLExecutionStart")).select(
+    roots = events("SparkListenerSQLExecutionStart").select(
         "app", F.col("executionId").alias("execution"), F.coalesce("rootExecutionId", "executionId").alias("root")
     )
     return (
