@@ -11,6 +11,14 @@ import os
 import duckdb
 
 
+# The trips table as it is stored, with the file that each row came from.
+TRIPS_SCHEMA = (
+    "pickup_datetime date, dropoff_datetime date, passenger_count bigint, trip_distance double, "
+    "start_lon double, start_lat double, end_lon double, end_lat double, pulocationid bigint, "
+    "dolocationid bigint, file_name string, start_date date"
+)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every table of ``data_dir`` registered as a view."""
     con = duckdb.connect()

@@ -1,7 +1,7 @@
 """Trips without zone ids take the nearest zone in reach."""
 
 from cabspark.operators.nearest import assign_zones
-from cabspark.plans.loading import TRIPS_SCHEMA
+from tests.compare import TRIPS_SCHEMA
 
 
 def test_nearest_zone_by_hand(spark):

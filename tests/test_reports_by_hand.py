@@ -6,6 +6,7 @@ import os
 import pytest
 
 from cabspark.plans import loading, maps, run_reports, storage_reports, trip_reports
+from tests.compare import TRIPS_SCHEMA
 
 NTZ = "timestamp_ntz"
 LOAD_TAG = '{"project": "trip-load-v2", "type": "loading", "dag_timestamp": 60}'
@@ -124,5 +125,5 @@ def test_quarantine_reasons(spark):
         (month(1), early, None, 999, None),
     ]
     rows = [(p, d, i, None, None, None, None, None, zone, None, None, m) for i, (m, p, d, zone, _) in enumerate(cases)]
-    checked = with_reason(spark.createDataFrame(rows, loading.TRIPS_SCHEMA)).collect()
+    checked = with_reason(spark.createDataFrame(rows, TRIPS_SCHEMA)).collect()
     assert {r.passenger_count: r.reason for r in checked} == {i: c[-1] for i, c in enumerate(cases)}
