@@ -94,13 +94,12 @@ def density_surface(
     split = pts.select(along.alias("u"), off.alias("v")).select(
         F.floor("u").alias("i"), (F.col("u") - F.floor("u")).alias("fi"), F.floor("v").alias("k"), (F.col("v") - F.floor("v")).alias("fk")
     )
+    # Each lattice square sums up what its points give to every corner, so a point is one row throughout.
     nearness = lambda part, far: F.col(part) if far else 1 - F.col(part)
-    corners = [
-        F.struct((F.col("i") + a).alias("i"), (F.col("k") + b).alias("k"), (nearness("fi", a) * nearness("fk", b)).alias("w"))
-        for a in (0, 1)
-        for b in (0, 1)
-    ]
-    lattice = split.select(F.inline(F.array(*corners))).groupBy("i", "k").agg(F.sum("w").alias("w")).where("w > 0")
+    corners = [(a, b) for a in (0, 1) for b in (0, 1)]
+    given = [F.sum(nearness("fi", a) * nearness("fk", b)).alias(f"w{a}{b}") for a, b in corners]
+    ends = [F.struct((F.col("i") + a).alias("i"), (F.col("k") + b).alias("k"), F.col(f"w{a}{b}").alias("w")) for a, b in corners]
+    lattice = split.groupBy("i", "k").agg(*given).select(F.inline(F.array(*ends))).where("w > 0")
 
     x = F.col("i") * F.lit(step_x)  # from the first grid column
     lo_x = F.greatest(F.lit(0), F.ceil((x - F.lit(truncate * sx)) / F.lit(dx)).cast("int"))
