@@ -38,7 +38,7 @@ from cabspark.plans import inputs
 from cabspark.plans.tables import Warehouse, new_run_epoch, tagged
 from cabspark.session import side_by_side, warehouse_root
 from cabspark.sources.files import list_files, parquet_footers
-from cabspark.sources.staging import read_staged, stage_trip_files
+from cabspark.sources.staging import StagingError, read_staged, stage_trip_files
 from cabspark.sources.trips import FLEET_TABLES, TRIP_TABLES, trip_table_paths
 
 LOAD_PROJECT = "trip-load-v2"
@@ -105,7 +105,11 @@ def stage(wh: Warehouse, sources: Sequence[str]) -> tuple[str, dict]:
         listed.update(wh.write(copies, "staged_files"), more=[folder])
         return wh.open(listed)
 
-    stage_trip_files(wh.spark, sources, wh.path(folder), save)
+    try:
+        stage_trip_files(wh.spark, sources, wh.path(folder), save)
+    except StagingError:
+        wh.remove(listed)
+        raise
     return folder, listed
 
 
