@@ -52,6 +52,16 @@ def summed_or_zero(cols: Sequence[Column]) -> Column:
     return total if total is not None else F.lit(0.0)
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits, in two columns, that are equal for equal values of ``columns``, NULLs equal, and otherwise differ.
+
+    Hashes pass over NULLs, so which columns are NULL is hashed as well: (NULL, 5) is not (5, NULL).
+    """
+    values = [F.col(f"`{c}`") for c in columns]
+    values += [v.isNull() for v in values]
+    return [F.xxhash64(*values).alias("_print1"), F.xxhash64(F.lit(1), *values).alias("_print2")]
+
+
 def number_text(number: str) -> str:
     """SQL for the shortest text of a double: integral values lose the ``.0`` (1.0 -> '1')."""
     whole = f"{number} = floor({number}) AND abs({number}) < 1e15"

@@ -4,6 +4,7 @@ import datetime as dt
 import io
 from contextlib import redirect_stdout
 
+from cabspark.operators import quality
 from cabspark.plans import inputs, loading, maps, run_reports, trip_reports
 
 
@@ -51,3 +52,10 @@ def test_a_month_reload_scans_only_its_files(spark, sf001):
 def test_schema_inference_scans_file_names_only(spark, sf001):
     text = plan_text(loading.infer_trip_schema(spark, sf001))
     assert text.count("ReadSchema: struct<file_name:string>") == text.count("ReadSchema") == 4
+
+
+def test_repeated_rows_are_found_without_shuffling_whole_rows(spark):
+    rows = [("f1", None, 5, 0.0), ("f1", 5, None, 0.0), ("f1", 5, None, -0.0), ("f2", 5, None, 0.0), ("f2", None, None, None), ("f2", None, None, None)]
+    found = quality.duplicate_trip_rows([spark.createDataFrame(rows, "file_name string, a long, b long, c double")])
+    assert "Join" not in plan_text(found)
+    assert sorted(map(tuple, found.collect())) == [("f1", 3, 2, 1), ("f2", 3, 2, 1)]
