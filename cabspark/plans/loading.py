@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabspark.functions.columns import file_month
+from cabspark.functions.columns import file_month, fingerprint
 from cabspark.operators import quality
 from cabspark.operators.enrich import ENRICHED_COLUMNS, enrich_trips
 from cabspark.operators.fleets import merge_fleets
@@ -213,14 +213,13 @@ def repair_trip_points(spark: SparkSession, data_dir: str, box: Box = CITY_BOX)
 
 
 def _multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows whose copy counts differ between ``a`` and ``b`` (one shuffle of both)."""
-    cols = a.columns
-    signed = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
-    return signed.groupBy(*cols).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
+    """Fingerprints of rows whose copy counts differ between ``a`` and ``b``; whole rows are neither shuffled nor held."""
+    sides = [df.select(*fingerprint(a.columns), F.lit(side).alias("_side")) for df, side in ((a, 1), (b, -1))]
+    return union_all(sides).groupBy("_print1", "_print2").agg(F.sum("_side").alias("_net")).where("_net != 0")
 
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    return _multiset_difference(a, b).limit(1).count() == 0
+    return _multiset_difference(a, b).isEmpty()
 
 
 def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMPARE_PROJECT) -> DataFrame:

@@ -59,3 +59,12 @@ def test_repeated_rows_are_found_without_shuffling_whole_rows(spark):
     found = quality.duplicate_trip_rows([spark.createDataFrame(rows, "file_name string, a long, b long, c double")])
     assert "Join" not in plan_text(found)
     assert sorted(map(tuple, found.collect())) == [("f1", 3, 2, 1), ("f2", 3, 2, 1)]
+
+
+def test_loads_are_compared_without_holding_whole_rows(spark):
+    make = lambda rows: spark.createDataFrame(rows, "vendor string, a long, b long")
+    once, twice = make([("x", 1, None), ("y", 2, 3)]), make([("x", 1, None), ("x", 1, None), ("y", 2, 3)])
+    keys = [line for line in plan_text(loading._multiset_difference(once, twice)).split("\n") if line.startswith(("Keys", "Arguments: hashpartitioning"))]
+    assert keys and not any("vendor" in line for line in keys)
+    assert loading.same_multiset(once, make([("y", 2, 3), ("x", 1, None)])) and not loading.same_multiset(once, twice)
+    assert not loading.same_multiset(once, make([("x", None, 1), ("y", 2, 3)]))
