@@ -12,6 +12,9 @@ other, longer ones come first. Any fixed order gives the same pairs, so shared c
 cost no exactness. Lines with equal sets are one entry, however often they repeat, so
 copies add no pairs.
 
+Verifying takes the words of both lines to each pair, far more bytes than the text has. So
+pairs are verified in PARTS parts, one after the other, and each part's shuffles are freed.
+
 Rows: null texts have no lines; lines without words stay and match nothing. Null ids sort
 first. Rows that share an id and text are told apart by nothing: their lines stay or go
 together.
@@ -20,15 +23,17 @@ together.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabspark.llm.tables import saved
+from cabspark.llm.tables import Stored, saved
 
 COUNTERS = 1 << 16
 HASH_BITS = 50
+PARTS = 4
 
 
 def words_of(line: Column) -> Column:
@@ -90,6 +95,17 @@ def similar_sets(sets: DataFrame, least: float) -> DataFrame:
     return found.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
+def verified(pairs: DataFrame, full: DataFrame, least: float, part: int) -> DataFrame:
+    """One of PARTS parts of the pairs, without those whose words differ too much; the earlier line comes first."""
+    mine = F.pmod("a", F.lit(PARTS)) == part
+    a, b = (full.select(F.col("set_id").alias(s), F.col("first").alias(f"{s}_first"), F.col("words").alias(f"{s}_words")) for s in "ab")
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    jaccard = shared / (F.size("a_words") + F.size("b_words") - shared)
+    linked = pairs.where(mine).join(a.where(mine), "a").join(b, "b").where(jaccard >= least - 1e-9)
+    in_order = F.when(F.col("a_first") < F.col("b_first"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    return linked.select(in_order.alias("pair"))
+
+
 def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Every line with the place its set is first seen at, links to other sets, and whether it stays."""
     docs = docs.select("doc_id", "text")
@@ -112,21 +128,21 @@ def similar_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sets = rows.where("n > 0").groupBy("set_id").agg(F.min(F.struct(place.alias("first"), "n", "bits", "prefix")).alias("s"))
     sets = saved(sets.select("set_id", "s.*"), "line-sets")
 
-    pairs = saved(similar_sets(sets, least), "similar-lines")
+    met = Stored(similar_sets(sets, least), "similar-lines")
+    pairs = met.table
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
     # Per document, the lines to read again; no more than it has.
     wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line_no", "set_id", "first")).alias("wanted"))
-    wanted = saved(wanted.withColumnRenamed("doc_id", "of"), "wanted-lines")
-    found = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    again = Stored(wanted.withColumnRenamed("doc_id", "of"), "wanted-lines")
+    found = docs.join(again.table, F.col("doc_id").eqNullSafe(F.col("of"))).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     full = found.select("w.set_id", "w.first", by_rarity(words_of(F.get("lines", F.col("w.line_no"))), classes).alias("words"))
     # Another document of the same id may hold other words at that place.
-    full = full.where(F.xxhash64("words") == F.col("set_id")).dropDuplicates(["set_id"])
-    a, b = (full.select(F.col("set_id").alias(s), F.col("first").alias(f"{s}_first"), F.col("words").alias(f"{s}_words")) for s in "ab")
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    jaccard = shared / (F.size("a_words") + F.size("b_words") - shared)
-    linked = pairs.join(a, "a").join(b, "b").where(jaccard >= least - 1e-9)
-    in_order = F.when(F.col("a_first") < F.col("b_first"), F.array("a", "b")).otherwise(F.array("b", "a"))
-    linked = saved(linked.select(in_order.alias("pair")), "line-links")
+    full = Stored(full.where(F.xxhash64("words") == F.col("set_id")).dropDuplicates(["set_id"]), "similar-words")
+    again.remove()
+    linked = [saved(verified(pairs, full.table, least, part), "line-links") for part in range(PARTS)]
+    linked = reduce(DataFrame.unionAll, linked)
+    for used in (met, full):
+        used.remove()
 
     # Position 1 of an exploded pair is its later entry.
     ends = linked.select(F.posexplode("pair").alias("later", "set_id"))

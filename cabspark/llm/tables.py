@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabspark.session import work_root
@@ -16,6 +18,20 @@ def new_folder(spark, name: str) -> str:
     return f"{work_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of the statements run inside go as soon as each statement ends."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(FREE_SHUFFLES) if before is None else spark.conf.set(FREE_SHUFFLES, before)
+
+
 class Stored:
     """A table written once, for as long as the run needs it.
 
@@ -25,7 +41,8 @@ class Stored:
 
     def __init__(self, df: DataFrame, name: str):
         self.path = new_folder(df.sparkSession, name)
-        df.write.parquet(self.path)
+        with freed_shuffles(df.sparkSession):
+            df.write.parquet(self.path)
         self.table = df.sparkSession.read.schema(df.schema).parquet(self.path)
 
     def remove(self) -> None:

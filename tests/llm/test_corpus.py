@@ -25,6 +25,7 @@ from cabspark.llm import (
     toxicity,
 )
 from cabspark.llm.components import components
+from cabspark.session import work_root
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 WORDS = [a + b for a in "ka lo mi tu re san vel dor".split() for b in "ben fi gor hal jin pax".split()]
@@ -343,6 +344,14 @@ def test_similar_lines_of_documents_that_share_an_id(spark):
     assert [r.n_links for r in got] == [1] * 80
 
 
+def test_words_of_similar_lines_do_not_stay_on_disk(spark):
+    corpus = os.path.join(work_root(spark).removeprefix("file:"), "corpus")
+    before = set(os.listdir(corpus)) if os.path.isdir(corpus) else set()
+    line_dedup.similar_lines(table(spark, [(i, f"one two three four five six {i % 5}", None, None) for i in range(50)]))
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(corpus)) - before}
+    assert left == {"lines", "line-sets", "line-links"}
+
+
 def test_lines_of_odd_tables(odd_docs, no_docs):
     got = {(r.doc_id, r.line_no): r.kept for r in line_dedup.similar_lines(odd_docs).collect()}
     assert got[4, 0] and not got[5, 0] and got[3, 1] and got[2, 0] and (1, 0) not in got
