@@ -314,6 +314,23 @@ def test_perplexity_tells_word_order_in_any_script(spark):
     assert min(p for i, p in got.items() if i % 10 == 0) > 2 * max(p for i, p in got.items() if i % 10)
 
 
+def test_perplexity_in_parts_frees_disk(spark, monkeypatch):
+    rng = random.Random(29)
+    docs = table(spark, [(i if i % 9 else None, prose(rng), "xx", None) for i in range(60)])
+    trusted = docs.where("doc_id < 40").select("doc_id")
+    judged = lambda: sorted((r.doc_id or -1, r.perplexity) for r in perplexity.quality(docs, trusted).collect())
+    corpus = os.path.join(work_root(spark).removeprefix("file:"), "corpus")
+    at_once = judged()
+    before = set(os.listdir(corpus))
+    monkeypatch.setattr(perplexity, "PART_BYTES", 1)
+    monkeypatch.setattr(perplexity, "PARTS", 3)
+    in_parts = judged()
+    assert [i for i, _ in in_parts] == [i for i, _ in at_once]
+    assert [p for _, p in in_parts] == pytest.approx([p for _, p in at_once], rel=1e-5)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(corpus)) - before}
+    assert left == {"trusted", "word-counts", "word-endings", "perplexities", "thresholds"}
+
+
 def test_similar_lines_by_brute_force(spark):
     rng = random.Random(13)
     lines = [" ".join(rng.choice(WORDS[:12]) for _ in range(rng.randint(0, 14))) for _ in range(120)]
