@@ -369,6 +369,22 @@ def test_words_of_similar_lines_do_not_stay_on_disk(spark):
     assert left == {"lines", "line-sets", "line-links"}
 
 
+def test_similar_lines_make_no_row_for_each_pair(spark):
+    corpus = os.path.join(work_root(spark).removeprefix("file:"), "corpus")
+    before = set(os.listdir(corpus)) if os.path.isdir(corpus) else set()
+    lines = [(i, f"one two three four five six seven eight nine {i}", None, None) for i in range(60)]
+    got = line_dedup.similar_lines(table(spark, lines)).collect()
+    assert {r.doc_id: (r.n_links, r.kept) for r in got} == {i: (59, i == 0) for i in range(60)}
+    links = [f"{corpus}/{name}" for name in set(os.listdir(corpus)) - before if name.startswith("line-links")]
+    assert spark.read.parquet(*links).count() <= 60 * line_dedup.PARTS  # of 1770 pairs
+
+
+def test_similar_lines_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    test_similar_lines_by_brute_force(spark)
+    test_similar_lines_make_no_row_for_each_pair(spark)
+
+
 def test_lines_of_odd_tables(odd_docs, no_docs):
     got = {(r.doc_id, r.line_no): r.kept for r in line_dedup.similar_lines(odd_docs).collect()}
     assert got[4, 0] and not got[5, 0] and got[3, 1] and got[2, 0] and (1, 0) not in got
