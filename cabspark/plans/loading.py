@@ -213,15 +213,26 @@ def repair_trip_points(spark: SparkSession, data_dir: str, box: Box = CITY_BOX)
 
 
 def _multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Fingerprints of rows whose copy counts differ between ``a`` and ``b``; whole rows are neither shuffled nor held."""
-    sides = [df.select(*fingerprint(a.columns), F.lit(side).alias("_side")) for df, side in ((a, 1), (b, -1))]
-    return union_all(sides).groupBy("_print1", "_print2").agg(F.sum("_side").alias("_net")).where("_net != 0")
+    """A row if any row has more copies in ``a`` or in ``b``, else none.
+
+    Each side becomes one row, its number of rows and the sums of their fingerprints, so rows are
+    neither shuffled nor held. Other rows or copies change a sum as surely as they change a fingerprint.
+    """
+    sums = [F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in ("_print1", "_print2")]
+    one, other = (df.select(*fingerprint(a.columns)).agg(F.count(F.lit(1)).alias("_rows"), *sums) for df in (a, b))
+    return one.subtract(other)
 
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     return _multiset_difference(a, b).isEmpty()
 
 
+def stored_rows(wh: Warehouse, entry: dict) -> int:
+    """How many rows one write stored, by its files' footers."""
+    footers = parquet_footers(wh.spark, list_files(wh.spark, wh.path(entry["folder"])))
+    return footers.agg(F.coalesce(F.sum("num_rows"), F.lit(0))).first()[0]
+
+
 def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMPARE_PROJECT) -> DataFrame:
     """Load the same files directly and through staging, side by side under one run tag, then compare.
 
@@ -235,12 +246,12 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
         zones, n_zones = inputs.zone_table(spark, data_dir)
         zones = wh.replace(zones, "compared_zones")
 
-    def load(method: str, trips: Callable[[], dict]) -> tuple[DataFrame, DataFrame]:
+    def load(method: str, trips: Callable[[], dict]) -> tuple[dict, dict]:
         with tagged(spark, project, method, epoch), wh.version() as new:
             new[f"{method}_trips"] = trips()
             loaded = wh.open(new[f"{method}_trips"])
             new[f"{method}_enriched"] = wh.write(enrich_trips(loaded, zones, zone_rows=n_zones), f"{method}_enriched")
-        return loaded, wh.open(new[f"{method}_enriched"])
+        return new[f"{method}_trips"], new[f"{method}_enriched"]
 
     def direct() -> dict:
         return new_trips(wh, inputs.trips(spark, data_dir, keep_file_name=True), "external_stage_trips")
@@ -253,8 +264,9 @@ def compare_load_methods(spark: SparkSession, data_dir: str, project: str = COMP
     loads = side_by_side(spark, {method: partial(load, method, trips) for method, trips in methods.items()})
     with tagged(spark, project, "other", epoch):
         baseline = loads["external_stage"][0]
+        same = lambda trips: trips is baseline or same_multiset(wh.open(trips), wh.open(baseline))
         rows = [
-            (method, trips.count(), enriched.count(), trips is baseline or same_multiset(trips, baseline))
+            (method, stored_rows(wh, trips), stored_rows(wh, enriched), same(trips))
             for method, (trips, enriched) in loads.items()
         ]
     return spark.createDataFrame(rows, "method string, trip_rows bigint, enriched_rows bigint, matches_direct boolean")

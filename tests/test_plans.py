@@ -68,3 +68,13 @@ def test_loads_are_compared_without_holding_whole_rows(spark):
     assert keys and not any("vendor" in line for line in keys)
     assert loading.same_multiset(once, make([("y", 2, 3), ("x", 1, None)])) and not loading.same_multiset(once, twice)
     assert not loading.same_multiset(once, make([("x", None, 1), ("y", 2, 3)]))
+
+
+def test_loads_are_compared_without_shuffling_a_row_for_each_trip(spark):
+    make = lambda rows: spark.createDataFrame(rows, "a long, b double")
+    rows = [(None, None), (None, None), (1, 0.5), (1, float("nan"))]
+    assert "hashpartitioning" not in plan_text(loading._multiset_difference(make(rows), make(rows)))
+    assert loading.same_multiset(make(rows), make(rows[::-1]))
+    assert loading.same_multiset(make([]), make([])) and not loading.same_multiset(make([]), make(rows[:1]))
+    # As many rows, and as many different ones, but other copies.
+    assert not loading.same_multiset(make(rows), make([*rows[1:], rows[2]]))

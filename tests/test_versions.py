@@ -154,3 +154,13 @@ def test_side_by_side_waits_for_all_and_raises(spark):
         side_by_side(spark, {"bad": fail, "good": lambda: (spark.range(10).count(), done.set())})
     assert done.is_set()
     assert side_by_side(spark, {"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+
+
+def test_compared_loads_are_counted_without_scans(spark, data, event_log_dir):
+    found = loading.compare_load_methods(spark, data, "counted").collect()
+    wh = loading.warehouse(spark, data)
+    for r in found:
+        assert (r.trip_rows, r.enriched_rows) == tuple(wh.read(f"{r.method}_{t}").count() for t in ("trips", "enriched"))
+    log = query_log_from_event_log(spark, event_log_dir, application=spark.sparkContext.applicationId)
+    plans = [r.query_text for r in log.where("query_tag LIKE '%counted%'").collect()]
+    assert plans and not any("ReadSchema: struct<>" in plan for plan in plans)  # as scans have that only count
