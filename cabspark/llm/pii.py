op9_personal_data: try disguise phrases only where they can begin

Symptom: Searching documents for personal data was nearly all Python time, spent on one regular expression.
Evidence: On 26 million characters the phrase pattern took 21 of 23 seconds, as it was tried at every character. On 0.10 GB the job took 664 Python CPU seconds a GB.
Fix: Plain text search finds the words and brackets that phrases are made of, and the same pattern is tried only there. Look-alike characters are replaced once per distinct character, not one by one.
Effect: at 0.6 GB of input CPU 514 -> 170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3042 -> 797 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 79 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 226 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,7 +18,7 @@ import hashlib
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3,}")
+# A first digit by itself lets the search skip to digits.
+DOTTED = re.compile(r"[0-9][0-9]*(?:\.[0-9]+){3,}")
 PART = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -61,8 +62,11 @@ BEFORE = {
     "bare_plus": re.compile(r"\b(?:write|call|dial|phone|telephone|tel|mobile|fax|sms|whatsapp)\b\W*(?:\w+\W+){0,2}$", re.IGNORECASE),
 }
 SIGN_WITHIN = 80
-# Characters that may pass for others. A text without them and without a PHRASE holds no disguise.
-UNUSUAL = re.compile(r"[^\x00-ɏ]")
+# Every PHRASE begins with one of these or with white space before it. Case is ignored, which lets ſ stand for s.
+WORDS = ("at", "dot", "plus", "pluſ", *DIGITS)
+BRACKETS = "[({<"
+# From this character on, characters may pass for others.
+UNUSUAL = "ɐ"
 
 
 def luhn(digits: str) -> bool:
@@ -106,7 +110,7 @@ def find(text: str) -> list[tuple[str, int, int]]:
 
 def plain_character(c: str) -> str:
     """What a character passes for: an ASCII one, nothing if it can't be seen, or itself."""
-    if c < "ɐ":
+    if c < UNUSUAL:
         return c
     if c in LOOKALIKES:
         return LOOKALIKES[c]
@@ -115,7 +119,7 @@ def plain_character(c: str) -> str:
     if (digit := unicodedata.digit(c, None)) is not None:
         return str(digit)
     folded = unicodedata.normalize("NFKC", c)
-    return folded if len(folded) == 1 and folded < "ɐ" else c
+    return folded if len(folded) == 1 and folded < UNUSUAL else c
 
 
 def is_disguise(m: re.Match) -> bool:
@@ -124,33 +128,60 @@ def is_disguise(m: re.Match) -> bool:
     return sign is None or sign.search(m.string[max(0, m.start() - SIGN_WITHIN) : m.start()]) is not None
 
 
-def undisguise(text: str) -> tuple[str, list[int], list[int]]:
+def places(text: str, part: str) -> Iterator[int]:
+    """Where ``part`` stands in the text."""
+    at = text.find(part)
+    while at >= 0:
+        yield at
+        at = text.find(part, at + 1)
+
+
+def phrases(text: str) -> list[re.Match]:
+    """All matches of PHRASE, as ``finditer`` gives them, but tried only where one can begin."""
+    small = text.replace("İ", "i").lower()  # only İ has a longer small form, which would move the places
+    marks = [at for word in WORDS for at in places(small, word) if not (at and small[at - 1].isalnum())]
+    marks += [at for bracket in BRACKETS for at in places(small, bracket)]
+    found, done = [], 0
+    for at in sorted(marks):
+        if at >= done:
+            space = done + len(text[done:at].rstrip())
+            m = PHRASE.match(text, space) or PHRASE.match(text, at)
+            if m:
+                found.append(m)
+            done = m.end() if m else at + 1
+    return found
+
+
+def undisguise(text: str) -> tuple[str, Sequence[int], Sequence[int]]:
     """The text without disguises, and the source start and end of each of its characters."""
-    once, starts = [], []
-    for i, c in enumerate(text):
-        if plain := plain_character(c):
-            once.append(plain)
-            starts.append(i)
-    seen = "".join(once)
+    seen, starts, stops = text, range(len(text)), range(1, len(text) + 1)
+    unusual = {} if text.isascii() else {c: plain_character(c) for c in set(text) if c >= UNUSUAL}
+    for c, plain in unusual.items():
+        if plain != c:
+            seen = seen.replace(c, plain)
+    if len(seen) < len(text):
+        starts = [i for i, c in enumerate(text) if unusual.get(c, c)]
+        stops = [i + 1 for i in starts]
+    disguises = [*filter(is_disguise, phrases(seen))]
+    if not disguises:
+        return seen, starts, stops
     out, begins, ends, at = [], [], [], 0
-    for m in [*filter(is_disguise, PHRASE.finditer(seen)), None]:
+    for m in [*disguises, None]:
         upto = m.start() if m else len(seen)
         out.append(seen[at:upto])
         begins += starts[at:upto]
-        ends += [s + 1 for s in starts[at:upto]]
+        ends += stops[at:upto]
         if m:
             kind = m.lastgroup
             out.append("@" if kind.endswith("at") else "." if kind.endswith("dot") else "+" if kind.endswith("plus") else DIGITS[m[0].lower()])
             begins.append(starts[m.start()])
-            ends.append(starts[m.end() - 1] + 1)
+            ends.append(stops[m.end() - 1])
             at = m.end()
     return "".join(out), begins, ends
 
 
 def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """What is found only after undoing disguises, at its place in the source."""
-    if not UNUSUAL.search(text) and not PHRASE.search(text):
-        return []
     clear, begins, ends = undisguise(text)
     if clear == text:
         return []

@@ -489,6 +489,22 @@ def test_ordinary_words_are_no_disguise(prose):
     assert pii.find_disguised(prose, pii.find(prose)) == []
 
 
+def test_phrases_are_tried_only_where_they_can_begin():
+    # Made-up text: all parts of disguises in any order, with letters that ignoring case may confuse.
+    parts = [*"([{<>}])@.a-_1", " ", "\n", "\u00a0", "at", "Dot", "PLUS", "pluſ", "one", "TWO", "ſix", "fıve", "nİne", "İ", "joe", "com", "write: joe at ex.org"]
+    rng = random.Random(11)
+    for _ in range(3000):
+        text = rng.choice(["", " "]).join(rng.choices(parts, k=rng.randint(0, 25)))
+        assert [(m.span(), m.lastgroup) for m in pii.phrases(text)] == [(m.span(), m.lastgroup) for m in pii.PHRASE.finditer(text)]
+
+
+def test_positions_pass_over_invisible_characters():
+    text = "漢\u200bjoe\u200b (at) ex.org"  # made up
+    clear, begins, ends = pii.undisguise(text)
+    assert clear == "漢joe@ex.org"
+    assert list(begins) == [0, 2, 3, 4, 6, *range(12, 18)] and list(ends) == [1, 3, 4, 5, 12, *range(13, 19)]
+
+
 def test_personal_data_of_odd_tables(odd_docs, no_docs):
     got = pii.find_personal_data(odd_docs).collect()
     assert len(got) == len(odd_rows()) and {r.spans for r in got} == {""}
