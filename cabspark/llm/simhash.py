@@ -29,6 +29,7 @@ from cabspark.llm.tables import id_of, saved
 
 SEED = 42
 WORDS_AT_ONCE = 100_000
+EVERY_OTHER_BIT = 0x5555555555555555
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -93,38 +94,38 @@ def links(prints: DataFrame, radius: int = 3) -> DataFrame:
             for at in range(0, len(batch), 4096):
                 some = batch.slice(at, 4096)
                 fps = some["fp"].to_numpy().view(np.uint64)
-                for block, (kept, flips) in enumerate(masks):
+                for kept, flips in masks:
                     variants = ((fps & np.uint64(kept))[:, None] ^ flips).ravel().view(np.int64)
                     fp, owner = (np.repeat(some[c].to_numpy(), len(flips)) for c in ("fp", "id"))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(fp), block, np.int8)), *map(pa.array, (variants, fp, owner))],
-                        names=["block", "variant", "fp", "id"],
-                    )
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (variants, fp, owner))], names=["variant", "fp", "id"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in chain(batches, [None]):
-            rows = None if batch is None else np.stack([batch[c].to_numpy() for c in ("block", "variant", "fp", "id")])
+            rows = None if batch is None else np.stack([batch[c].to_numpy() for c in ("variant", "fp", "id")])
             if rest is not None:
                 rows = rest if rows is None else np.concatenate([rest, rows], axis=1)
             if rows is None or not rows.shape[1]:
                 continue
-            starts = np.flatnonzero(np.r_[True, (np.diff(rows[:2]) != 0).any(axis=0)])
+            starts = np.flatnonzero(np.r_[True, np.diff(rows[0]) != 0])
             if batch is not None:  # the last group may go on
                 rest, rows, starts = rows[:, starts[-1] :], rows[:, : starts[-1]], starts[:-1]
             sizes = np.diff(np.r_[starts, rows.shape[1]])
             pairs = [
                 pair
                 for s, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True)
-                for pair in join_group(rows[2, s : s + n].view(np.uint64), rows[3, s : s + n], radius)
+                for pair in join_group(rows[1, s : s + n].view(np.uint64), rows[2, s : s + n], radius)
             ]
             if pairs:
                 a, b = np.concatenate(pairs, axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    variants = prints.mapInArrow(emit, "block byte, variant long, fp long, id long")
-    dealt = variants.repartition("variant").sortWithinPartitions("block", "variant")
-    return dealt.mapInArrow(meet, "a long, b long").distinct()
+    # Variants of different blocks may be equal by chance; comparing in full settles those too.
+    variants = prints.mapInArrow(emit, "variant long, fp long, id long")
+    # Half of the flips leave every other bit as it is, so a fingerprint's variants travel in runs, which
+    # compress well however many partitions there are.
+    dealt = variants.repartition(F.col("variant").bitwiseAND(EVERY_OTHER_BIT)).sortWithinPartitions("variant")
+    return dealt.mapInArrow(meet, "a long, b long").where("a != b").distinct()
 
 
 def join_group(fps: np.ndarray, ids: np.ndarray, radius: int) -> Iterator[np.ndarray]:

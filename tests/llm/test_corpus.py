@@ -550,6 +550,14 @@ def test_links_connect_what_brute_force_connects(spark, radius):
     assert {i: got.get(i, i) for i in root} == {i: find(i) for i in root}
 
 
+def test_variants_of_a_fingerprint_travel_together(spark):
+    plan = simhash.links(spark.createDataFrame([(0, 0), (1, 7), (2, -1)], "id long, fp long"))
+    text = plan._jdf.queryExecution().toString()
+    assert "hashpartitioning((variant#" in text and str(simhash.EVERY_OTHER_BIT) in text
+    # All variants of 0 without a block's bits are equal in every block; they link it to no copy of itself.
+    assert [sorted(r) for r in plan.collect()] == [[0, 1]]
+
+
 def test_documents_without_ids_are_filtered_like_others(spark):
     rng = random.Random(19)
     copied, item, alone = prose(rng), prose(rng), prose(rng)
